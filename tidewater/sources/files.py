@@ -92,21 +92,51 @@ def read_csv_with_types(spark: SparkSession, path: str, overrides: dict[str, T.D
     return read_csv(spark, path, patched, sep)
 
 
+ORDER_COLUMN = "_ord"
+
+
+def file_order() -> "F.Column":
+    """Position of each row in its input: ``(file, block, pos)``, ordered as the files are.
+
+    Parquet gives the row index within the file; CSV gives the split's start
+    and a per-task increasing id.  Read this on the scan itself, before any
+    projection hides the file metadata.
+    """
+    return F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").cast("long").alias("block"),
+        F.col("_metadata.row_index").cast("long").alias("pos"),
+    )
+
+
+def _csv_file_order() -> "F.Column":
+    return F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").cast("long").alias("block"),
+        F.monotonically_increasing_id().alias("pos"),
+    )
+
+
 def read_declared(spark: SparkSession, path: str, schema: T.StructType,
-                  fmt: str = "parquet") -> DataFrame:
+                  fmt: str = "parquet", with_order: bool = False) -> DataFrame:
     """Read an incoming file with declared names and types, failing on a header mismatch.
 
     For CSV the header is checked by Spark; for Parquet the file's column names
     must equal the declared ones, in order, and values are cast to the declared
-    types (a cast that cannot succeed raises under ANSI mode).
+    types (a cast that cannot succeed raises under ANSI mode).  ``with_order``
+    adds ``_ord``, the row's position in the input, for rules judged in file order.
     """
     if fmt == "csv":
-        return read_typed_csv(spark, path, schema)
-    df = spark.read.format(fmt).load(path)
-    if df.columns != schema.fieldNames():
-        raise ValueError(f"header mismatch in {path}: found {df.columns}, "
-                         f"expected {schema.fieldNames()}")
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        df = read_typed_csv(spark, path, schema)
+        order = _csv_file_order()
+    else:
+        df = spark.read.format(fmt).load(path)
+        if df.columns != schema.fieldNames():
+            raise ValueError(f"header mismatch in {path}: found {df.columns}, "
+                             f"expected {schema.fieldNames()}")
+        order = file_order()
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    return df.select(*cols, order.alias(ORDER_COLUMN)) if with_order else df.select(*cols)
 
 
 def backup_table(df: DataFrame, path: str) -> None:
