@@ -65,3 +65,9 @@ def seed_table(df: DataFrame, path: str, load_id: str = "seed") -> None:
 def overwrite_table(df: DataFrame, path: str) -> None:
     """Replace a whole (non-appended) table, such as the wide table or a lookup."""
     df.write.mode("overwrite").parquet(path)
+
+
+def read_loads(spark: SparkSession, path: str, schema: T.StructType, prefix: str) -> DataFrame:
+    """Rows of every load whose id starts with ``prefix`` (e.g. all stream batches)."""
+    df = spark.read.schema(_with_load(schema)).parquet(path)
+    return df.filter(F.col(LOAD_COLUMN).startswith(prefix)).drop(LOAD_COLUMN)
