@@ -29,3 +29,23 @@ CASES = [
 def test_report_matches_sql(spark, request, scale, name, sql):
     base_dir = request.getfixturevalue(scale)
     assert_matches(getattr(plans, name)(spark, base_dir), base_dir, sql)
+
+
+@pytest.mark.parametrize("scale", ["mid_dir", "odd_dir"])
+def test_approx_cardinality_within_ten_percent(spark, request, scale):
+    base_dir = request.getfixturevalue(scale)
+    exact = {r.column_name: r.n_distinct for r in plans.column_cardinality_exact(spark, base_dir).collect()}
+    approx = plans.column_cardinality_approx(spark, base_dir)
+    assert approx.columns == ["column_name", "n_distinct_approx"]
+    got = {r.column_name: r.n_distinct_approx for r in approx.collect()}
+    assert set(got) == set(exact) and len(got) == 21
+    for name, n in exact.items():
+        assert abs(got[name] - n) <= 0.1 * n, (name, got[name], n)
+
+
+def test_all_null_column_counts_zero(spark):
+    from tidewater.operators.reports import column_cardinality
+    df = spark.createDataFrame([(None, 1), (None, 2)], "a string, b int")
+    for exact in (True, False):
+        out = {r[0]: r[1] for r in column_cardinality(df, exact=exact).collect()}
+        assert out == {"a": 0, "b": 2}

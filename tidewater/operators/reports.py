@@ -138,18 +138,25 @@ def cost_bin_counts(wide: DataFrame, size: int = COST_BIN_SIZE) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def column_cardinality(df: DataFrame, exact: bool = True, rsd: float = 0.01) -> DataFrame:
+def column_cardinality(df: DataFrame, exact: bool = True, lg_config_k: int = 14) -> DataFrame:
     """Distinct non-NULL values per column, one ``(column_name, n)`` row per column.
 
-    The approximate form is one HyperLogLog++ aggregate per column in a single
-    pass with relative standard deviation ``rsd``.  The exact form unpivots
-    every value into ``(column, value)`` pairs and de-duplicates them with a
-    map-side partial aggregate, so the shuffle carries only distinct pairs
-    instead of expanding the table once per distinct aggregate.
+    The approximate form builds one HyperLogLog sketch per column in a single
+    pass (``hll_sketch_agg`` with ``2^lg_config_k`` buckets; relative standard
+    error about ``1.04 / sqrt(2^lg_config_k)``, 0.8% at the default 14).  Each
+    sketch is a single binary buffer, so tasks merge a few kilobytes per
+    column whatever the data size.  The exact form unpivots every value into
+    ``(column, value)`` pairs and de-duplicates them with a map-side partial
+    aggregate, so the shuffle carries only distinct pairs instead of expanding
+    the table once per distinct aggregate.
     """
     columns = df.columns
     if not exact:
-        est = df.agg(*[F.approx_count_distinct(c, rsd).cast("double").alias(c) for c in columns])
+        est = df.agg(*[
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k)), F.lit(0))
+            .cast("double").alias(c)
+            for c in columns
+        ])
         return est.unpivot([], columns, "column_name", "n_distinct_approx")
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))

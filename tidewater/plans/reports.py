@@ -201,7 +201,7 @@ def column_cardinality_exact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def column_cardinality_approx(spark: SparkSession, base_dir: str) -> DataFrame:
-    """HyperLogLog estimate of distinct values per wide column (1% standard error)."""
+    """HyperLogLog estimate of distinct values per wide column (about 0.8% standard error)."""
     return reports.column_cardinality(wide(spark, base_dir), exact=False)
 
 
