@@ -22,11 +22,14 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str,
                schema: T.StructType | None = None) -> DataFrame:
-    """Read one table; with a schema, keep exactly its columns, cast to its types."""
-    df = spark.read.parquet(table_path(base_dir, name))
+    """Read one table; with a schema, read exactly its columns with its types.
+
+    Declaring the schema spares the driver from reading Parquet footers to
+    infer it; a file whose column types differ from the declaration fails.
+    """
     if schema is None:
-        return df
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return spark.read.parquet(table_path(base_dir, name))
+    return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 
 @dataclass(frozen=True)
