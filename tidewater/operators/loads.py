@@ -169,3 +169,30 @@ def judge(incoming: DataFrame, stored: DataFrame, spec: FactSpec) -> Judgement:
     if spec.key is None:
         return judge_unkeyed(incoming, stored, spec)
     return judge_keyed(incoming, stored, spec)
+
+
+def insert_missing(incoming: DataFrame, existing: DataFrame, keys: list[str] | None = None,
+                   null_safe: bool = True) -> DataFrame:
+    """Rows of ``incoming`` to insert because no stored row has the same key.
+
+    It never updates.  ``keys`` defaults to every column; identical incoming
+    keys are inserted once.  With ``null_safe`` a NULL key equals a NULL key;
+    without it, rows with a NULL key never match anything and are always
+    inserted, as with SQL ``=``.
+    """
+    keys = keys or incoming.columns
+    stored_keys = existing.select(*keys).alias("s")
+    if null_safe:
+        cond = None
+        for k in keys:
+            c = F.col(f"n.{k}").eqNullSafe(F.col(f"s.{k}"))
+            cond = c if cond is None else cond & c
+        return incoming.dropDuplicates(keys).alias("n").join(stored_keys, cond, "left_anti")
+    any_null = None
+    for k in keys:
+        c = F.col(k).isNull()
+        any_null = c if any_null is None else any_null | c
+    with_null = incoming.filter(any_null)
+    plain = incoming.filter(~any_null).dropDuplicates(keys).join(
+        existing.select(*keys).filter(~any_null), keys, "left_anti")
+    return plain.unionByName(with_null)
