@@ -38,14 +38,15 @@ def sort_by_label(df: DataFrame, col: str) -> DataFrame:
     return df.orderBy(F.col(col).asc())
 
 
-def _list_rank(col: str, order: list[str]) -> Column:
+def list_rank(col: str, order: list[str]) -> Column:
+    """1-based position of the value in ``order``, NULL for values not listed."""
     pos = F.array_position(F.array(*[F.lit(v) for v in order]), F.col(col))
     return F.nullif(pos, F.lit(0))
 
 
 def sort_by_list(df: DataFrame, col: str, order: list[str]) -> DataFrame:
     """Fixed order for the listed values, then any other values ascending."""
-    return df.orderBy(_list_rank(col, order).asc_nulls_last(), F.col(col).asc_nulls_last())
+    return df.orderBy(list_rank(col, order).asc_nulls_last(), F.col(col).asc_nulls_last())
 
 
 def sort_by_measure(df: DataFrame, dim: str, measure: str) -> DataFrame:
@@ -79,7 +80,7 @@ def rating_sum_by_activity(wide: DataFrame) -> DataFrame:
     sums = wide.groupBy("nama_aktivitas").agg(F.sum("rating").cast("long").alias("rating_sum"))
     return with_position(
         sums,
-        _list_rank("nama_aktivitas", ACTIVITY_REPORT_ORDER).asc_nulls_last(),
+        list_rank("nama_aktivitas", ACTIVITY_REPORT_ORDER).asc_nulls_last(),
         F.col("nama_aktivitas").asc_nulls_last(),
     )
 
@@ -126,10 +127,14 @@ def preference_counts(wide: DataFrame) -> DataFrame:
     return count_by(wide, "preferensi", "preferensi")
 
 
+def rank_counts(counts: DataFrame) -> DataFrame:
+    """Add the competition rank (1, 2, 2, 4) of ``n``, largest first."""
+    return counts.withColumn("rank", F.rank().over(Window.orderBy(F.col("n").desc())))
+
+
 def preference_rank(wide: DataFrame) -> DataFrame:
     """Competition rank (1, 2, 2, 4) of how often each preference is named."""
-    counts = preference_counts(wide)
-    return counts.withColumn("rank", F.rank().over(Window.orderBy(F.col("n").desc())))
+    return rank_counts(preference_counts(wide))
 
 
 def cost_bin_counts(wide: DataFrame, size: int = COST_BIN_SIZE) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from tidewater import schemas
-from tidewater.operators import quality
+from tidewater.operators import fact_reports, quality
 from tidewater.operators.enrich import typed_extract, wide_table
 from tidewater.operators.filters import negative_or_null_rows, null_rows
 from tidewater.plans.wide_sql import WITH_EXTRACT, WITH_WIDE, day_first_sql
@@ -26,7 +26,7 @@ SELECT 'null_phone' AS rule, count(*) FILTER (WHERE nomor_telepon IS NULL) AS vi
 
 def null_phone_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wide rows with a missing phone; reports and never fails the job."""
-    return quality.check_not_null(_wide(spark, base_dir), "nomor_telepon", "null_phone")
+    return fact_reports.null_phone_check(load_booking_tables(spark, base_dir))
 
 
 BAD_COST_CHECK_SQL = WITH_WIDE + """
@@ -37,7 +37,7 @@ SELECT 'bad_cost' AS rule,
 
 def bad_cost_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wide rows whose cost is negative or missing; zero is valid."""
-    return quality.check_non_negative(_wide(spark, base_dir), "total_biaya", "bad_cost")
+    return fact_reports.bad_cost_check(load_booking_tables(spark, base_dir))
 
 
 def _set_aside(spark: SparkSession, rows: DataFrame, label: str) -> DataFrame:

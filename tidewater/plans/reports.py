@@ -1,8 +1,10 @@
-"""Dashboard reports over the wide table built from a data folder.
+"""Dashboard reports over the wide table of a data folder.
 
-Every report is one lazy plan from the raw Parquet scans to the aggregate:
-Catalyst prunes the scans to the few columns a report needs, broadcasts the
-lookups and pushes the report filters down to the lookup scans.  The SQL
+Reports are aggregated from the fact tables without building wide rows
+(``tidewater.operators.fact_reports``): each fact is pre-aggregated per
+reservation id, the partial aggregates are joined on the id, and the lookups
+are broadcast.  Catalyst prunes every scan to the few columns a report needs
+and pushes the dashboard filters to the sides they concern.  The SQL
 constants state each report's result over the raw tables for testing.
 """
 
@@ -10,13 +12,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.operators import reports
+from tidewater.operators import fact_reports, reports
 from tidewater.operators.enrich import typed_extract, wide_table
-from tidewater.operators.filters import filter_members
 from tidewater.plans.wide_sql import WITH_EXTRACT, WITH_WIDE
 from tidewater.sources.tables import load_booking_tables
 
 
+def facts(spark: SparkSession, base_dir: str):
+    return load_booking_tables(spark, base_dir)
+
+
 def wide(spark: SparkSession, base_dir: str) -> DataFrame:
     return wide_table(load_booking_tables(spark, base_dir))
 
@@ -35,7 +40,7 @@ FROM wide GROUP BY nama_aktivitas"""
 
 def rating_avg_by_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which activity do guests rate highest: mean rating per activity, best first."""
-    return reports.rating_avg_by_activity(wide(spark, base_dir))
+    return fact_reports.rating_avg_by_activity(facts(spark, base_dir))
 
 
 RATING_SUM_BY_ACTIVITY_SQL = WITH_WIDE + """
@@ -48,7 +53,7 @@ FROM wide GROUP BY nama_aktivitas"""
 
 def rating_sum_by_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sum of ratings per activity in the report's fixed activity order."""
-    return reports.rating_sum_by_activity(wide(spark, base_dir))
+    return fact_reports.rating_sum_by_activity(facts(spark, base_dir))
 
 
 MONTHLY_AVG_COST_SQL = WITH_EXTRACT + """
@@ -59,7 +64,7 @@ FROM extract GROUP BY ALL"""
 
 def monthly_avg_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     """Average booking cost per booking month and activity."""
-    return reports.monthly_avg_cost(extract(spark, base_dir))
+    return fact_reports.monthly_avg_cost(facts(spark, base_dir))
 
 
 HEADLINE_TOTALS_SQL = WITH_WIDE + """
@@ -70,7 +75,7 @@ UNION ALL SELECT 'total_biaya', CAST(sum(total_biaya) AS BIGINT) FROM wide"""
 
 def headline_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Totals of party size, rating and cost, one row per measure."""
-    return reports.headline_totals(wide(spark, base_dir))
+    return fact_reports.headline_totals(facts(spark, base_dir))
 
 
 PAYMENT_COUNTS_SQL = WITH_WIDE + """
@@ -79,7 +84,7 @@ SELECT jenis_pembayaran, count(id_reservasi) AS n FROM wide GROUP BY jenis_pemba
 
 def payment_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bookings (wide rows) per payment type."""
-    return reports.payment_counts(wide(spark, base_dir))
+    return fact_reports.payment_counts(facts(spark, base_dir))
 
 
 PREFERENCE_COUNTS_SQL = WITH_WIDE + """
@@ -88,7 +93,7 @@ SELECT preferensi, count(preferensi) AS n FROM wide GROUP BY preferensi"""
 
 def preference_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often each activity is named as a guest's preference."""
-    return reports.preference_counts(wide(spark, base_dir))
+    return fact_reports.preference_counts(facts(spark, base_dir))
 
 
 PAYMENT_SHARE_SQL = WITH_WIDE + """
@@ -99,7 +104,7 @@ FROM wide GROUP BY jenis_pembayaran"""
 
 def payment_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each payment type's share of all bookings, ordered by payment name."""
-    return reports.payment_share(wide(spark, base_dir))
+    return fact_reports.payment_share(facts(spark, base_dir))
 
 
 PREFERENCE_RANK_SQL = WITH_WIDE + """
@@ -110,7 +115,7 @@ FROM wide GROUP BY preferensi"""
 
 def preference_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Competition rank of preferred activities by how often they are named."""
-    return reports.preference_rank(wide(spark, base_dir))
+    return fact_reports.preference_rank(facts(spark, base_dir))
 
 
 COST_BIN_COUNTS_SQL = WITH_WIDE + """
@@ -120,7 +125,7 @@ FROM wide GROUP BY ALL"""
 
 def cost_bin_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bookings per fixed-width cost bin of 284,723."""
-    return reports.cost_bin_counts(wide(spark, base_dir))
+    return fact_reports.cost_bin_counts(facts(spark, base_dir))
 
 
 # ------------------------------------------------------- reports under filters
@@ -140,11 +145,10 @@ def payment_share_for_activities(spark: SparkSession, base_dir: str,
                                  activities: list[str] | None = None,
                                  payments: list[str] | None = None) -> DataFrame:
     """Payment share under the dashboard's activity and payment drop-downs."""
-    filters = reports.ReportFilters(
-        activities=SELECTED_ACTIVITIES if activities is None else activities,
-        payments=SELECTED_PAYMENTS if payments is None else payments,
-    )
-    return reports.report_suite(extract(spark, base_dir), filters)["payment_share"]
+    return fact_reports.payment_share(
+        facts(spark, base_dir),
+        SELECTED_ACTIVITIES if activities is None else activities,
+        SELECTED_PAYMENTS if payments is None else payments)
 
 
 ACTIVITY_RATINGS_FOR_PAYMENT_SQL = WITH_WIDE + """
@@ -155,8 +159,7 @@ FROM wide WHERE jenis_pembayaran = 'Transfer Bank' GROUP BY nama_aktivitas"""
 def activity_ratings_for_payment(spark: SparkSession, base_dir: str,
                                  payment: str = "Transfer Bank") -> DataFrame:
     """Mean rating and row count per activity for the payment picked in the payment report."""
-    picked = filter_members(wide(spark, base_dir), "jenis_pembayaran", [payment])
-    return reports.rating_stats_by_activity(picked).select("nama_aktivitas", "avg_rating", "n")
+    return fact_reports.activity_ratings(facts(spark, base_dir), [payment])
 
 
 MONTHLY_COST_FOR_SELECTION_SQL = WITH_EXTRACT + """
@@ -169,8 +172,7 @@ GROUP BY ALL"""
 def monthly_cost_for_selection(spark: SparkSession, base_dir: str,
                                activity: str = "Camping", payment: str = "E-Wallet") -> DataFrame:
     """Monthly cost report for the activity and payment picked in the other reports."""
-    filters = reports.ReportFilters(selected_activities=[activity], selected_payments=[payment])
-    return reports.report_suite(extract(spark, base_dir), filters)["monthly_avg_cost"]
+    return fact_reports.monthly_avg_cost(facts(spark, base_dir), [activity], [payment])
 
 
 # ------------------------------------------------------------ wide-table views
