@@ -67,6 +67,15 @@ def test_reports_equal_wide_versions(hot_tables):
         assert _rows(factorized) == _rows(joined)
 
 
+def test_cardinality_equals_wide_version(hot_tables):
+    t, wide = hot_tables
+    assert _rows(fact_reports.column_cardinality(t)) == _rows(reports.column_cardinality(wide))
+    approx = {r[0]: r[1] for r in fact_reports.column_cardinality(t, exact=False).collect()}
+    exact = {r[0]: r[1] for r in reports.column_cardinality(wide).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[c] - n) <= 0.1 * n for c, n in exact.items())
+
+
 def test_filtered_reports_equal_wide_versions(hot_tables):
     t, wide = hot_tables
     extract = enrich.typed_extract(wide)

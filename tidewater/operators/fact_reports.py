@@ -16,7 +16,8 @@ from tidewater.operators import reports
 from tidewater.operators.filters import bin_measure, negative_or_null
 from tidewater.operators.quality import report_rows
 from tidewater.operators.wide_aggregates import (
-    ACT, RES, REV, Key, Measure, aggregate_wide, indicator, mean,
+    ACT, RES, REV, SIDE_COLUMNS, SIDES, Key, Measure, aggregate_wide, indicator, mean,
+    participating_rows,
 )
 from tidewater.sources.tables import BookingTables
 
@@ -138,3 +139,19 @@ def null_phone_check(tables: BookingTables) -> DataFrame:
 
 def bad_cost_check(tables: BookingTables) -> DataFrame:
     return wide_checks(tables).filter(F.col("rule") == "bad_cost")
+
+
+def column_cardinality(tables: BookingTables, exact: bool = True, lg_config_k: int = 14) -> DataFrame:
+    """Distinct non-NULL values of each of the 21 wide columns, from participating rows.
+
+    Exact counts de-duplicate ``(column, value)`` pairs of each side's
+    participating rows; approximate counts merge one HyperLogLog sketch per
+    column.  Either way no wide row is built.
+    """
+    parts = participating_rows(tables)
+    out = None
+    for side in SIDES:
+        part = reports.column_cardinality(parts[side].select(*SIDE_COLUMNS[side]), exact=exact,
+                                          lg_config_k=lg_config_k)
+        out = part if out is None else out.unionByName(part)
+    return out

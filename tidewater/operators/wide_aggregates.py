@@ -111,3 +111,33 @@ def mean(name: str) -> Column:
 def indicator(cond: Column) -> Column:
     """1 where the condition holds, else 0 (NULL counts as not holding)."""
     return F.when(F.coalesce(cond, F.lit(False)), F.lit(1)).otherwise(F.lit(0))
+
+
+# Which side of a wide row each of the 21 columns comes from.
+SIDE_COLUMNS = {
+    RES: ["id_reservasi", "id_pembayaran", "id_wisatawan", "nama", "nomor_telepon",
+          "tanggal_reservasi", "jumlah_orang", "total_biaya", "kategori", "deskripsi_wisatawan",
+          "jenis_pembayaran", "deskripsi_pembayaran"],
+    ACT: ["id_aktivitas", "tanggal_wisata", "nama_aktivitas", "deskripsi", "durasi"],
+    REV: ["tanggal_ulasan", "rating", "komentar", "preferensi"],
+}
+
+
+def participating_rows(tables: BookingTables) -> dict[str, DataFrame]:
+    """Each side's rows that take part in at least one wide row.
+
+    A row takes part when it survives its lookup joins and its id has a
+    surviving row on both other sides.  The distinct values of a wide column
+    are exactly the distinct values among its side's participating rows, so
+    distinct counts need no multiplied rows.
+    """
+    rows = side_rows(tables)
+    present = None
+    for side in SIDES:
+        flags = [F.lit(side == s).alias(f"_has_{s}") for s in SIDES]
+        ids = rows[side].select(ID, *flags).filter(F.col(ID).isNotNull())
+        present = ids if present is None else present.unionByName(ids)
+    complete = (present.groupBy(ID).agg(*[F.max(f"_has_{s}").alias(f"_has_{s}") for s in SIDES])
+                .filter(F.col(f"_has_{RES}") & F.col(f"_has_{ACT}") & F.col(f"_has_{REV}"))
+                .select(ID))
+    return {side: rows[side].join(complete, ID, "left_semi") for side in SIDES}

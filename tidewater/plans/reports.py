@@ -199,12 +199,12 @@ SELECT column_name, n_distinct FROM (
 
 def column_cardinality_exact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact number of distinct non-NULL values in each of the 21 wide columns."""
-    return reports.column_cardinality(wide(spark, base_dir), exact=True)
+    return fact_reports.column_cardinality(facts(spark, base_dir), exact=True)
 
 
 def column_cardinality_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct values per wide column (about 0.8% standard error)."""
-    return reports.column_cardinality(wide(spark, base_dir), exact=False)
+    return fact_reports.column_cardinality(facts(spark, base_dir), exact=False)
 
 
 def typed_extract_rows(spark: SparkSession, base_dir: str) -> DataFrame:
