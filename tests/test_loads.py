@@ -124,6 +124,6 @@ def test_keyed_first_version_wins_whatever_the_partitioning(spark):
 def test_header_mismatch_raises(spark, small_dir, scratch):
     paths = plans.LoadPaths(table_path(small_dir, schemas.ACTIVITIES_TABLE),
                             os.path.join(scratch, "hdr", "t"), os.path.join(scratch, "hdr", "q"),
-                            os.path.join(scratch, "hdr", "c"))
+                            os.path.join(scratch, "hdr", "c"), os.path.join(scratch, "hdr", "j"))
     with pytest.raises(ValueError, match="header mismatch"):
         plans.load_fact(spark, loads.RESERVATIONS, paths, "x")

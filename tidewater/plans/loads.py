@@ -4,9 +4,9 @@ One load: read the file with declared types (failing on a header mismatch),
 write a ``;``-separated CRLF copy of every input row, judge the rows against
 the stored table (see ``tidewater.operators.loads``), append the inserted
 rows as the load's own folder of the stored table, and write the quarantined
-rows with their reason.  The judged rows are checkpointed once to the shared
-checkpoint folder, so the three outputs reuse them instead of re-running the
-shuffles.  Re-running a load with the same ``load_id`` replaces its earlier
+rows with their reason.  The judged rows are written once as a table in the
+load's work folder and read back, so the three outputs reuse one computation
+and stay consistent with each other.  Re-running a load with the same ``load_id`` replaces its earlier
 attempt; a new load of the same file inserts nothing, because every row is
 then stored.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidewater import schemas
 from tidewater.operators import loads
-from tidewater.session import ensure_checkpoint_dir, new_run_dir
+from tidewater.session import new_run_dir
 from tidewater.sources import stored
 from tidewater.sources.files import ORDER_COLUMN, read_declared, write_delimited
 from tidewater.sources.tables import read_stored, table_path
@@ -35,6 +35,7 @@ class LoadPaths:
     target: str       # the stored table (one sub-folder per load)
     quarantine: str   # quarantined rows with their reason, one sub-folder per load
     copy: str         # ';'-separated CRLF copy of every input row
+    judged: str       # the load's judged row versions, kept for audit and reuse
 
 
 @dataclass(frozen=True)
@@ -50,15 +51,15 @@ def new_load_id() -> str:
 def load_fact(spark: SparkSession, spec: loads.FactSpec, paths: LoadPaths, load_id: str,
               fmt: str = "parquet") -> LoadResult:
     """Run one insert-only load and return the inserted rows and the row counts."""
-    ensure_checkpoint_dir(spark)
     raw = read_declared(spark, paths.incoming, spec.raw_schema, fmt, with_order=True)
     write_delimited(raw.drop(ORDER_COLUMN), paths.copy)
     incoming = raw.select(*[F.col(f.name).alias(f.name.lower()) for f in spec.raw_schema.fields],
                           ORDER_COLUMN)
     stored.ensure_table(spark, paths.target, spec.schema)
     existing = stored.read_table(spark, paths.target, spec.schema, exclude_load=load_id)
-    judged = loads.judge(incoming, existing, spec)
-    judged = loads.Judgement(judged.versions.checkpoint(eager=True), spec)
+    judged_path = f"{paths.judged}/{stored.LOAD_COLUMN}={load_id}"
+    loads.judge(incoming, existing, spec).versions.write.mode("overwrite").parquet(judged_path)
+    judged = loads.Judgement(spark.read.parquet(judged_path), spec)
     stored.write_load(judged.inserted(), paths.target, load_id)
     judged.quarantined().write.mode("overwrite").parquet(
         f"{paths.quarantine}/{stored.LOAD_COLUMN}={load_id}")
@@ -81,6 +82,7 @@ def load_all_facts(spark: SparkSession, incoming: dict[str, str], target_dir: st
             target=f"{target_dir}/{spec.name}",
             quarantine=f"{work_dir}/quarantine/{spec.name}",
             copy=f"{work_dir}/copies/{spec.name}/{load_id}",
+            judged=f"{work_dir}/judged/{spec.name}",
         )
         out[spec.name] = load_fact(spark, spec, paths, load_id, fmt)
     return out
@@ -97,7 +99,8 @@ def _one_fact(spark: SparkSession, base_dir: str, spec: loads.FactSpec, label: s
     run = new_run_dir(spark, label)
     seed_targets(spark, base_dir, f"{run}/target", [spec])
     paths = LoadPaths(incoming=table_path(base_dir, spec.name), target=f"{run}/target/{spec.name}",
-                      quarantine=f"{run}/quarantine/{spec.name}", copy=f"{run}/copy/{spec.name}")
+                      quarantine=f"{run}/quarantine/{spec.name}", copy=f"{run}/copy/{spec.name}",
+                      judged=f"{run}/judged/{spec.name}")
     return load_fact(spark, spec, paths, new_load_id()).inserted
 
 
