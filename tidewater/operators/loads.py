@@ -128,17 +128,23 @@ def judge_unkeyed(incoming: DataFrame, stored: DataFrame, spec: FactSpec) -> Jud
 
 
 def judge_keyed(incoming: DataFrame, stored: DataFrame, spec: FactSpec) -> Judgement:
-    """Apply the primary-key rules in file order (``_ord``) against the stored rows."""
+    """Apply the primary-key rules in file order (``_ord``) against the stored rows.
+
+    One aggregate collapses the incoming rows into versions (with their
+    too-wide flag); the narrow, NULL-key and too-wide branches all read that
+    same aggregate, so the file is scanned and shuffled once.
+    """
     cols, key = spec.columns, spec.key
     flagged = incoming.withColumn("_too_long", first_too_long(spec.widths))
-    wide = (_versions(flagged.filter(F.col("_too_long").isNotNull()), cols + ["_too_long"])
+    all_versions = _versions(flagged, cols + ["_too_long"])
+    narrow = all_versions.filter(F.col("_too_long").isNull())
+    wide = (all_versions.filter(F.col("_too_long").isNotNull())
             .select(*cols, COPIES, F.lit(QUARANTINED).alias(OUTCOME),
                     F.concat(F.lit("too_long:"), F.col("_too_long")).alias(REASON)))
-    narrow = flagged.filter(F.col("_too_long").isNull())
-    null_key = (_versions(narrow.filter(F.col(key).isNull()), cols)
+    null_key = (narrow.filter(F.col(key).isNull())
                 .select(*cols, COPIES, F.lit(QUARANTINED).alias(OUTCOME),
                         F.lit("null_key").alias(REASON)))
-    versions = _versions(narrow.filter(F.col(key).isNotNull()), cols)
+    versions = narrow.filter(F.col(key).isNotNull()).drop("_too_long")
 
     # Reference version per id: the stored row if any, else the first incoming version.
     rank = F.struct(F.lit(1).alias("src"), F.col(ORDER).alias("pos"))
