@@ -140,3 +140,16 @@ def test_jdbc_options_and_predicates():
     assert conn.options() == {"url": "jdbc:postgresql://db/x", "user": "u", "password": "p"}
     preds = modulo_predicates("abs(hashtext(id))", 3)
     assert len(preds) == 4 and preds[-1].endswith("IS NULL")
+
+
+def test_dimension_tables_are_unique_and_complete(spark, scratch):
+    from tidewater.plans.publish import publish_lookups
+    from tidewater.sources.lookups import dimension_tables
+
+    dims = dimension_tables(spark)
+    assert [dims[t].count() for t in dims] == [5, 5, 3]
+    for name, df in dims.items():
+        key = df.columns[0]
+        assert df.select(key).distinct().count() == df.count()
+    rows = publish_lookups(dims, f"{scratch}/dims/tables", f"{scratch}/dims/csv")
+    assert rows.count() == 13 and rows.filter("durasi IS NOT NULL").count() == 5
