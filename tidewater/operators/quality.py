@@ -119,11 +119,17 @@ def date_order_violations(extract: DataFrame) -> DataFrame:
 
 
 def orphan_rows(facts: dict[str, DataFrame], reservations: DataFrame) -> DataFrame:
-    """Fact rows whose ``id_reservasi`` is NULL or names no reservation, counted per id."""
+    """Fact rows whose ``id_reservasi`` is NULL or names no reservation, counted per id.
+
+    Rows are counted per id first (combined map-side, so a hot id shrinks to
+    one row per task), and only those counts meet the reservation ids in the
+    anti join; the aggregate is already partitioned by id, so the join adds
+    no shuffle on that side.
+    """
     ids = reservations.select("id_reservasi")
     parts = [
-        df.select("id_reservasi").join(ids, "id_reservasi", "left_anti")
-        .groupBy("id_reservasi").agg(F.count(F.lit(1)).alias("n"))
+        df.groupBy("id_reservasi").agg(F.count(F.lit(1)).alias("n"))
+        .join(ids, "id_reservasi", "left_anti")
         .select(F.lit(name).alias("table_name"), "id_reservasi", "n")
         for name, df in facts.items()
     ]

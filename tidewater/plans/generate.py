@@ -14,6 +14,7 @@ from tidewater.sources.tables import load_booking_tables
 DEFAULT_SEED = 20240101
 BOOKING_YEAR = 2024
 MAX_LOOKUP_ROWS = 1000  # lookups are small fixed lists; refuse to pull anything larger
+ROWS_PER_PARTITION = 1_000_000  # generated rows per task
 
 
 def lookup_values(df: DataFrame, col: str) -> list[str]:
@@ -38,7 +39,8 @@ def generate_bookings(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SE
     bookings = generate.generate_bookings(
         spark, n, seed, BOOKING_YEAR,
         lookup_values(t.profiles, "id_wisatawan"), lookup_values(t.payments, "id_pembayaran"),
-        lookup_values(t.catalogue, "id_aktivitas"), lookup_values(t.catalogue, "nama_aktivitas"))
+        lookup_values(t.catalogue, "id_aktivitas"), lookup_values(t.catalogue, "nama_aktivitas"),
+        num_partitions=max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_PARTITION)))
     write_generated(bookings, new_run_dir(spark, "generated_bookings"))
     return bookings
 
