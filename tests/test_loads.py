@@ -127,3 +127,26 @@ def test_header_mismatch_raises(spark, small_dir, scratch):
                             os.path.join(scratch, "hdr", "c"), os.path.join(scratch, "hdr", "j"))
     with pytest.raises(ValueError, match="header mismatch"):
         plans.load_fact(spark, loads.RESERVATIONS, paths, "x")
+
+
+def test_restricting_stored_rows_to_the_batch_changes_nothing(spark, odd_dir):
+    from tidewater.sources.files import read_declared
+    from tidewater.sources.tables import read_stored
+    for spec in loads.FACTS:
+        raw = read_declared(spark, table_path(odd_dir, spec.name), spec.raw_schema, with_order=True)
+        inc = raw.select(*[F.col(f.name).alias(f.name.lower()) for f in spec.raw_schema.fields], "_ord")
+        inc = inc.filter(F.col("_ord.pos") % 4 == 1)  # a quarter of the file as one batch
+        existing = read_stored(spark, odd_dir, spec.name)
+        full = loads.judge(inc, existing, spec)
+        near = loads.judge(inc, loads.restrict_to_batch(existing, inc), spec)
+        key = lambda r: repr(tuple(r))
+        assert sorted(full.versions.collect(), key=key) == sorted(near.versions.collect(), key=key)
+
+
+def test_restrict_keeps_null_ids(spark):
+    stored = spark.createDataFrame([(None, "IDA1", "x"), ("R1", "IDA1", "x"), ("R2", "IDA2", "y")],
+                                   "id_reservasi string, id_aktivitas string, tanggal_wisata string")
+    batch = spark.createDataFrame([(None, "IDA1", "x"), ("R1", "IDA9", "z")],
+                                  "id_reservasi string, id_aktivitas string, tanggal_wisata string")
+    got = sorted((tuple(r) for r in loads.restrict_to_batch(stored, batch).collect()), key=repr)
+    assert got == sorted([(None, "IDA1", "x"), ("R1", "IDA1", "x")], key=repr)

@@ -202,3 +202,16 @@ def insert_missing(incoming: DataFrame, existing: DataFrame, keys: list[str] | N
     plain = incoming.filter(~any_null).dropDuplicates(keys).join(
         existing.select(*keys).filter(~any_null), keys, "left_anti")
     return plain.unionByName(with_null)
+
+
+def restrict_to_batch(existing: DataFrame, batch: DataFrame, key: str = "id_reservasi") -> DataFrame:
+    """Stored rows sharing a ``key`` value (NULL equal to NULL) with the batch.
+
+    A stored row can only equal, or conflict with, an incoming row that has
+    the same reservation id, so judging a micro-batch needs no other stored
+    rows.  The batch's distinct ids are small and are broadcast when their
+    measured size allows, which turns the restriction into a map-side filter
+    on the stored scan; only matching stored rows are shuffled.
+    """
+    ids = batch.select(F.col(key).alias("_batch_key")).distinct()
+    return existing.join(ids, existing[key].eqNullSafe(ids["_batch_key"]), "left_semi")

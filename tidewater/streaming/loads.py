@@ -2,7 +2,8 @@
 
 Each micro-batch is judged with the batch load's rules against the stored
 table, which already holds every row inserted by earlier batches, so rows
-are judged in arrival order.  A batch writes its inserted and quarantined
+are judged in arrival order.  Only stored rows sharing a reservation id with
+the batch take part, so a batch shuffles work in proportion to its own size.  A batch writes its inserted and quarantined
 rows into folders named after its batch id with ``overwrite``; if the query
 stops after writing but before committing, the replayed batch excludes its
 own folder when judging and rewrites the same rows, so nothing is inserted
@@ -33,12 +34,15 @@ def ingest_stream(rows: DataFrame, spec: loads.FactSpec, target: str, quarantine
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         load_id = batch_load_id(name, batch_id)
         existing = stored.read_table(batch.sparkSession, target, spec.schema, exclude_load=load_id)
-        versions = loads.judge(batch, existing, spec).versions.persist()
+        batch = batch.persist()
+        nearby = loads.restrict_to_batch(existing, batch)
+        versions = loads.judge(batch, nearby, spec).versions.persist()
         judged = loads.Judgement(versions, spec)
         stored.write_load(judged.inserted(), target, load_id)
         judged.quarantined().write.mode("overwrite").parquet(
             f"{quarantine}/{stored.LOAD_COLUMN}={load_id}")
         versions.unpersist()
+        batch.unpersist()
 
     writer = rows.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
