@@ -2,7 +2,10 @@
 
 One load: read the file with declared types (failing on a header mismatch),
 write a ``;``-separated CRLF copy of every input row, judge the rows against
-the stored table (see ``tidewater.operators.loads``), append the inserted
+the stored rows that share a reservation id with the file (see
+``tidewater.operators.loads``; adaptive execution broadcasts the file's ids
+when they are small, so the stored table is filtered as it is scanned and
+only matching rows are shuffled), append the inserted
 rows as the load's own folder of the stored table, and write the quarantined
 rows with their reason.  The judged rows are written once as a table in the
 load's work folder and read back, so the three outputs reuse one computation
@@ -57,6 +60,7 @@ def load_fact(spark: SparkSession, spec: loads.FactSpec, paths: LoadPaths, load_
                           ORDER_COLUMN)
     stored.ensure_table(spark, paths.target, spec.schema)
     existing = stored.read_table(spark, paths.target, spec.schema, exclude_load=load_id)
+    existing = loads.restrict_to_batch(existing, incoming)
     judged_path = f"{paths.judged}/{stored.LOAD_COLUMN}={load_id}"
     loads.judge(incoming, existing, spec).versions.write.mode("overwrite").parquet(judged_path)
     judged = loads.Judgement(spark.read.parquet(judged_path), spec)
