@@ -153,3 +153,53 @@ def test_dimension_tables_are_unique_and_complete(spark, scratch):
         assert df.select(key).distinct().count() == df.count()
     rows = publish_lookups(dims, f"{scratch}/dims/tables", f"{scratch}/dims/csv")
     assert rows.count() == 13 and rows.filter("durasi IS NOT NULL").count() == 5
+
+
+def _report_input(spark):
+    return spark.createDataFrame(
+        [("R1", "Tunai", "BBQ", 5, 2, 400000), ("R2", "E-Wallet", "Camping", 3, 4, 200000),
+         ("R3", "Tunai", "Kayak", None, 1, None)],
+        "id_reservasi string, jenis_pembayaran string, nama_aktivitas string, rating int, "
+        "jumlah_orang bigint, total_biaya bigint")
+
+
+def test_sorts(spark):
+    df = _report_input(spark)
+    assert [r.jenis_pembayaran for r in reports.sort_by_label(df, "jenis_pembayaran").collect()] == \
+        ["E-Wallet", "Tunai", "Tunai"]
+    assert [r.id_reservasi for r in reports.sort_by_measure(df, "id_reservasi", "rating").collect()] == \
+        ["R1", "R2", "R3"]
+    assert reports.preview(df, 2, ["id_reservasi"]).collect()[1].id_reservasi == "R2"
+
+
+def test_measures_to_rows_and_headline(spark):
+    from tidewater.operators.filters import measures_to_rows
+    df = _report_input(spark)
+    rows = measures_to_rows(df.select("id_reservasi", "jumlah_orang", "total_biaya")
+                            .drop("id_reservasi"), ["jumlah_orang", "total_biaya"]).collect()
+    assert len(rows) == 6 and {r.measure for r in rows} == {"jumlah_orang", "total_biaya"}
+    totals = {r.measure: r.value for r in reports.headline_totals(df).collect()}
+    assert totals == {"jumlah_orang": 7, "rating": 8, "total_biaya": 600000}
+
+
+def test_cross_filter_restricts_to_a_selection(spark):
+    from tidewater.operators.filters import cross_filter
+    df = _report_input(spark)
+    picked = reports.select_members(df, "jenis_pembayaran", ["Tunai"])
+    kept = cross_filter(df, picked, "jenis_pembayaran")
+    assert sorted(r.id_reservasi for r in kept.collect()) == ["R1", "R3"]
+
+
+def test_count_by_counts_non_null_values(spark):
+    df = _report_input(spark)
+    got = {r.jenis_pembayaran: r.n for r in reports.count_by(df, "jenis_pembayaran", "rating").collect()}
+    assert got == {"Tunai": 1, "E-Wallet": 1}
+
+
+def test_select_rename_rejects_unknown_columns(spark):
+    import pytest
+    from tidewater.operators.columns import select_rename
+    df = _report_input(spark)
+    assert select_rename(df, {"rating": "r", "id_reservasi": "id"}).columns == ["r", "id"]
+    with pytest.raises(ValueError):
+        select_rename(df, {"nope": "x"})

@@ -92,15 +92,6 @@ def rating_avg_by_activity(wide: DataFrame) -> DataFrame:
                          F.col("nama_aktivitas").asc_nulls_last())
 
 
-def rating_stats_by_activity(wide: DataFrame) -> DataFrame:
-    """Row count, rating sum and mean rating per activity in one aggregate."""
-    return wide.groupBy("nama_aktivitas").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("rating").cast("long").alias("rating_sum"),
-        F.avg("rating").alias("avg_rating"),
-    )
-
-
 def headline_totals(wide: DataFrame) -> DataFrame:
     """Sums of party size, rating and cost as three ``(measure, value)`` rows."""
     sums = wide.agg(*[F.sum(m).cast("long").alias(m) for m in HEADLINE_MEASURES])

@@ -205,9 +205,3 @@ def column_cardinality_exact(spark: SparkSession, base_dir: str) -> DataFrame:
 def column_cardinality_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct values per wide column (about 0.8% standard error)."""
     return fact_reports.column_cardinality(facts(spark, base_dir), exact=False)
-
-
-def typed_extract_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The typed extract without storing it (see ``publish.typed_extract``)."""
-    return extract(spark, base_dir)
-

@@ -37,11 +37,3 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job, named after the job."""
     return f"{work_root(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Give the context a checkpoint folder when the cluster has not named one."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        configured = _conf(spark, "spark.checkpoint.dir")
-        sc.setCheckpointDir(configured or f"{work_root(spark)}/checkpoints")

@@ -10,10 +10,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater import schemas
+from tidewater.operators.columns import lower_case_mapping, select_rename
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -46,7 +46,7 @@ class BookingTables:
 
 def lower_columns(df: DataFrame) -> DataFrame:
     """Rename every column to lower case, keeping order and values."""
-    return df.select([F.col(c).alias(c.lower()) for c in df.columns])
+    return select_rename(df, lower_case_mapping(df.columns))
 
 
 def read_raw_facts(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
