@@ -1,6 +1,6 @@
 """The wide booking table as SQL over the raw tables (DuckDB or Spark SQL).
 
-Other reference queries start from this common table expression.  Day-first
+The SQL statements of the jobs' results start from this common table expression.  Day-first
 dates parse only when they are exactly ``dd/MM/yy`` naming a real day.
 """
 
