@@ -17,6 +17,7 @@ then stored.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,7 +80,7 @@ def load_all_facts(spark: SparkSession, incoming: dict[str, str], target_dir: st
     ``<target_dir>/<name>``; quarantine and copies go under ``work_dir``.
     """
     load_id = load_id or new_load_id()
-    out = {}
+    jobs = {}
     for spec in loads.FACTS:
         paths = LoadPaths(
             incoming=incoming[spec.name],
@@ -88,15 +89,22 @@ def load_all_facts(spark: SparkSession, incoming: dict[str, str], target_dir: st
             copy=f"{work_dir}/copies/{spec.name}/{load_id}",
             judged=f"{work_dir}/judged/{spec.name}",
         )
-        out[spec.name] = load_fact(spark, spec, paths, load_id, fmt)
-    return out
+        jobs[spec.name] = (spec, paths)
+    # The three loads share nothing, so their Spark jobs are submitted from
+    # separate threads and scheduled side by side.
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = {name: pool.submit(load_fact, spark, spec, paths, load_id, fmt)
+                   for name, (spec, paths) in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def seed_targets(spark: SparkSession, base_dir: str, target_dir: str,
                  specs: list[loads.FactSpec]) -> None:
     """Start each target table from the rows the data folder says are already stored."""
-    for spec in specs:
-        stored.seed_table(read_stored(spark, base_dir, spec.name), f"{target_dir}/{spec.name}")
+    with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
+        for f in [pool.submit(stored.seed_table, read_stored(spark, base_dir, spec.name),
+                              f"{target_dir}/{spec.name}") for spec in specs]:
+            f.result()
 
 
 def _one_fact(spark: SparkSession, base_dir: str, spec: loads.FactSpec, label: str) -> DataFrame:
