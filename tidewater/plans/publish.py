@@ -8,6 +8,7 @@ that copy for every later step, instead of recomputing the joins per output.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -285,9 +286,13 @@ def publish_masked_job(tables: BookingTables, paths: MaskedPublishPaths, load_id
     spark = wide.sparkSession
     stored.ensure_table(spark, paths.masked_table, schemas.WIDE)
     masked = mask_phone_column(wide)
-    write_csv(masked, paths.masked_csv)
-    append_new_rows(masked, paths.masked_table, load_id)
-    backup_table(wide, paths.backup)
+    # The three outputs only read the stored wide table, so their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        steps = [pool.submit(write_csv, masked, paths.masked_csv),
+                 pool.submit(append_new_rows, masked, paths.masked_table, load_id),
+                 pool.submit(backup_table, wide, paths.backup)]
+        for step in steps:
+            step.result()
     return wide_checks(wide)
 
 
