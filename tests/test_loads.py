@@ -150,3 +150,14 @@ def test_restrict_keeps_null_ids(spark):
                                   "id_reservasi string, id_aktivitas string, tanggal_wisata string")
     got = sorted((tuple(r) for r in loads.restrict_to_batch(stored, batch).collect()), key=repr)
     assert got == sorted([(None, "IDA1", "x"), ("R1", "IDA1", "x")], key=repr)
+
+
+def test_quarantine_summary_adds_up_to_the_load_counts(spark, odd_dir, scratch):
+    results = _run(spark, odd_dir, scratch, "quarantine", load_id="q1")
+    summary = plans.summarize_quarantine(spark, os.path.join(scratch, "quarantine", "work"), "q1")
+    per_table = {}
+    for r in summary.collect():
+        per_table[r.table_name] = per_table.get(r.table_name, 0) + r.n
+        assert r.reason.startswith(("too_long:", "key_conflict:", "null_key"))
+    for name, res in results.items():
+        assert per_table.get(name, 0) == res.counts.collect()[0].quarantined_rows

@@ -49,3 +49,10 @@ def test_all_null_column_counts_zero(spark):
     for exact in (True, False):
         out = {r[0]: r[1] for r in column_cardinality(df, exact=exact).collect()}
         assert out == {"a": 0, "b": 2}
+
+
+@pytest.mark.parametrize("scale", ["small_dir", "odd_dir"])
+def test_monthly_cost_by_segment_matches_sql(spark, request, scale):
+    base_dir = request.getfixturevalue(scale)
+    assert_matches(plans.monthly_avg_cost_by_segment(spark, base_dir), base_dir,
+                   plans.MONTHLY_AVG_COST_BY_SEGMENT_SQL)

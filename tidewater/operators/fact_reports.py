@@ -92,6 +92,13 @@ def monthly_avg_cost(tables: BookingTables, activities: list[str] | None = None,
     return agg.select("month", "nama_aktivitas", mean("total_biaya").alias("avg_cost"))
 
 
+def monthly_avg_cost_by_segment(tables: BookingTables) -> DataFrame:
+    """Mean cost per booking month and traveller segment (``kategori``)."""
+    segment = Key(RES, "kategori", F.col("kategori"))
+    agg = aggregate_wide(tables, [booking_month_key(), segment], [cost_measure()])
+    return agg.select("month", "kategori", mean("total_biaya").alias("avg_cost"))
+
+
 def headline_totals(tables: BookingTables) -> DataFrame:
     measures = [Measure(RES, "jumlah_orang", F.col("jumlah_orang")), rating_measure(), cost_measure()]
     sums = aggregate_wide(tables, [], measures).select(

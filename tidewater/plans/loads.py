@@ -178,3 +178,27 @@ ref AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id_reservasi ORDER BY src, pos) AS k
                  FROM cand) WHERE k = 1)
 SELECT {", ".join(r.lower() for r in _RES_COLS)} FROM ref WHERE src = 1"""
+
+
+def summarize_quarantine(spark: SparkSession, work_dir: str, load_id: str | None = None) -> DataFrame:
+    """Rows set aside per fact table and reason, from the loads' quarantine folders."""
+    out = None
+    for spec in loads.FACTS:
+        schema = spec.schema.add("reason", "string").add(stored.LOAD_COLUMN, "string")
+        rows = spark.read.schema(schema).parquet(f"{work_dir}/quarantine/{spec.name}")
+        if load_id is not None:
+            rows = rows.filter(F.col(stored.LOAD_COLUMN) == load_id)
+        part = (rows.groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
+                .select(F.lit(spec.name).alias("table_name"), "reason", "n"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load all three fact files and report the rows set aside per table and reason."""
+    run = new_run_dir(spark, "quarantine_summary")
+    seed_targets(spark, base_dir, f"{run}/target", loads.FACTS)
+    load_id = new_load_id()
+    load_all_facts(spark, {s.name: table_path(base_dir, s.name) for s in loads.FACTS},
+                   f"{run}/target", f"{run}/work", load_id=load_id)
+    return summarize_quarantine(spark, f"{run}/work", load_id)

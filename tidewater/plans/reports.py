@@ -67,6 +67,17 @@ def monthly_avg_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     return fact_reports.monthly_avg_cost(facts(spark, base_dir))
 
 
+MONTHLY_AVG_COST_BY_SEGMENT_SQL = WITH_EXTRACT + """
+SELECT CAST(date_trunc('month', tanggal_reservasi) AS DATE) AS month, kategori,
+       avg(total_biaya) AS avg_cost
+FROM extract GROUP BY ALL"""
+
+
+def monthly_avg_cost_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Average booking cost per booking month and traveller segment."""
+    return fact_reports.monthly_avg_cost_by_segment(facts(spark, base_dir))
+
+
 HEADLINE_TOTALS_SQL = WITH_WIDE + """
 SELECT 'jumlah_orang' AS measure, CAST(sum(jumlah_orang) AS BIGINT) AS value FROM wide
 UNION ALL SELECT 'rating', CAST(sum(rating) AS BIGINT) FROM wide
