@@ -161,3 +161,33 @@ def test_quarantine_summary_adds_up_to_the_load_counts(spark, odd_dir, scratch):
         assert r.reason.startswith(("too_long:", "key_conflict:", "null_key"))
     for name, res in results.items():
         assert per_table.get(name, 0) == res.counts.collect()[0].quarantined_rows
+
+
+def test_csv_input_loads_like_parquet(spark, odd_dir, scratch):
+    from tidewater.sources.files import write_csv
+    spec = loads.RESERVATIONS
+    raw = spark.read.parquet(table_path(odd_dir, spec.name))
+    csv_path = os.path.join(scratch, "csv-in", spec.name)
+    write_csv(raw.coalesce(1), csv_path)
+    results = {}
+    for fmt, path in (("csv", csv_path), ("parquet", table_path(odd_dir, spec.name))):
+        base = os.path.join(scratch, f"csv-load-{fmt}")
+        plans.seed_targets(spark, odd_dir, os.path.join(base, "t"), [spec])
+        paths = plans.LoadPaths(path, os.path.join(base, "t", spec.name), os.path.join(base, "q"),
+                                os.path.join(base, "c"), os.path.join(base, "j"))
+        results[fmt] = plans.load_fact(spark, spec, paths, "l1", fmt=fmt).inserted
+    key = lambda r: repr(tuple(r))
+    assert sorted(results["csv"].collect(), key=key) == sorted(results["parquet"].collect(), key=key)
+
+
+def test_csv_header_mismatch_raises(spark, odd_dir, scratch):
+    from tidewater.sources.files import write_csv
+    spec = loads.ACTIVITIES
+    raw = spark.read.parquet(table_path(odd_dir, spec.name)).withColumnRenamed("ID_Aktivitas", "Kode")
+    csv_path = os.path.join(scratch, "csv-bad", spec.name)
+    write_csv(raw, csv_path)
+    base = os.path.join(scratch, "csv-bad-load")
+    paths = plans.LoadPaths(csv_path, os.path.join(base, "t"), os.path.join(base, "q"),
+                            os.path.join(base, "c"), os.path.join(base, "j"))
+    with pytest.raises(Exception, match="(?i)header|schema|CSV"):
+        plans.load_fact(spark, spec, paths, "l1", fmt="csv")
