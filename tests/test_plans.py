@@ -73,3 +73,60 @@ def test_load_judgement_has_no_python(spark, odd_dir):
     plan = _plan(j.versions)
     for op in FORBIDDEN:
         assert op not in plan
+
+
+def _simple_plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def _ancestors(lines: list[str], index: int) -> list[str]:
+    """Operator lines above ``index`` on its path to the root of a printed plan."""
+    def depth(line: str) -> int:
+        return len(line) - len(line.lstrip(" :+-"))
+
+    chain, current = [], depth(lines[index])
+    for line in reversed(lines[:index]):
+        if line.strip() and depth(line) < current:
+            chain.append(line.strip(" :+-"))
+            current = depth(line)
+    return chain
+
+
+def test_stored_side_of_a_load_is_not_shuffled(spark, odd_dir, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tidewater.operators import loads as ops
+    from tidewater.plans.loads import seed_targets
+    from tidewater.sources.stored import StoredTable
+    from tidewater.sources.tables import table_path
+
+    base = os.path.join(scratch, "bucketed-plan")
+    seed_targets(spark, odd_dir, base, [ops.RESERVATIONS])
+    table = StoredTable(os.path.join(base, "reservasi_wisata"), ops.RESERVATIONS.schema)
+    incoming = spark.read.parquet(table_path(odd_dir, "reservasi_wisata")) \
+        .select(F.col("ID_Reservasi").alias("id_reservasi"))
+    def check(expect_bucketed: bool) -> None:
+        lines = _simple_plan(ops.restrict_to_batch(table.read(spark), incoming)).splitlines()
+        scans = [i for i, line in enumerate(lines) if "tidewater_stored_" in line and "FileScan" in line]
+        assert scans
+        if expect_bucketed:
+            assert any("Bucketed: true" in lines[i] for i in scans)
+        for i in scans:
+            path = _ancestors(lines, i)
+            joins = [k for k, op in enumerate(path) if "Join" in op]
+            above = path[:joins[0]] if joins else path
+            assert not any(op.startswith("Exchange") for op in above), above
+
+    check(expect_bucketed=False)  # small incoming ids are broadcast
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        check(expect_bucketed=True)  # large incoming ids: the stored side keeps its buckets
+    finally:
+        spark.conf.set(key, before)

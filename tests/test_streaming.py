@@ -13,7 +13,7 @@ from tidewater.operators import enrich, loads
 from tidewater.plans import loads as load_plans
 from tidewater.plans import streams
 from tidewater.sources import stored
-from tidewater.sources.tables import load_booking_tables, read_lookups, read_stored, table_path
+from tidewater.sources.tables import load_booking_tables, read_lookups, table_path
 from tidewater.streaming.loads import STREAM_LOAD_PREFIX, ingest_stream
 from tidewater.streaming.sources import fact_stream, run_to_end
 from tidewater.streaming.wide import append_to_table, wide_stream
@@ -62,8 +62,8 @@ def test_stream_ingest_with_stops_equals_batch_load(spark, odd_dir, scratch):
     chunks = _split(spark, odd_dir, schemas.RESERVATIONS_TABLE, os.path.join(base, "chunks"), 5)
     inbox = os.path.join(base, "inbox")
     os.makedirs(inbox, exist_ok=True)
-    target = os.path.join(base, "target")
-    stored.seed_table(read_stored(spark, odd_dir, schemas.RESERVATIONS_TABLE), target)
+    load_plans.seed_targets(spark, odd_dir, base, [loads.RESERVATIONS])
+    target = os.path.join(base, schemas.RESERVATIONS_TABLE)
     ckpt = os.path.join(base, "ckpt")
     for visible in (2, 3, 5):  # stop after each drain, then restart on more files
         for path, tmp in chunks[:visible]:
@@ -73,7 +73,8 @@ def test_stream_ingest_with_stops_equals_batch_load(spark, odd_dir, scratch):
                 os.link(os.path.join(tmp, part), dest)
         rows = fact_stream(spark, inbox, loads.RESERVATIONS, max_files_per_trigger=1)
         run_to_end(ingest_stream(rows, loads.RESERVATIONS, target, os.path.join(base, "q"), ckpt))
-    streamed = stored.read_loads(spark, target, loads.RESERVATIONS.schema, STREAM_LOAD_PREFIX)
+    table = stored.StoredTable(target, loads.RESERVATIONS.schema)
+    streamed = table.read_loads(spark, STREAM_LOAD_PREFIX)
     batch = load_plans.ingest_reservations(spark, odd_dir)
     assert _rows(streamed) == _rows(batch)
 
@@ -86,7 +87,7 @@ def test_stream_ingest_with_stops_equals_batch_load(spark, odd_dir, scratch):
         os.remove(crc)
     rows = fact_stream(spark, inbox, loads.RESERVATIONS, max_files_per_trigger=1)
     run_to_end(ingest_stream(rows, loads.RESERVATIONS, target, os.path.join(base, "q"), ckpt))
-    again = stored.read_loads(spark, target, loads.RESERVATIONS.schema, STREAM_LOAD_PREFIX)
+    again = table.read_loads(spark, STREAM_LOAD_PREFIX)
     assert _rows(again) == _rows(batch)
 
 

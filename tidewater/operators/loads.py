@@ -204,14 +204,26 @@ def insert_missing(incoming: DataFrame, existing: DataFrame, keys: list[str] | N
     return plain.unionByName(with_null)
 
 
-def restrict_to_batch(existing: DataFrame, batch: DataFrame, key: str = "id_reservasi") -> DataFrame:
+MAX_PRUNING_KEYS = 10_000  # largest id list turned into a literal filter
+
+
+def restrict_to_batch(existing: DataFrame, batch: DataFrame, key: str = "id_reservasi",
+                      prune_small: bool = False) -> DataFrame:
     """Stored rows sharing a ``key`` value (NULL equal to NULL) with the batch.
 
     A stored row can only equal, or conflict with, an incoming row that has
-    the same reservation id, so judging a micro-batch needs no other stored
-    rows.  The batch's distinct ids are small and are broadcast when their
-    measured size allows, which turns the restriction into a map-side filter
-    on the stored scan; only matching stored rows are shuffled.
+    the same reservation id, so judging a batch needs no other stored rows.
+    The restriction is a semi join on the key, which reads a table bucketed by
+    the key without shuffling it; with ``prune_small`` a batch of at most
+    ``MAX_PRUNING_KEYS`` distinct ids becomes a literal ``IN`` filter instead,
+    so only those ids' buckets (and matching row groups) are read.  Stored rows
+    with a NULL key are kept separately: a NULL filter reads one bucket.
     """
-    ids = batch.select(F.col(key).alias("_batch_key")).distinct()
-    return existing.join(ids, existing[key].eqNullSafe(ids["_batch_key"]), "left_semi")
+    known = batch.select(key).filter(F.col(key).isNotNull())
+    nulls = existing.filter(F.col(key).isNull())
+    if prune_small:
+        few = [r[0] for r in known.distinct().limit(MAX_PRUNING_KEYS + 1).collect()]
+        if len(few) <= MAX_PRUNING_KEYS:
+            matched = existing.filter(F.col(key).isin(few)) if few else existing.limit(0)
+            return matched.unionByName(nulls)
+    return existing.join(known, key, "left_semi").unionByName(nulls)

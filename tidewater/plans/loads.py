@@ -31,6 +31,9 @@ from tidewater.sources.files import ORDER_COLUMN, read_declared, write_delimited
 from tidewater.sources.tables import read_stored, table_path
 
 
+SEED_LOAD = "seed"
+
+
 @dataclass(frozen=True)
 class LoadPaths:
     """Where one fact's load reads and writes."""
@@ -59,16 +62,16 @@ def load_fact(spark: SparkSession, spec: loads.FactSpec, paths: LoadPaths, load_
     write_delimited(raw.drop(ORDER_COLUMN), paths.copy)
     incoming = raw.select(*[F.col(f.name).alias(f.name.lower()) for f in spec.raw_schema.fields],
                           ORDER_COLUMN)
-    stored.ensure_table(spark, paths.target, spec.schema)
-    existing = stored.read_table(spark, paths.target, spec.schema, exclude_load=load_id)
-    existing = loads.restrict_to_batch(existing, incoming)
+    target = stored.StoredTable(paths.target, spec.schema)
+    target.ensure(spark)
+    existing = loads.restrict_to_batch(target.read(spark, exclude_load=load_id), incoming)
     judged_path = f"{paths.judged}/{stored.LOAD_COLUMN}={load_id}"
     loads.judge(incoming, existing, spec).versions.write.mode("overwrite").parquet(judged_path)
     judged = loads.Judgement(spark.read.parquet(judged_path), spec)
-    stored.write_load(judged.inserted(), paths.target, load_id)
+    target.write_load(judged.inserted(), load_id)
     judged.quarantined().write.mode("overwrite").parquet(
         f"{paths.quarantine}/{stored.LOAD_COLUMN}={load_id}")
-    return LoadResult(stored.read_load(spark, paths.target, spec.schema, load_id), judged.counts())
+    return LoadResult(target.read_load(spark, load_id), judged.counts())
 
 
 def load_all_facts(spark: SparkSession, incoming: dict[str, str], target_dir: str,
@@ -101,9 +104,13 @@ def load_all_facts(spark: SparkSession, incoming: dict[str, str], target_dir: st
 def seed_targets(spark: SparkSession, base_dir: str, target_dir: str,
                  specs: list[loads.FactSpec]) -> None:
     """Start each target table from the rows the data folder says are already stored."""
+    def seed(spec: loads.FactSpec) -> None:
+        table = stored.StoredTable(f"{target_dir}/{spec.name}", spec.schema)
+        table.ensure(spark)
+        table.write_load(read_stored(spark, base_dir, spec.name), SEED_LOAD)
+
     with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
-        for f in [pool.submit(stored.seed_table, read_stored(spark, base_dir, spec.name),
-                              f"{target_dir}/{spec.name}") for spec in specs]:
+        for f in [pool.submit(seed, spec) for spec in specs]:
             f.result()
 
 

@@ -133,7 +133,7 @@ def _ingest(spark: SparkSession, base_dir: str, spec: loads.FactSpec) -> DataFra
     target = f"{run}/target/{spec.name}"
     run_to_end(ingest_stream(_stream(spark, base_dir, spec), spec, target,
                              f"{run}/quarantine/{spec.name}", f"{run}/checkpoints/{spec.name}"))
-    return stored.read_loads(spark, target, spec.schema, STREAM_LOAD_PREFIX)
+    return stored.StoredTable(target, spec.schema).read_loads(spark, STREAM_LOAD_PREFIX)
 
 
 def stream_ingest_reservations(spark: SparkSession, base_dir: str) -> DataFrame:

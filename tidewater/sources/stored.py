@@ -1,5 +1,9 @@
 """Stored target tables kept as Parquet folders, appended one load at a time.
 
+``StoredTable`` is the bucketed, catalog-registered form used for the fact
+targets; the path functions below serve plain appended tables such as the
+masked wide table.
+
 A stored table is a folder with one sub-folder per load, ``load_id=<id>``.
 A load writes its rows into its own sub-folder with ``overwrite``, so running
 the same load again (after a stop, or a replayed stream batch) replaces its
@@ -9,6 +13,10 @@ loads; a load judging new rows reads every load but its own.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,3 +79,64 @@ def read_loads(spark: SparkSession, path: str, schema: T.StructType, prefix: str
     """Rows of every load whose id starts with ``prefix`` (e.g. all stream batches)."""
     df = spark.read.schema(_with_load(schema)).parquet(path)
     return df.filter(F.col(LOAD_COLUMN).startswith(prefix)).drop(LOAD_COLUMN)
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """A fact target stored as a bucketed, load-partitioned Parquet table.
+
+    Rows are bucketed by ``bucket_key`` (the reservation id) into a fixed
+    number of files per load, and the table is registered in the session
+    catalog over its folder.  Joins and semi joins on the key then read the
+    stored side already hash-partitioned, so only the incoming side is
+    shuffled, and a filter on a few key values reads only their buckets.
+    Each load is a ``load_id`` partition replaced as a whole, so repeating a
+    load id replaces its earlier attempt.  Size ``buckets`` so one bucket of
+    the full table is about a gigabyte (thousands for a 100 TB table).
+    """
+
+    path: str
+    schema: T.StructType
+    bucket_key: str = "id_reservasi"
+    buckets: int = 32
+
+    @property
+    def name(self) -> str:
+        return "tidewater_stored_" + hashlib.sha1(self.path.encode()).hexdigest()[:16]
+
+    def ensure(self, spark: SparkSession) -> bool:
+        """Register the table (creating its folder if missing); True if it was new."""
+        existed = table_exists(spark, self.path, self.schema)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}, `{LOAD_COLUMN}` string) "
+            f"USING parquet PARTITIONED BY ({LOAD_COLUMN}) "
+            f"CLUSTERED BY ({self.bucket_key}) INTO {self.buckets} BUCKETS "
+            f"LOCATION '{self.path}'")
+        if existed:
+            spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+        return not existed
+
+    def read(self, spark: SparkSession, exclude_load: str | None = None) -> DataFrame:
+        df = spark.table(self.name)
+        if exclude_load is not None:
+            df = df.filter(F.col(LOAD_COLUMN) != F.lit(exclude_load))
+        return df.drop(LOAD_COLUMN)
+
+    def write_load(self, df: DataFrame, load_id: str) -> None:
+        """Replace the load's partition with ``df``'s rows."""
+        view = "tidewater_load_" + uuid.uuid4().hex[:12]
+        df.select(*self.schema.fieldNames()).createOrReplaceTempView(view)
+        try:
+            df.sparkSession.sql(
+                f"INSERT OVERWRITE TABLE {self.name} PARTITION ({LOAD_COLUMN} = '{load_id}') "
+                f"SELECT * FROM {view}")
+        finally:
+            df.sparkSession.catalog.dropTempView(view)
+
+    def read_load(self, spark: SparkSession, load_id: str) -> DataFrame:
+        return spark.table(self.name).filter(F.col(LOAD_COLUMN) == F.lit(load_id)).drop(LOAD_COLUMN)
+
+    def read_loads(self, spark: SparkSession, prefix: str) -> DataFrame:
+        df = spark.table(self.name)
+        return df.filter(F.col(LOAD_COLUMN).startswith(prefix)).drop(LOAD_COLUMN)

@@ -3,7 +3,8 @@
 Each micro-batch is judged with the batch load's rules against the stored
 table, which already holds every row inserted by earlier batches, so rows
 are judged in arrival order.  Only stored rows sharing a reservation id with
-the batch take part, so a batch shuffles work in proportion to its own size.  A batch writes its inserted and quarantined
+the batch take part: a small batch reads just its ids' buckets of the
+bucketed stored table, a large one semi-joins it without shuffling it.  A batch writes its inserted and quarantined
 rows into folders named after its batch id with ``overwrite``; if the query
 stops after writing but before committing, the replayed batch excludes its
 own folder when judging and rewrites the same rows, so nothing is inserted
@@ -26,23 +27,31 @@ def batch_load_id(name: str, batch_id: int) -> str:
 
 
 def ingest_stream(rows: DataFrame, spec: loads.FactSpec, target: str, quarantine: str,
-                  checkpoint: str, name: str = "main", available_now: bool = True) -> StreamingQuery:
-    """Start loading a fact stream (lower-case columns plus ``_ord``) into ``target``."""
+                  checkpoint: str, name: str = "main", available_now: bool = True,
+                  judged: str | None = None) -> StreamingQuery:
+    """Start loading a fact stream (lower-case columns plus ``_ord``) into ``target``.
+
+    Each batch's judged rows are written under ``judged`` (default: beside the
+    quarantine folder) and read back, so the insert never reads the table it
+    replaces a partition of.
+    """
+    judged = judged or quarantine.rstrip("/") + "_judged"
     spark = rows.sparkSession
-    stored.ensure_table(spark, target, spec.schema)
+    table = stored.StoredTable(target, spec.schema)
+    table.ensure(spark)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         load_id = batch_load_id(name, batch_id)
-        existing = stored.read_table(batch.sparkSession, target, spec.schema, exclude_load=load_id)
         batch = batch.persist()
-        nearby = loads.restrict_to_batch(existing, batch)
-        versions = loads.judge(batch, nearby, spec).versions.persist()
-        judged = loads.Judgement(versions, spec)
-        stored.write_load(judged.inserted(), target, load_id)
-        judged.quarantined().write.mode("overwrite").parquet(
-            f"{quarantine}/{stored.LOAD_COLUMN}={load_id}")
-        versions.unpersist()
+        nearby = loads.restrict_to_batch(table.read(batch.sparkSession, exclude_load=load_id),
+                                         batch, prune_small=True)
+        judged_path = f"{judged}/{stored.LOAD_COLUMN}={load_id}"
+        loads.judge(batch, nearby, spec).versions.write.mode("overwrite").parquet(judged_path)
         batch.unpersist()
+        outcome = loads.Judgement(batch.sparkSession.read.parquet(judged_path), spec)
+        table.write_load(outcome.inserted(), load_id)
+        outcome.quarantined().write.mode("overwrite").parquet(
+            f"{quarantine}/{stored.LOAD_COLUMN}={load_id}")
 
     writer = rows.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
