@@ -156,9 +156,12 @@ def column_cardinality(tables: BookingTables, exact: bool = True, lg_config_k: i
     column.  Either way no wide row is built.
     """
     parts = participating_rows(tables)
+    if exact:
+        return reports.exact_distinct_counts(
+            [(parts[side], SIDE_COLUMNS[side]) for side in SIDES])
     out = None
     for side in SIDES:
-        part = reports.column_cardinality(parts[side].select(*SIDE_COLUMNS[side]), exact=exact,
+        part = reports.column_cardinality(parts[side].select(*SIDE_COLUMNS[side]), exact=False,
                                           lg_config_k=lg_config_k)
         out = part if out is None else out.unionByName(part)
     return out

@@ -154,13 +154,35 @@ def column_cardinality(df: DataFrame, exact: bool = True, lg_config_k: int = 14)
             for c in columns
         ])
         return est.unpivot([], columns, "column_name", "n_distinct_approx")
+    return exact_distinct_counts([(df, columns)])
+
+
+def value_pairs(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Every non-NULL value of the columns as ``(column_name, value)`` text pairs."""
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
         for c in columns
-    ])).alias("p")).select("p.column_name", "p.value").filter(F.col("value").isNotNull())
+    ])).alias("p")).select("p.column_name", "p.value")
+    return pairs.filter(F.col("value").isNotNull())
+
+
+def exact_distinct_counts(parts: list[tuple[DataFrame, list[str]]]) -> DataFrame:
+    """Exact distinct non-NULL values per column over several frames, in one aggregate.
+
+    Each column must come from exactly one frame.  All value pairs meet in one
+    de-duplicating aggregate (partial, map-side), so the shuffle carries only
+    distinct pairs; columns without any value report 0.
+    """
+    pairs = None
+    names = []
+    for df, columns in parts:
+        names += columns
+        p = value_pairs(df, columns)
+        pairs = p if pairs is None else pairs.unionByName(p)
     counted = pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
-    names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return (names.join(counted, "column_name", "left")
+    spark = parts[0][0].sparkSession
+    listed = spark.createDataFrame([(c,) for c in names], "column_name string")
+    return (listed.join(counted, "column_name", "left")
             .select("column_name", F.coalesce("n_distinct", F.lit(0)).cast("long").alias("n_distinct")))
 
 
