@@ -1,17 +1,16 @@
 """Load the incoming fact files into their stored tables, inserting only new rows.
 
-One load: read the file with declared types (failing on a header mismatch),
-write a ``;``-separated CRLF copy of every input row, judge the rows against
-the stored rows that share a reservation id with the file (see
-``tidewater.operators.loads``; adaptive execution broadcasts the file's ids
-when they are small, so the stored table is filtered as it is scanned and
-only matching rows are shuffled), append the inserted
-rows as the load's own folder of the stored table, and write the quarantined
-rows with their reason.  The judged rows are written once as a table in the
-load's work folder and read back, so the three outputs reuse one computation
-and stay consistent with each other.  Re-running a load with the same ``load_id`` replaces its earlier
-attempt; a new load of the same file inserts nothing, because every row is
-then stored.
+One load reads the file with declared types (failing on a header mismatch)
+and writes a ``;``-separated CRLF copy of every input row.  It then judges
+the rows against the stored rows that share a reservation id with the file
+(see ``tidewater.operators.loads``).  The stored tables are bucketed by that
+id, so this restriction never shuffles the stored side, and small id sets are
+broadcast.  The judged rows are written once to the load's work folder and
+read back, so the inserted rows (the load's own partition of the stored
+table), the quarantined rows with their reason and the counts all come from
+one computation.  Re-running a load with the same ``load_id`` replaces its
+earlier attempt; a new load of the same file inserts nothing, because every
+row is then stored.
 """
 
 from __future__ import annotations
@@ -30,7 +29,6 @@ from tidewater.sources import stored
 from tidewater.sources.files import ORDER_COLUMN, read_declared, write_delimited
 from tidewater.sources.tables import read_stored, table_path
 
-
 SEED_LOAD = "seed"
 
 
