@@ -10,6 +10,7 @@ folder under the session's shared work folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from tidewater import schemas
 from tidewater.operators import loads
@@ -71,13 +72,25 @@ def stream_masked_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(schemas.WIDE).parquet(path)
 
 
-def _report(spark: SparkSession, base_dir: str, label: str, build, finish=None) -> DataFrame:
-    """Maintain the wide table, then keep a report current over it as a second stream."""
+def _report(spark: SparkSession, base_dir: str, label: str, columns: list[str], build,
+            finish=None) -> DataFrame:
+    """Join the streams into the few wide columns a report needs, then keep the report current.
+
+    Projecting before the sink lets Catalyst prune the stream-stream join
+    state to those columns (plus the join key), so every buffered row is a
+    fraction of a wide row.  The aggregate then runs as a second stream over
+    the joined rows, since Spark allows no aggregation after a stream-stream
+    join in update or complete mode.
+    """
+    use_disk_backed_state(spark)
     run = new_run_dir(spark, label)
-    wide_path = maintain_wide_table(spark, base_dir, run)
-    wide = spark.readStream.schema(schemas.WIDE).parquet(wide_path)
+    joined = f"{run}/joined"
+    run_to_end(append_to_table(_wide(spark, base_dir).select(*columns), joined,
+                               f"{run}/checkpoints/joined"))
+    schema = T.StructType([schemas.WIDE[c] for c in columns])
+    rows = spark.readStream.schema(schema).parquet(joined)
     result = f"{run}/result"
-    run_to_end(aggregates.keep_result(build(wide), result, f"{run}/checkpoints/result", finish))
+    run_to_end(aggregates.keep_result(build(rows), result, f"{run}/checkpoints/result", finish))
     return spark.read.parquet(result)
 
 
@@ -89,7 +102,8 @@ FROM wide GROUP BY nama_aktivitas"""
 
 def stream_rating_by_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-activity row count, rating sum and mean rating kept current over the streams."""
-    return _report(spark, base_dir, "stream_rating_by_activity", aggregates.rating_by_activity)
+    return _report(spark, base_dir, "stream_rating_by_activity", ["nama_aktivitas", "rating"],
+                   aggregates.rating_by_activity)
 
 
 STREAM_PAYMENT_SHARE_SQL = PAYMENT_SHARE_SQL
@@ -97,8 +111,8 @@ STREAM_PAYMENT_SHARE_SQL = PAYMENT_SHARE_SQL
 
 def stream_payment_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each payment type's share of bookings kept current over the streams."""
-    return _report(spark, base_dir, "stream_payment_share", aggregates.payment_counts,
-                   aggregates.payment_share_result)
+    return _report(spark, base_dir, "stream_payment_share", ["jenis_pembayaran"],
+                   aggregates.payment_counts, aggregates.payment_share_result)
 
 
 STREAM_MONTHLY_AVG_COST_SQL = MONTHLY_AVG_COST_SQL
@@ -106,7 +120,8 @@ STREAM_MONTHLY_AVG_COST_SQL = MONTHLY_AVG_COST_SQL
 
 def stream_monthly_avg_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly average cost per activity kept current; late bookings count in their month."""
-    return _report(spark, base_dir, "stream_monthly_avg_cost", aggregates.monthly_avg_cost)
+    return _report(spark, base_dir, "stream_monthly_avg_cost",
+                   ["tanggal_reservasi", "nama_aktivitas", "total_biaya"], aggregates.monthly_avg_cost)
 
 
 STREAM_QUALITY_COUNTS_SQL = """
