@@ -102,3 +102,21 @@ def test_empty_tables_give_null_totals(spark, hot_tables):
         {"jumlah_orang": None, "rating": None, "total_biaya": None}
     assert {r.rule: (r.violations, r.passed) for r in fact_reports.wide_checks(empty).collect()} == \
         {"null_phone": (0, True), "bad_cost": (0, True)}
+
+
+@pytest.mark.parametrize("filters", [
+    dict(),
+    dict(activities=["BBQ", "Camping"], payments=["Tunai"]),
+    dict(activities=["BBQ", "Camping", "Tur Mangrove"], payments=["Tunai", "E-Wallet"],
+         selected_activities=["BBQ"], selected_payments=["E-Wallet"]),
+    dict(selected_activities=["Camping"], payments=[]),
+])
+def test_report_suite_from_facts_equals_wide_suite(hot_tables, filters):
+    t, wide = hot_tables
+    f = reports.ReportFilters(**filters)
+    from_facts = fact_reports.report_suite(t, f)
+    from_wide = reports.report_suite(enrich.typed_extract(wide), f)
+    assert set(from_facts) == set(from_wide)
+    for name in from_wide:
+        assert from_facts[name].columns == from_wide[name].columns, name
+        assert _rows(from_facts[name]) == _rows(from_wide[name]), name

@@ -165,3 +165,57 @@ def column_cardinality(tables: BookingTables, exact: bool = True, lg_config_k: i
                                           lg_config_k=lg_config_k)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def _where(activity_lists: list[list[str] | None],
+           payment_lists: list[list[str] | None]) -> dict[str, Column]:
+    """AND together member filters on activity names and on payment names."""
+    where: dict[str, Column] = {}
+    for side, col, lists in ((ACT, "nama_aktivitas", activity_lists),
+                             (RES, "jenis_pembayaran", payment_lists)):
+        for members in lists:
+            if members is None:
+                continue
+            cond = F.col(col).isin(list(members)) if members else F.lit(False)
+            where[side] = cond if side not in where else where[side] & cond
+    return where
+
+
+def report_suite(tables: BookingTables, filters: reports.ReportFilters = reports.ReportFilters()
+                 ) -> dict[str, DataFrame]:
+    """All six dashboard reports under one filter state, from the facts.
+
+    Same scopes as ``reports.report_suite``: the activity drop-down filters
+    every report, the payment drop-down only the payment report, an activity
+    picked in the rating-sum report every other report, and a payment picked
+    in the payment report every other report.
+    """
+    f = filters
+    everything = _where([f.activities, f.selected_activities], [f.selected_payments])
+    payment = _where([f.activities, f.selected_activities], [f.payments])
+    rating_sum = _where([f.activities], [f.selected_payments])
+    ratings = rating_by_activity(tables, everything)
+    sums = rating_by_activity(tables, rating_sum).select("nama_aktivitas", "rating_sum")
+    monthly = aggregate_wide(tables, [booking_month_key(), activity_key()], [cost_measure()],
+                             everything)
+    measures = [Measure(RES, "jumlah_orang", F.col("jumlah_orang")), rating_measure(),
+                cost_measure()]
+    totals = aggregate_wide(tables, [], measures, everything).select(
+        *[F.col(f"{m.name}_sum").alias(m.name) for m in measures])
+    prefs = aggregate_wide(tables, [preference_key()], [Measure(REV, "pref", F.col("preferensi"))],
+                           everything).select("preferensi", F.col("pref_count").alias("n"))
+    counts = aggregate_wide(tables, [payment_key()], [], payment).select(
+        "jenis_pembayaran", F.col("rows").alias("n"))
+    return {
+        "payment_share": reports.share_of_counts(counts, "jenis_pembayaran"),
+        "monthly_avg_cost": monthly.select("month", "nama_aktivitas",
+                                           mean("total_biaya").alias("avg_cost")),
+        "rating_sum_by_activity": reports.with_position(
+            sums, reports.list_rank("nama_aktivitas", reports.ACTIVITY_REPORT_ORDER).asc_nulls_last(),
+            F.col("nama_aktivitas").asc_nulls_last()),
+        "rating_avg_by_activity": reports.with_position(
+            ratings.select("nama_aktivitas", "avg_rating"), F.col("avg_rating").desc_nulls_last(),
+            F.col("nama_aktivitas").asc_nulls_last()),
+        "headline_totals": totals.unpivot([], [m.name for m in measures], "measure", "value"),
+        "preference_rank": reports.rank_counts(prefs),
+    }
