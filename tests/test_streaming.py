@@ -118,3 +118,85 @@ def test_stream_wide_table_with_partners_out_of_order(spark, odd_dir, scratch):
     batch = enrich.wide_table(load_booking_tables(spark, odd_dir))
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_incremental_report_with_stops_and_replay_equals_batch(spark, scratch):
+    import random
+
+    from pyspark.sql import types as T
+
+    from tidewater.operators import fact_reports
+    from tidewater.operators.wide_aggregates import aggregate_wide, side_rows
+    from tidewater.sources.tables import BookingTables
+    from tidewater.streaming.incremental import IncrementalReport, run_incremental
+
+    # made-up bookings for the test: one hot id with many activities and reviews, NULLs, bad codes
+    rng = random.Random(11)
+    dates = ["01/02/24", "15/03/24", "31/02/24", None, "20/12/23"]
+    res, act, rev = [], [], []
+    for i in range(90):
+        rid = "HOT" if i % 3 == 0 else f"R{i % 30}"
+        res.append((rid, rng.choice(["IDW1", "IDW2", "IDW9", None]), rng.choice(["IDP1", "IDP2"]),
+                    "Ana", "0812", rng.choice(dates), rng.choice([None, 2]),
+                    rng.choice([None, -5, 0, 200000])))
+        act.append((rid, rng.choice(["IDA1", "IDA2", "IDA9"]), rng.choice(dates)))
+        rev.append((rid, rng.choice(dates), rng.choice([None, 1, 5]), "ok", "BBQ"))
+    rows = {schemas.RESERVATIONS_TABLE: res, schemas.ACTIVITIES_TABLE: act,
+            schemas.REVIEWS_TABLE: rev}
+    specs = {s.name: s for s in loads.FACTS}
+    base = os.path.join(scratch, "stream-incremental")
+    orders = {schemas.RESERVATIONS_TABLE: [2, 0, 1], schemas.ACTIVITIES_TABLE: [1, 2, 0],
+              schemas.REVIEWS_TABLE: [0, 1, 2]}
+    chunk_paths = {}
+    for name, order in orders.items():
+        df = spark.createDataFrame(rows[name], specs[name].raw_schema)
+        chunk_paths[name] = []
+        for p in order:
+            part = spark.createDataFrame(rows[name][p * 30:(p + 1) * 30], specs[name].raw_schema)
+            path = os.path.join(base, "chunks", name, f"part-{p}")
+            part.coalesce(1).write.mode("overwrite").parquet(path)
+            chunk_paths[name].append(path)
+        assert df.count() == 90
+    profiles = spark.createDataFrame([("IDW1", "K", "d"), ("IDW2", "G", "d")], schemas.PROFILES)
+    catalogue = spark.createDataFrame([("IDA1", "BBQ", "d", "1 Jam"), ("IDA2", "Camping", "d", "2 Jam")],
+                                      schemas.CATALOGUE)
+    payments = spark.createDataFrame([("IDP1", "Tunai", "d"), ("IDP2", "E-Wallet", "d")],
+                                     schemas.PAYMENTS)
+    report = IncrementalReport(
+        [fact_reports.booking_month_key(), fact_reports.activity_key()],
+        [fact_reports.cost_measure(), fact_reports.rating_measure()],
+        {"month": T.DateType(), "nama_aktivitas": T.StringType()},
+        os.path.join(base, "partials"), os.path.join(base, "result"))
+    ckpt = os.path.join(base, "ckpt")
+    inboxes = {n: os.path.join(base, "inbox", n) for n in orders}
+
+    def run():
+        streams_ = [fact_stream(spark, inboxes[n], specs[n], max_files_per_trigger=1)
+                    .select(*specs[n].columns) for n in orders]
+        tables = BookingTables(*streams_, profiles, catalogue, payments)
+        run_to_end(run_incremental(report, side_rows(tables), ckpt))
+
+    for upto in (1, 3):  # stop after the first files, restart on the rest
+        for name in orders:
+            os.makedirs(inboxes[name], exist_ok=True)
+            for path in chunk_paths[name][:upto]:
+                dest = os.path.join(inboxes[name], os.path.basename(path) + ".parquet")
+                if not os.path.exists(dest):
+                    part = [f for f in os.listdir(path) if f.endswith(".parquet")][0]
+                    os.link(os.path.join(path, part), dest)
+        run()
+    lower = {n: spark.createDataFrame(rows[n], specs[n].schema) for n in orders}
+    t = BookingTables(lower[schemas.RESERVATIONS_TABLE], lower[schemas.ACTIVITIES_TABLE],
+                      lower[schemas.REVIEWS_TABLE], profiles, catalogue, payments)
+    expected = aggregate_wide(t, report.keys, report.measures)
+    assert _rows(report.current(spark)) == _rows(expected)
+
+    # Replay the last batch as if it stopped after writing but before committing.
+    commits = os.path.join(ckpt, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    os.remove(os.path.join(commits, last))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    run()
+    assert _rows(report.current(spark)) == _rows(expected)
