@@ -148,7 +148,12 @@ class IncrementalReport:
         log.write_load(delta, load_id)
         delta = log.read_load(spark, load_id)
         before = self._partials(restrict_to_batch(log.read(spark, exclude_load=load_id), delta,
-                                                  key=ID, prune_small=True))
+                                                  key=ID))
+        # The touched ids' partials feed two contributions; keep them in the
+        # batch's work folder so the log is read once per batch.
+        before_path = f"{self.log_path}_before/{VERSION}={batch_id}"
+        before.write.mode("overwrite").parquet(before_path)
+        before = spark.read.parquet(before_path)
         after = self._partials(before.unionByName(delta))
         keys = [k.name for k in self.keys]
         parts = [self.previous_result(spark, batch_id).withColumn("_sign", F.lit(1)),
