@@ -175,9 +175,14 @@ SELECT count(*) AS written, CAST(0 AS BIGINT) AS missing, CAST(0 AS BIGINT) AS e
 
 
 def export_wide_csv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Export the wide table as CSV and confirm the read-back lost and altered nothing."""
-    wide = enrich.wide_table(load_booking_tables(spark, base_dir))
-    return export_and_verify(wide, new_run_dir(spark, "data_final_csv"))
+    """Export the stored wide table as CSV and confirm the read-back lost and altered nothing.
+
+    The wide table is stored once as Parquet and both the export and the
+    comparison read that copy, so the fact joins run once.
+    """
+    run = new_run_dir(spark, "export_wide_csv")
+    wide = publish_wide_table(load_booking_tables(spark, base_dir), f"{run}/data_final")
+    return export_and_verify(wide, f"{run}/data_final_csv")
 
 
 BACKUP_WIDE_TABLE_SQL = WITH_WIDE + "SELECT * FROM wide"
