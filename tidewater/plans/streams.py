@@ -26,12 +26,7 @@ from tidewater.sources.tables import read_lookups, table_path
 from tidewater.streaming import aggregates
 from tidewater.streaming.loads import STREAM_LOAD_PREFIX, ingest_stream
 from tidewater.streaming.sources import fact_stream, run_to_end, single_file_glob, use_disk_backed_state
-from tidewater.streaming.incremental import IncrementalReport, run_incremental
 from tidewater.streaming.wide import append_to_table, masked_stream, wide_stream
-from tidewater.operators.wide_aggregates import side_rows
-from tidewater.operators import fact_reports, reports as report_ops
-from tidewater.operators.wide_aggregates import mean
-from tidewater.sources.tables import BookingTables
 
 
 def _stream(spark: SparkSession, base_dir: str, spec: loads.FactSpec) -> DataFrame:
@@ -77,25 +72,6 @@ def stream_masked_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(schemas.WIDE).parquet(path)
 
 
-def _incremental(spark: SparkSession, base_dir: str, label: str, keys, measures,
-                 key_types) -> DataFrame:
-    """Maintain a factorized report incrementally from the three fact streams.
-
-    Returns the latest result version: report keys, ``rows`` and per measure
-    ``<m>_sum`` / ``<m>_count`` (see ``tidewater.streaming.incremental``).
-    """
-    run = new_run_dir(spark, label)
-    profiles, catalogue, payments = read_lookups(spark, base_dir)
-    tables = BookingTables(
-        _stream(spark, base_dir, loads.RESERVATIONS).select(*schemas.RESERVATIONS.fieldNames()),
-        _stream(spark, base_dir, loads.ACTIVITIES).select(*schemas.ACTIVITIES.fieldNames()),
-        _stream(spark, base_dir, loads.REVIEWS).select(*schemas.REVIEWS.fieldNames()),
-        profiles, catalogue, payments)
-    report = IncrementalReport(keys, measures, key_types, f"{run}/partials", f"{run}/result")
-    run_to_end(run_incremental(report, side_rows(tables), f"{run}/checkpoints/report"))
-    return report.current(spark)
-
-
 def _report(spark: SparkSession, base_dir: str, label: str, columns: list[str], build,
             finish=None) -> DataFrame:
     """Join the streams into the few wide columns a report needs, then keep the report current.
