@@ -10,11 +10,13 @@ folder under the session's shared work folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater import schemas
 from tidewater.operators import loads
 from tidewater.plans.loads import seed_targets
+from tidewater.plans.quality import DATE_PARSE_FAILURES_SQL
 from tidewater.plans.reports import (
     MONTHLY_AVG_COST_SQL,
     PAYMENT_SHARE_SQL,
@@ -142,6 +144,24 @@ def stream_quality_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(result)
 
 
+STREAM_DATE_PARSE_FAILURES_SQL = DATE_PARSE_FAILURES_SQL
+
+
+def stream_date_parse_failures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running per-table counts of missing and malformed day-first dates as files arrive."""
+    run = new_run_dir(spark, "stream_date_parse_failures")
+    dates = None
+    for spec, col in ((loads.RESERVATIONS, "tanggal_reservasi"), (loads.ACTIVITIES, "tanggal_wisata"),
+                      (loads.REVIEWS, "tanggal_ulasan")):
+        part = _stream(spark, base_dir, spec).select(
+            F.lit(spec.name).alias("table_name"), F.col(col).alias("date"))
+        dates = part if dates is None else dates.unionByName(part)
+    result = f"{run}/result"
+    run_to_end(aggregates.keep_result(aggregates.date_failures(dates), result,
+                                      f"{run}/checkpoints/result"))
+    return spark.read.parquet(result).select("table_name", "rows", "null_dates", "bad_dates")
+
+
 def _ingest(spark: SparkSession, base_dir: str, spec: loads.FactSpec) -> DataFrame:
     run = new_run_dir(spark, f"stream_ingest_{spec.name}")
     seed_targets(spark, base_dir, f"{run}/target", [spec])

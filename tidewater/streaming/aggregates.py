@@ -44,6 +44,18 @@ def monthly_avg_cost(wide: DataFrame) -> DataFrame:
             .agg(F.avg("total_biaya").alias("avg_cost")))
 
 
+def date_failures(dates: DataFrame) -> DataFrame:
+    """Per table: rows, NULL dates and non-NULL dates that are not strict ``dd/MM/yy``.
+
+    ``dates`` holds ``table_name`` and ``date`` text, one row per fact row.
+    """
+    return dates.groupBy("table_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("date").isNull()).alias("null_dates"),
+        F.count_if(F.col("date").isNotNull() & parse_day_first("date").isNull()).alias("bad_dates"),
+    )
+
+
 QUALITY_RULES = ["null_phone", "bad_cost"]
 
 
