@@ -25,6 +25,7 @@ SQL_CASES = [
     ("stream_monthly_avg_cost", streams.STREAM_MONTHLY_AVG_COST_SQL),
     ("stream_quality_counts", streams.STREAM_QUALITY_COUNTS_SQL),
     ("stream_date_parse_failures", streams.STREAM_DATE_PARSE_FAILURES_SQL),
+    ("stream_unknown_codes", streams.STREAM_UNKNOWN_CODES_SQL),
     ("stream_masked_publish", streams.STREAM_MASKED_PUBLISH_SQL),
     ("stream_ingest_reservations", load_plans.INGEST_RESERVATIONS_SQL),
     ("stream_ingest_activities", load_plans.INGEST_ACTIVITIES_SQL),

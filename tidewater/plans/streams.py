@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tidewater import schemas
 from tidewater.operators import loads
 from tidewater.plans.loads import seed_targets
-from tidewater.plans.quality import DATE_PARSE_FAILURES_SQL
+from tidewater.plans.quality import DATE_PARSE_FAILURES_SQL, UNKNOWN_CODES_SQL
 from tidewater.plans.reports import (
     MONTHLY_AVG_COST_SQL,
     PAYMENT_SHARE_SQL,
@@ -162,6 +162,33 @@ def stream_date_parse_failures(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(result).select("table_name", "rows", "null_dates", "bad_dates")
 
 
+STREAM_UNKNOWN_CODES_SQL = UNKNOWN_CODES_SQL
+
+
+def stream_unknown_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running counts of lookup codes in arriving fact rows that have no lookup row.
+
+    Each arriving row meets the static lookup in a stream-static anti join (the
+    lookup is broadcast when its size allows), so only unknown codes reach the
+    aggregate, whose state is one row per column and unknown code.
+    """
+    run = new_run_dir(spark, "stream_unknown_codes")
+    profiles, catalogue, payments = read_lookups(spark, base_dir)
+    reservations = _stream(spark, base_dir, loads.RESERVATIONS)
+    activities = _stream(spark, base_dir, loads.ACTIVITIES)
+    unknown = None
+    for col, facts, lookup in (("id_wisatawan", reservations, profiles),
+                               ("id_pembayaran", reservations, payments),
+                               ("id_aktivitas", activities, catalogue)):
+        part = (facts.select(col).join(lookup.select(col), col, "left_anti")
+                .select(F.lit(col).alias("column_name"), F.col(col).alias("code")))
+        unknown = part if unknown is None else unknown.unionByName(part)
+    counts = unknown.groupBy("column_name", "code").agg(F.count(F.lit(1)).alias("n"))
+    result = f"{run}/result"
+    run_to_end(aggregates.keep_result(counts, result, f"{run}/checkpoints/result"))
+    return spark.read.parquet(result).select("column_name", "code", "n")
+
+
 def _ingest(spark: SparkSession, base_dir: str, spec: loads.FactSpec) -> DataFrame:
     run = new_run_dir(spark, f"stream_ingest_{spec.name}")
     seed_targets(spark, base_dir, f"{run}/target", [spec])
