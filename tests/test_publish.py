@@ -81,3 +81,19 @@ def test_publish_masked_reports_dirty_counts(spark, odd_dir):
 
 def test_wide_columns_in_order(spark, small_dir):
     assert plans.build_wide_table(spark, small_dir).columns == schemas.WIDE_COLUMNS
+
+
+def test_typed_extract_is_partitioned_by_month(spark, odd_dir, scratch):
+    import os
+
+    from tidewater.operators.enrich import wide_table
+    from tidewater.sources.tables import load_booking_tables
+
+    path = os.path.join(scratch, "extract-by-month")
+    rows = plans.publish_typed_extract(wide_table(load_booking_tables(spark, odd_dir)), path)
+    assert rows.columns == schemas.WIDE_COLUMNS
+    folders = [f for f in os.listdir(path) if f.startswith("booking_month=")]
+    assert len(folders) > 12 and any("__HIVE_DEFAULT_PARTITION__" in f for f in folders)
+    from pyspark.sql import functions as F
+    one_month = rows.filter(F.trunc("tanggal_reservasi", "month") == F.lit("2024-03-01").cast("date"))
+    assert one_month.count() > 0

@@ -97,10 +97,27 @@ def join_activity_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
 TYPED_EXTRACT_SQL = WITH_EXTRACT + "SELECT * FROM extract"
 
 
+EXTRACT_PARTITION = "booking_month"
+
+
+def publish_typed_extract(wide: DataFrame, path: str) -> DataFrame:
+    """Store the typed extract partitioned by booking month, replacing the last copy.
+
+    Month folders let readers of the extract prune whole months (a NULL date
+    lands in Spark's default partition).  Returns the stored rows with the
+    wide table's 21 columns in order.
+    """
+    extract = enrich.typed_extract(wide)
+    month = F.trunc("tanggal_reservasi", "month")
+    (extract.withColumn(EXTRACT_PARTITION, month).write.mode("overwrite")
+     .partitionBy(EXTRACT_PARTITION).parquet(path))
+    return wide.sparkSession.read.parquet(path).select(*extract.columns)
+
+
 def typed_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """The reporting copy with parsed dates, stored as Parquet and replacing the last one."""
-    extract = enrich.typed_extract(enrich.wide_table(load_booking_tables(spark, base_dir)))
-    return _store(spark, extract, new_run_dir(spark, "typed_extract"))
+    wide = enrich.wide_table(load_booking_tables(spark, base_dir))
+    return publish_typed_extract(wide, new_run_dir(spark, "typed_extract"))
 
 
 # ----------------------------------------------------------- lookup tables
