@@ -203,3 +203,34 @@ def test_select_rename_rejects_unknown_columns(spark):
     assert select_rename(df, {"rating": "r", "id_reservasi": "id"}).columns == ["r", "id"]
     with pytest.raises(ValueError):
         select_rename(df, {"nope": "x"})
+
+
+def test_work_root_prefers_explicit_setting_then_checkpoint_dir(spark):
+    from tidewater.session import WORK_DIR_CONF, new_run_dir, work_root
+
+    checkpoint = spark.conf.get("spark.checkpoint.dir")
+    assert work_root(spark) == checkpoint.rstrip("/") + "/tidewater"
+    spark.conf.set(WORK_DIR_CONF, "/shared/tidewater-work")
+    try:
+        assert work_root(spark) == "/shared/tidewater-work"
+        run = new_run_dir(spark, "job")
+        assert run.startswith("/shared/tidewater-work/runs/job-")
+        assert new_run_dir(spark, "job") != run
+    finally:
+        spark.conf.unset(WORK_DIR_CONF)
+
+
+def test_generated_files_use_incoming_headers(spark, scratch):
+    from tidewater import schemas
+    from tidewater.operators.generate import generate_bookings
+    from tidewater.plans.generate import write_generated
+    from tidewater.sources.files import read_typed_csv
+
+    rows = generate_bookings(spark, 250, 9, 2024, ["IDW1", "IDW5"], ["IDP1"], ["IDA1"], ["BBQ"])
+    out = f"{scratch}/generated"
+    write_generated(rows, out)
+    for name, raw in schemas.FACT_RAW_SCHEMAS.items():
+        back = read_typed_csv(spark, f"{out}/{name}", raw)  # fails on a header mismatch
+        assert back.count() == 250
+        lower = rows.select([F.col(f.name.lower()).alias(f.name) for f in raw.fields])
+        assert back.exceptAll(lower).count() == 0 and lower.exceptAll(back).count() == 0
