@@ -51,12 +51,7 @@ def cost_measure() -> Measure:
 def filters_to_where(activities: list[str] | None = None,
                      payments: list[str] | None = None) -> dict[str, Column]:
     """Member filters on activity and payment names as per-side row filters."""
-    where = {}
-    if activities is not None:
-        where[ACT] = F.col("nama_aktivitas").isin(list(activities)) if activities else F.lit(False)
-    if payments is not None:
-        where[RES] = F.col("jenis_pembayaran").isin(list(payments)) if payments else F.lit(False)
-    return where
+    return _where([activities], [payments])
 
 
 def rating_by_activity(tables: BookingTables, where: dict[str, Column] | None = None) -> DataFrame:
