@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tidewater import schemas
 from tidewater.operators import enrich
 from tidewater.operators.privacy import mask_phones as mask_phone_column
+from tidewater.operators.loads import restrict_to_batch
 from tidewater.operators.quality import verify_export, wide_checks
 from tidewater.plans.wide_sql import WITH_EXTRACT, WITH_WIDE
 from tidewater.session import new_run_dir
@@ -264,19 +265,31 @@ def mask_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return mask_csv(spark, f"{run}/data_final_csv", f"{run}/data_final_masked_csv")
 
 
-def append_new_rows(rows: DataFrame, table_path: str, load_id: str) -> DataFrame:
+def append_new_rows(rows: DataFrame, table_path: str, load_id: str,
+                    key: str = "id_reservasi") -> DataFrame:
     """Append ``rows`` minus the stored rows, as multisets, to a stored table.
 
     The table is created empty if missing.  A row stored ``k`` times is appended
     only as often as it occurs more than ``k`` times in ``rows`` (NULL equal to
-    NULL).  The load writes into its own folder, so repeating the same load id
-    replaces its earlier attempt.  Returns the appended rows.
+    NULL).  The load writes into its own partition, so repeating the same load
+    id replaces its earlier attempt.  When the rows carry ``key`` the table is
+    bucketed by it and only stored rows sharing a key with ``rows`` take part
+    in the difference, so the stored table is never shuffled whole.  Returns
+    the appended rows.
     """
     spark = rows.sparkSession
-    stored.ensure_table(spark, table_path, rows.schema)
-    existing = stored.read_table(spark, table_path, rows.schema, exclude_load=load_id)
-    stored.write_load(rows.exceptAll(existing), table_path, load_id)
-    return stored.read_load(spark, table_path, rows.schema, load_id)
+    if key not in rows.columns:
+        stored.ensure_table(spark, table_path, rows.schema)
+        existing = stored.read_table(spark, table_path, rows.schema, exclude_load=load_id)
+        stored.write_load(rows.exceptAll(existing), table_path, load_id)
+        return stored.read_load(spark, table_path, rows.schema, load_id)
+    table = stored.StoredTable(table_path, rows.schema, bucket_key=key)
+    table.ensure(spark)
+    existing = restrict_to_batch(table.read(spark, exclude_load=load_id), rows, key=key)
+    new_path = f"{table_path}_pending/{stored.LOAD_COLUMN}={load_id}"
+    rows.exceptAll(existing).write.mode("overwrite").parquet(new_path)
+    table.write_load(spark.read.parquet(new_path), load_id)
+    return table.read_load(spark, load_id)
 
 
 APPEND_MASKED_ROWS_SQL = MASKED_WIDE_TABLE_SQL
@@ -306,7 +319,7 @@ def publish_masked_job(tables: BookingTables, paths: MaskedPublishPaths, load_id
     """
     wide = publish_wide_table(tables, paths.wide_table)
     spark = wide.sparkSession
-    stored.ensure_table(spark, paths.masked_table, schemas.WIDE)
+    stored.StoredTable(paths.masked_table, schemas.WIDE).ensure(spark)
     masked = mask_phone_column(wide)
     # The three outputs only read the stored wide table, so their jobs run side by side.
     with ThreadPoolExecutor(max_workers=3) as pool:
