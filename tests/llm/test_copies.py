@@ -120,7 +120,7 @@ def test_repeats_match_plain_search(spark):
             words += passage[start:] + _prose(rng, rng.randrange(5))
         texts.append((i * 7 % 101, "\n".join(words)))
     texts += [(500, None), (501, ""), (502, " "), (503, "same " * 40), (504, "same " * 30), (505, "é x " * 20),
-              (texts[5][0], texts[5][1])]
+              (texts[5][0], texts[5][1]), (600, texts[6][1]), (601, texts[6][1]), (602, "few words"), (603, "few words")]
     kept = repeats.remove_repeats(_documents(spark, texts)).collect()
     found = sorted((r.doc_id, r.n_words, r.n_removed, hashlib.sha256(r.text.encode()).hexdigest()) for r in kept)
     assert found == _plain_without_repeats(texts, 13)
