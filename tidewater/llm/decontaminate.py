@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.durable import durable
+
 WINDOW_WORDS = 13
 SIMILARITY = 0.8
 #: Word positions each mask looks at.
 MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 4, 6, 9, 10))
-#: Benchmark seeds, of some 16 bytes each, that may be sent to every executor; more are joined by shuffling.
+#: Rows, of some 30 bytes each, that may be sent to every executor; more are joined by shuffling.
 MOST_BROADCAST = 2_000_000
 
 
@@ -42,6 +44,10 @@ def _seed_rows(texts: DataFrame, key: str) -> DataFrame:
             .select(key, "at", F.explode_outer(seeds).alias("seed")).where("seed is not null"))
 
 
+def _sent_if_small(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if rows.limit(MOST_BROADCAST + 1).count() <= MOST_BROADCAST else rows
+
+
 def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, doc_start, item_start, n_words, n_equal``: benchmark passages in documents.
 
@@ -54,13 +60,12 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select("item_id", words(F.col("text")).alias("words")).where("size(words) > 0").distinct()
     texts = documents.select("doc_id", words(F.col("text")).alias("words"))
     known = _seed_rows(items, "item_id").select("seed", "item_id", F.col("at").alias("item_at")).distinct()
-    n_known = known.count()
-    hits = _seed_rows(texts, "doc_id").join(F.broadcast(known) if n_known <= MOST_BROADCAST else known, "seed")
-    aligned = hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    hits = _seed_rows(texts, "doc_id").join(_sent_if_small(known), "seed")
+    aligned = durable(hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
 
     item_words = items.select("item_id", F.size("words").alias("size"), F.posexplode("words").alias("item_at", "word"))
     asked = aligned.join(item_words, "item_id").withColumn("at", F.col("shift") + F.col("item_at"))
-    there = texts.join(aligned.select("doc_id").distinct(), "doc_id", "left_semi").select(
+    there = texts.join(_sent_if_small(aligned.select("doc_id").distinct()), "doc_id", "left_semi").select(
         "doc_id", F.posexplode("words").alias("at", "doc_word")).distinct()
     window = Window.partitionBy("doc_id", "item_id", "shift").orderBy("item_at").rangeBetween(1 - WINDOW_WORDS, 0)
     length = F.least(F.lit(WINDOW_WORDS), "size")
