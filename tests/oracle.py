@@ -11,7 +11,8 @@ import duckdb
 TABLES = [
     "reservasi_wisata", "aktivitas_wisata", "ulasan_preferensi", "master_profil_wisatawan",
     "master_aktivitas_wisata", "master_jenis_pembayaran", "reservasi_wisata_db",
-    "aktivitas_wisata_db", "ulasan_preferensi_db",
+    "aktivitas_wisata_db", "ulasan_preferensi_db", "reservasi_wisata_loads",
+    "aktivitas_wisata_loads", "ulasan_preferensi_loads", "load_quarantine",
 ]
 
 

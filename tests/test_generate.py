@@ -13,9 +13,20 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def _lookups(spark, *lists):
+    return [spark.createDataFrame([(v,) for v in values], "value string") for values in lists]
+
+
+def test_lookups_of_any_length_are_drawn_from(spark):
+    codes = spark.range(1001).selectExpr("concat('IDW', id)")
+    df = ops.generate_bookings(spark, 20_000, 5, 2024, codes, *_lookups(spark, ["IDP1"], [], ["BBQ"]))
+    assert df.select("id_wisatawan").distinct().count() == 1001
+    assert df.where("id_aktivitas is not null").count() == 0
+
+
 def test_generated_rows_follow_the_rules(spark):
-    df = ops.generate_bookings(spark, 12_400, 7, 2024, ["IDW1", "IDW2", "IDW3", "IDW4", "IDW5"],
-                               ["IDP1", "IDP2", "IDP3"], ["IDA1", "IDA2"], ["BBQ", "Camping"],
+    df = ops.generate_bookings(spark, 12_400, 7, 2024, *_lookups(
+        spark, ["IDW1", "IDW2", "IDW3", "IDW4", "IDW5"], ["IDP1", "IDP2", "IDP3"], ["IDA1", "IDA2"], ["BBQ", "Camping"]),
                                num_partitions=3)
     assert df.count() == 12_400
     assert df.filter(F.col("id_reservasi") == "R12345").count() == 1
@@ -39,7 +50,7 @@ def test_generated_rows_follow_the_rules(spark):
 
 
 def test_same_seed_same_rows_at_any_partitioning(spark):
-    args = (["IDW1", "IDW5"], ["IDP1"], ["IDA1"], ["BBQ"])
+    args = _lookups(spark, ["IDW1", "IDW5"], ["IDP1"], ["IDA1"], ["BBQ"])
     a = ops.generate_bookings(spark, 500, 3, 2024, *args, num_partitions=1)
     b = ops.generate_bookings(spark, 500, 3, 2024, *args, num_partitions=7)
     assert _rows(a) == _rows(b)

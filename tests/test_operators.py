@@ -226,7 +226,9 @@ def test_generated_files_use_incoming_headers(spark, scratch):
     from tidewater.plans.generate import write_generated
     from tidewater.sources.files import read_typed_csv
 
-    rows = generate_bookings(spark, 250, 9, 2024, ["IDW1", "IDW5"], ["IDP1"], ["IDA1"], ["BBQ"])
+    rows = generate_bookings(spark, 250, 9, 2024, *(
+        spark.createDataFrame([(v,) for v in values], "value string")
+        for values in (["IDW1", "IDW5"], ["IDP1"], ["IDA1"], ["BBQ"])))
     out = f"{scratch}/generated"
     write_generated(rows, out)
     for name, raw in schemas.FACT_RAW_SCHEMAS.items():

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Only exactly two digits for day, month and year, separated by '/'.
-DAY_FIRST_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{2}$"
+# Only exactly two digits for day, month and year, separated by '/', with nothing after them.
+DAY_FIRST_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{2}\z"
 CENTURY = "20"  # a two-digit year yy means 20yy
 
 

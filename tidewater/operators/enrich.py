@@ -7,18 +7,21 @@ plus adaptive execution): the lookups are a handful of rows, so they are
 shipped to every task and the fact side is never shuffled for them, while a
 lookup that outgrew the threshold would fall back to a shuffle join.  The two
 fact joins share the key ``id_reservasi``, so one hash partitioning of the
-facts serves both.
+facts serves both.  A reservation id with very many rows is split over tasks at
+the price of one more shuffle, which adaptive execution only pays when told to.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidewater import schemas
 from tidewater.functions.dates import parse_day_first
 from tidewater.operators.columns import rename_conflicts
 from tidewater.sources.tables import BookingTables
 
+SKEW_CONF = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 
 def with_traveller_profile(reservations: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add the traveller segment's ``kategori`` and ``deskripsi`` to each reservation.
@@ -64,12 +67,19 @@ def enriched_activities(tables: BookingTables) -> DataFrame:
     return with_activity_details(tables.activities, tables.catalogue)
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Let joins split a hot key even where that costs a shuffle, unless the session has chosen."""
+    if SKEW_CONF not in dict(spark.conf.getAll):
+        spark.conf.set(SKEW_CONF, "true")
+
+
 def wide_table(tables: BookingTables) -> DataFrame:
     """The wide booking table: one row per matching reservation × activity × review.
 
     A reservation row with ``a`` matching activity rows and ``b`` review rows
     gives ``a × b`` rows; values are copied unchanged and dates stay text.
     """
+    split_hot_keys(tables.reservations.sparkSession)
     trips = join_activities(enriched_reservations(tables), enriched_activities(tables))
     return join_reviews(trips, tables.reviews).select(schemas.WIDE_COLUMNS)
 

@@ -8,7 +8,7 @@ partitioning.  No Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import format_day_first
@@ -16,11 +16,11 @@ from tidewater.functions.draws import pick, uniform_int
 
 # Comment phrases per rating (three each) and the text for any other rating.
 RATING_PHRASES = {
-    5: ["Pengalaman tak terlupakan", "Luar biasa", "Sangat memuaskan"],
-    4: ["Sangat baik", "Nyaris sempurna", "Pengalaman menyenangkan"],
-    3: ["Memuaskan", "Lumayan", "Cukup baik"],
-    2: ["Tidak seperti yang diharapkan", "Biasa saja", "Kurang memuaskan"],
-    1: ["Tidak memuaskan", "Sangat buruk", "Mengecewakan"],
+    5: ["Pulau dan pemandunya juara", "Kami pasti kembali tahun depan", "Hari terbaik liburan kami"],
+    4: ["Lautnya jernih, kapal agak penuh", "Anak-anak senang sekali", "Pemandu ramah dan tepat waktu"],
+    3: ["Acaranya jalan, makanannya standar", "Sesuai harga", "Bagus saat pagi, ramai saat siang"],
+    2: ["Kapal terlambat dua jam", "Alat yang disewakan sudah tua", "Jadwal berubah tanpa kabar"],
+    1: ["Perjalanan dibatalkan di dermaga", "Pantainya penuh sampah", "Uang muka tidak dikembalikan"],
 }
 INVALID_RATING = "Rating tidak valid"
 
@@ -92,17 +92,32 @@ def party_size_by_segment(reservations: DataFrame, seed: int,
     return reservations.select("id_reservasi", "id_wisatawan", size.alias("jumlah_orang"))
 
 
+def _with_drawn(rows: DataFrame, seed: int, name: str, values: DataFrame) -> DataFrame:
+    """Add the column ``name`` with one of the values of a one-column frame, drawn uniformly per ``id``.
+
+    The distinct values are numbered and joined on the drawn number, so a
+    lookup of any length works; without values the column is NULL.
+    """
+    numbered = values.toDF(name).where(F.col(name).isNotNull()).distinct().withColumn(
+        "_number", F.row_number().over(Window.orderBy(name)).cast("long"))
+    number = uniform_int(seed, name, [F.col("id")], 1, max(1, numbered.count()))
+    return rows.withColumn("_number", number).join(numbered, "_number", "left").drop("_number")
+
+
 def generate_bookings(spark: SparkSession, n: int, seed: int, year: int,
-                      segment_codes: list[str], payment_codes: list[str],
-                      activity_codes: list[str], activity_names: list[str],
+                      segment_codes: DataFrame, payment_codes: DataFrame,
+                      activity_codes: DataFrame, activity_names: DataFrame,
                       num_partitions: int | None = None) -> DataFrame:
     """``n`` bookings: one reservation, one activity and one review per row.
 
     Ids are ``R`` plus the row number padded to four digits; codes are drawn
-    uniformly from the given lists; dates are a day of ``year``, the trip 1 to
+    uniformly from the given one-column frames; dates are a day of ``year``, the trip 1 to
     5 days later and the review 1 to 3 days after the trip, as ``dd/MM/yy``.
     """
     ids = spark.range(1, n + 1, numPartitions=num_partitions)
+    for name, values in (("id_wisatawan", segment_codes), ("id_pembayaran", payment_codes),
+                         ("id_aktivitas", activity_codes), ("preferensi", activity_names)):
+        ids = _with_drawn(ids, seed, name, values)
     i = [F.col("id")]
     booked = F.date_add(F.make_date(F.lit(year), F.lit(1), F.lit(1)),
                         uniform_int(seed, "day", i, 0,
@@ -115,21 +130,20 @@ def generate_bookings(spark: SparkSession, n: int, seed: int, year: int,
     names = F.array(*[pick(seed, f"name{k}", i, GIVEN_NAMES) for k in range(3)])
     phone = F.concat(F.lit("08"), F.lpad(uniform_int(seed, "phone", i, 0, 999_999_999)
                                          .cast("string"), 9, "0"))
-    segment = pick(seed, "id_wisatawan", i, segment_codes)
     rating = uniform_int(seed, "rating", i, 1, 5).cast("int")
     base = ids.select(
         F.format_string("R%04d", F.col("id")).alias("id_reservasi"),
-        segment.alias("id_wisatawan"),
-        pick(seed, "id_pembayaran", i, payment_codes).alias("id_pembayaran"),
+        "id_wisatawan",
+        "id_pembayaran",
         F.array_join(F.slice(names, 1, words), " ").alias("nama"),
         phone.alias("nomor_telepon"),
         format_day_first(booked).alias("tanggal_reservasi"),
         (uniform_int(seed, "cost", i, 1, 10) * F.lit(COST_UNIT)).cast("long").alias("total_biaya"),
-        pick(seed, "id_aktivitas", i, activity_codes).alias("id_aktivitas"),
+        "id_aktivitas",
         format_day_first(trip).alias("tanggal_wisata"),
         format_day_first(review).alias("tanggal_ulasan"),
         rating.alias("rating"),
-        pick(seed, "preferensi", i, activity_names).alias("preferensi"),
+        "preferensi",
         F.col("id").alias("_i"),
     )
     keys = [F.col("_i")]

@@ -29,6 +29,7 @@ ORDER = "_ord"
 COPIES = "_n"
 OUTCOME = "outcome"
 REASON = "reason"
+COPIES_PER_PORTION = 10_000  # repeated quarantined rows written from one array
 INSERTED, SKIPPED, QUARANTINED = "inserted", "skipped", "quarantined"
 
 
@@ -74,9 +75,18 @@ class Judgement:
                 .select(*self.spec.columns))
 
     def quarantined(self) -> DataFrame:
-        """Quarantined rows with their reason, one row per incoming copy."""
-        q = self.versions.filter(F.col(OUTCOME) == QUARANTINED)
-        return (q.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col(COPIES).cast("int"))))
+        """Quarantined rows with their reason, one row per incoming copy.
+
+        Copies are written out in portions that are dealt over all tasks, so a
+        row repeated without bound never fills one array or one task.
+        """
+        portion = F.lit(COPIES_PER_PORTION)
+        whole = F.floor((F.col(COPIES) - 1) / portion)
+        portions = (self.versions.filter(F.col(OUTCOME) == QUARANTINED)
+                    .withColumn("_portion", F.explode(F.sequence(F.lit(0).cast("long"), whole)))
+                    .withColumn("_left", F.least(F.col(COPIES) - F.col("_portion") * portion, portion)))
+        return (portions.repartition(F.xxhash64("_portion", *self.spec.columns))
+                .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_left").cast("int"))))
                 .select(*self.spec.columns, REASON))
 
     def counts(self) -> DataFrame:
@@ -204,26 +214,16 @@ def insert_missing(incoming: DataFrame, existing: DataFrame, keys: list[str] | N
     return plain.unionByName(with_null)
 
 
-MAX_PRUNING_KEYS = 10_000  # largest id list turned into a literal filter
-
-
-def restrict_to_batch(existing: DataFrame, batch: DataFrame, key: str = "id_reservasi",
-                      prune_small: bool = False) -> DataFrame:
+def restrict_to_batch(existing: DataFrame, batch: DataFrame, key: str = "id_reservasi") -> DataFrame:
     """Stored rows sharing a ``key`` value (NULL equal to NULL) with the batch.
 
     A stored row can only equal, or conflict with, an incoming row that has
     the same reservation id, so judging a batch needs no other stored rows.
     The restriction is a semi join on the key, which reads a table bucketed by
-    the key without shuffling it; with ``prune_small`` a batch of at most
-    ``MAX_PRUNING_KEYS`` distinct ids becomes a literal ``IN`` filter instead,
-    so only those ids' buckets (and matching row groups) are read.  Stored rows
-    with a NULL key are kept separately: a NULL filter reads one bucket.
+    the key without shuffling it.  The batch's ids are made distinct first, so
+    a hot id arrives once.  Stored rows with a NULL key are kept separately: a
+    NULL filter reads one bucket.
     """
-    known = batch.select(key).filter(F.col(key).isNotNull())
+    known = batch.select(key).filter(F.col(key).isNotNull()).distinct()
     nulls = existing.filter(F.col(key).isNull())
-    if prune_small:
-        few = [r[0] for r in known.distinct().limit(MAX_PRUNING_KEYS + 1).collect()]
-        if len(few) <= MAX_PRUNING_KEYS:
-            matched = existing.filter(F.col(key).isin(few)) if few else existing.limit(0)
-            return matched.unionByName(nulls)
     return existing.join(known, key, "left_semi").unionByName(nulls)

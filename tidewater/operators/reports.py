@@ -119,8 +119,16 @@ def preference_counts(wide: DataFrame) -> DataFrame:
 
 
 def rank_counts(counts: DataFrame) -> DataFrame:
-    """Add the competition rank (1, 2, 2, 4) of ``n``, largest first."""
-    return counts.withColumn("rank", F.rank().over(Window.orderBy(F.col("n").desc())))
+    """Add the competition rank (1, 2, 2, 4) of ``n``, largest first.
+
+    Only the distinct values of ``n`` are put in order, and there are far fewer
+    of them than groups: a group's rank is one more than the number of groups
+    with a larger ``n``.
+    """
+    larger = Window.orderBy(F.col("n").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.groupBy("n").agg(F.count(F.lit(1)).alias("_groups")).select(
+        "n", (F.coalesce(F.sum("_groups").over(larger), F.lit(0)) + 1).cast("int").alias("rank"))
+    return counts.join(ranks, "n").select(*counts.columns, "rank")
 
 
 def preference_rank(wide: DataFrame) -> DataFrame:
@@ -141,7 +149,8 @@ def column_cardinality(df: DataFrame, exact: bool = True, lg_config_k: int = 14)
     pass (``hll_sketch_agg`` with ``2^lg_config_k`` buckets; relative standard
     error about ``1.04 / sqrt(2^lg_config_k)``, 0.8% at the default 14).  Each
     sketch is a single binary buffer, so tasks merge a few kilobytes per
-    column whatever the data size.  The exact form unpivots every value into
+    column whatever the data size.  It sees the values' hashes, as it would leave out
+    empty text.  The exact form unpivots every value into
     ``(column, value)`` pairs and de-duplicates them with a map-side partial
     aggregate, so the shuffle carries only distinct pairs instead of expanding
     the table once per distinct aggregate.
@@ -149,7 +158,7 @@ def column_cardinality(df: DataFrame, exact: bool = True, lg_config_k: int = 14)
     columns = df.columns
     if not exact:
         est = df.agg(*[
-            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k)), F.lit(0))
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col(c).isNotNull(), F.xxhash64(c)), lg_config_k)), F.lit(0))
             .cast("double").alias(c)
             for c in columns
         ])

@@ -13,18 +13,9 @@ from tidewater.sources.tables import load_booking_tables
 
 DEFAULT_SEED = 20240101
 BOOKING_YEAR = 2024
-MAX_LOOKUP_ROWS = 1000  # lookups are small fixed lists; refuse to pull anything larger
 ROWS_PER_PARTITION = 1_000_000  # generated rows per task
 
 
-def lookup_values(df: DataFrame, col: str) -> list[str]:
-    """The distinct values of a lookup column, sorted, refusing lookups above the bound."""
-    rows = df.select(col).distinct().orderBy(col).limit(MAX_LOOKUP_ROWS + 1).collect()
-    if len(rows) > MAX_LOOKUP_ROWS:
-        raise ValueError(f"lookup column {col} has more than {MAX_LOOKUP_ROWS} values")
-    return [r[0] for r in rows if r[0] is not None]
-
-
 def write_generated(bookings: DataFrame, out_dir: str) -> None:
     """Write the three fact files as header CSVs with their incoming header names."""
     for name, raw in schemas.FACT_RAW_SCHEMAS.items():
@@ -38,8 +29,8 @@ def generate_bookings(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SE
     n = t.reservations.count()
     bookings = generate.generate_bookings(
         spark, n, seed, BOOKING_YEAR,
-        lookup_values(t.profiles, "id_wisatawan"), lookup_values(t.payments, "id_pembayaran"),
-        lookup_values(t.catalogue, "id_aktivitas"), lookup_values(t.catalogue, "nama_aktivitas"),
+        t.profiles.select("id_wisatawan"), t.payments.select("id_pembayaran"),
+        t.catalogue.select("id_aktivitas"), t.catalogue.select("nama_aktivitas"),
         num_partitions=max(spark.sparkContext.defaultParallelism, -(-n // ROWS_PER_PARTITION)))
     write_generated(bookings, new_run_dir(spark, "generated_bookings"))
     return bookings

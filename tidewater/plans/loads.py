@@ -27,7 +27,7 @@ from tidewater.operators import loads
 from tidewater.session import new_run_dir
 from tidewater.sources import stored
 from tidewater.sources.files import ORDER_COLUMN, read_declared, write_delimited
-from tidewater.sources.tables import read_stored, table_path
+from tidewater.sources.tables import read_stored, read_table, table_path
 
 SEED_LOAD = "seed"
 
@@ -207,3 +207,22 @@ def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     load_all_facts(spark, {s.name: table_path(base_dir, s.name) for s in loads.FACTS},
                    f"{run}/target", f"{run}/work", load_id=load_id)
     return summarize_quarantine(spark, f"{run}/work", load_id)
+
+
+_LOADED_SQL = "\nUNION ALL ".join(
+    f"SELECT load_id, '{spec.name}' AS table_name, 1 AS i, 0 AS q FROM {spec.name}_loads" for spec in loads.FACTS)
+LOAD_HISTORY_SQL = f"""
+SELECT load_id, table_name, CAST(sum(i) AS BIGINT) AS inserted_rows, CAST(sum(q) AS BIGINT) AS quarantined_rows
+FROM ({_LOADED_SQL}
+UNION ALL SELECT load_id, table_name, 0, 1 FROM load_quarantine) GROUP BY ALL"""
+
+
+def load_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many rows each load inserted into and kept out of each fact table."""
+    rows = read_table(spark, base_dir, "load_quarantine").select(
+        "load_id", "table_name", F.lit(0).alias("inserted"), F.lit(1).alias("quarantined"))
+    for spec in loads.FACTS:
+        rows = rows.unionByName(read_table(spark, base_dir, f"{spec.name}_loads").select(
+            "load_id", F.lit(spec.name).alias("table_name"), F.lit(1).alias("inserted"), F.lit(0).alias("quarantined")))
+    return rows.groupBy("load_id", "table_name").agg(
+        F.sum("inserted").alias("inserted_rows"), F.sum("quarantined").alias("quarantined_rows"))

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater import schemas
 from tidewater.operators import enrich
@@ -20,7 +21,7 @@ from tidewater.operators.privacy import mask_phones as mask_phone_column
 from tidewater.operators.loads import restrict_to_batch
 from tidewater.operators.quality import verify_export, wide_checks
 from tidewater.plans.wide_sql import WITH_EXTRACT, WITH_WIDE
-from tidewater.session import new_run_dir
+from tidewater.session import job_dir, new_run_dir
 from tidewater.sources import stored
 from tidewater.sources.files import backup_table, read_csv, write_csv
 from tidewater.sources.tables import BookingTables, load_booking_tables
@@ -46,7 +47,7 @@ BUILD_WIDE_TABLE_SQL = WITH_WIDE + "SELECT * FROM wide"
 
 def build_wide_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the 21-column wide booking table and store it, replacing the old one."""
-    path = new_run_dir(spark, "data_final")
+    path = job_dir(spark, "data_final", base_dir)
     return publish_wide_table(load_booking_tables(spark, base_dir), path)
 
 
@@ -62,7 +63,7 @@ def join_traveller_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reservations with their traveller segment, stored as an intermediate table."""
     t = load_booking_tables(spark, base_dir)
     return _store(spark, enrich.with_traveller_profile(t.reservations, t.profiles),
-                  new_run_dir(spark, "reservasi_wisata_semi"))
+                  job_dir(spark, "reservasi_wisata_semi", base_dir))
 
 
 JOIN_PAYMENT_TYPE_SQL = """
@@ -80,7 +81,7 @@ def join_payment_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reservations with segment and payment type, stored as an intermediate table."""
     t = load_booking_tables(spark, base_dir)
     return _store(spark, enrich.enriched_reservations(t),
-                  new_run_dir(spark, "reservasi_wisata_final"))
+                  job_dir(spark, "reservasi_wisata_final", base_dir))
 
 
 JOIN_ACTIVITY_CATALOGUE_SQL = """
@@ -92,7 +93,7 @@ FROM aktivitas_wisata a JOIN master_aktivitas_wisata m ON a.ID_Aktivitas = m.id_
 def join_activity_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activities with name, description and duration, stored as an intermediate table."""
     t = load_booking_tables(spark, base_dir)
-    return _store(spark, enrich.enriched_activities(t), new_run_dir(spark, "aktivitas_wisata_final"))
+    return _store(spark, enrich.enriched_activities(t), job_dir(spark, "aktivitas_wisata_final", base_dir))
 
 
 TYPED_EXTRACT_SQL = WITH_EXTRACT + "SELECT * FROM extract"
@@ -112,13 +113,14 @@ def publish_typed_extract(wide: DataFrame, path: str) -> DataFrame:
     month = F.trunc("tanggal_reservasi", "month")
     (extract.withColumn(EXTRACT_PARTITION, month).write.mode("overwrite")
      .partitionBy(EXTRACT_PARTITION).parquet(path))
-    return wide.sparkSession.read.parquet(path).select(*extract.columns)
+    stored_schema = T.StructType([*extract.schema.fields, T.StructField(EXTRACT_PARTITION, T.DateType())])
+    return wide.sparkSession.read.schema(stored_schema).parquet(path).select(*extract.columns)
 
 
 def typed_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """The reporting copy with parsed dates, stored as Parquet and replacing the last one."""
     wide = enrich.wide_table(load_booking_tables(spark, base_dir))
-    return publish_typed_extract(wide, new_run_dir(spark, "typed_extract"))
+    return publish_typed_extract(wide, job_dir(spark, "typed_extract", base_dir))
 
 
 # ----------------------------------------------------------- lookup tables
@@ -169,7 +171,7 @@ FROM master_jenis_pembayaran"""
 def publish_lookup_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the three lookups as stored tables and CSV files for the joins and reports."""
     t = load_booking_tables(spark, base_dir)
-    run = new_run_dir(spark, "lookups")
+    run = job_dir(spark, "lookups", base_dir)
     return publish_lookups({schemas.PROFILES_TABLE: t.profiles,
                             schemas.CATALOGUE_TABLE: t.catalogue,
                             schemas.PAYMENTS_TABLE: t.payments},
@@ -198,7 +200,7 @@ def export_wide_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     The wide table is stored once as Parquet and both the export and the
     comparison read that copy, so the fact joins run once.
     """
-    run = new_run_dir(spark, "export_wide_csv")
+    run = job_dir(spark, "export_wide_csv", base_dir)
     wide = publish_wide_table(load_booking_tables(spark, base_dir), f"{run}/data_final")
     return export_and_verify(wide, f"{run}/data_final_csv")
 
@@ -209,7 +211,7 @@ BACKUP_WIDE_TABLE_SQL = WITH_WIDE + "SELECT * FROM wide"
 def backup_wide_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Snapshot the unmasked wide table to a CSV backup and return the backup's rows."""
     wide = enrich.wide_table(load_booking_tables(spark, base_dir))
-    path = new_run_dir(spark, "data_final_backup")
+    path = job_dir(spark, "data_final_backup", base_dir)
     backup_table(wide, path)
     return read_csv(spark, path, schemas.WIDE)
 
@@ -260,7 +262,7 @@ MASK_CSV_EXPORT_SQL = MASKED_WIDE_TABLE_SQL
 def mask_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the wide table, then mask its CSV copy into a masked CSV for loading."""
     wide = enrich.wide_table(load_booking_tables(spark, base_dir))
-    run = new_run_dir(spark, "mask_csv")
+    run = job_dir(spark, "mask_csv", base_dir)
     write_csv(wide, f"{run}/data_final_csv")
     return mask_csv(spark, f"{run}/data_final_csv", f"{run}/data_final_masked_csv")
 

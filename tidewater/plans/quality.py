@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 from tidewater import schemas
@@ -12,7 +13,7 @@ from tidewater.operators.filters import negative_or_null_rows, null_rows
 from tidewater.plans.wide_sql import WITH_EXTRACT, WITH_WIDE, day_first_sql
 from tidewater.session import new_run_dir
 from tidewater.sources.files import read_csv, write_csv
-from tidewater.sources.tables import load_booking_tables
+from tidewater.sources.tables import load_booking_tables, lower_columns, read_table
 
 
 def _wide(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -272,3 +273,21 @@ def repeated_cost_reservations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reservations whose cost repeats over several wide rows, with the multiplying counts."""
     return quality.repeated_cost_reservations(load_booking_tables(spark, base_dir))
 
+
+
+_DETAIL_WIDTHS = {schemas.ACTIVITIES_TABLE: schemas.ACTIVITY_WIDTHS, schemas.REVIEWS_TABLE: schemas.REVIEW_WIDTHS}
+ACTIVITY_REVIEW_LIMIT_CHECK_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{c}' AS rule, count(*) FILTER (WHERE length({c}) > {w}) AS violations, "
+    f"count(*) FILTER (WHERE length({c}) > {w}) = 0 AS passed FROM {table}"
+    for table, widths in _DETAIL_WIDTHS.items() for c, w in widths.items())
+
+
+def activity_review_limit_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incoming activity and review values too long for the stored tables' text columns."""
+    out = None
+    for table, widths in _DETAIL_WIDTHS.items():
+        rows = lower_columns(read_table(spark, base_dir, table, schemas.FACT_RAW_SCHEMAS[table]))
+        checked = quality.check_column_limits(rows, widths).select(
+            F.lit(table).alias("table_name"), "rule", "violations", "passed")
+        out = checked if out is None else out.unionByName(checked)
+    return out

@@ -11,6 +11,7 @@ constants state each report's result over the raw tables for testing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators import fact_reports, reports
 from tidewater.operators.enrich import typed_extract, wide_table
@@ -216,3 +217,33 @@ def column_cardinality_exact(spark: SparkSession, base_dir: str) -> DataFrame:
 def column_cardinality_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """HyperLogLog estimate of distinct values per wide column (about 0.8% standard error)."""
     return fact_reports.column_cardinality(facts(spark, base_dir), exact=False)
+
+
+# The dashboard as it opens: one state of its drop-down lists and selections.
+DASHBOARD_FILTERS = reports.ReportFilters(
+    activities=["Snorkeling", "Camping", "BBQ"], payments=["Tunai", "E-Wallet"],
+    selected_activities=["Camping", "BBQ"], selected_payments=["E-Wallet"])
+# Which columns of each report hold its item, month, value and rank.
+DASHBOARD_COLUMNS = {
+    "payment_share": ("jenis_pembayaran", None, "share", None),
+    "monthly_avg_cost": ("nama_aktivitas", "month", "avg_cost", None),
+    "rating_sum_by_activity": ("nama_aktivitas", None, "rating_sum", None),
+    "rating_avg_by_activity": ("nama_aktivitas", None, "avg_rating", None),
+    "headline_totals": ("measure", None, "value", None),
+    "preference_rank": ("preferensi", None, "n", "rank"),
+}
+
+
+def dashboard_reports(spark: SparkSession, base_dir: str,
+                      filters: reports.ReportFilters = DASHBOARD_FILTERS) -> DataFrame:
+    """All six dashboard reports under one filter state, as one table of items and values."""
+    out = None
+    for name, report in fact_reports.report_suite(load_booking_tables(spark, base_dir), filters).items():
+        item, month, value, rank = DASHBOARD_COLUMNS[name]
+        rows = report.select(
+            F.lit(name).alias("report"), F.col(item).alias("item"),
+            (F.col(month) if month else F.lit(None)).cast("date").alias("month"),
+            F.col(value).cast("double").alias("value"),
+            (F.col(rank) if rank else F.lit(None)).cast("int").alias("rank"))
+        out = rows if out is None else out.unionByName(rows)
+    return out

@@ -9,6 +9,7 @@ here ever writes to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,3 +38,9 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job, named after the job."""
     return f"{work_root(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def job_dir(spark: SparkSession, label: str, data_dir: str) -> str:
+    """The one folder of a job that replaces its earlier result for the same data folder."""
+    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_root(spark)}/tables/{label}-{source}"

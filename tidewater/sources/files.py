@@ -4,7 +4,7 @@ Round-trip rules: values are never trimmed, quotes are doubled (RFC 4180),
 an empty string is written as ``""`` and NULL as an empty unquoted field, so
 reading back with the same schema returns the same rows, leading zeros,
 spaces, commas, quotes, line breaks and non-ASCII text included.  Reads allow
-quoted line breaks (``multiLine``), so each CSV file is read by one task;
+quoted line breaks (``multiLine``), so each exported file is read by one task;
 writers produce one file per task, which keeps reads parallel at scale.
 """
 
@@ -39,6 +39,11 @@ def csv_read_options(sep: str = ",") -> dict[str, object]:
     return dict(_COMMON, sep=sep, multiLine=True, nullValue=_READ_NULL_MARKER, emptyValue="")
 
 
+def incoming_csv_options(sep: str = ",") -> dict[str, object]:
+    """For raw files: checked headers, no bad values, one row per line."""
+    return csv_read_options(sep) | {"multiLine": False, "enforceSchema": False, "mode": "FAILFAST"}
+
+
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write a header CSV folder, replacing whatever the path held."""
     df.write.mode("overwrite").options(**csv_write_options(sep)).csv(path)
@@ -65,9 +70,10 @@ def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType,
 
     ``enforceSchema=False`` makes Spark check each file's header against the
     declared names, and ``FAILFAST`` raises on a value that does not parse.
+    Incoming files have no line breaks inside values, so large ones are split
+    over tasks.
     """
-    return (spark.read.schema(schema).options(**csv_read_options(sep))
-            .options(enforceSchema=False, mode="FAILFAST").csv(path))
+    return spark.read.schema(schema).options(**incoming_csv_options(sep)).csv(path)
 
 
 def read_inferred_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
@@ -95,25 +101,19 @@ def read_csv_with_types(spark: SparkSession, path: str, overrides: dict[str, T.D
 ORDER_COLUMN = "_ord"
 
 
-def file_order() -> "F.Column":
-    """Position of each row in its input: ``(file, block, pos)``, ordered as the files are.
+def file_order(row: "F.Column | None" = None) -> "F.Column":
+    """Position of each row in its input: ``(time, file, block, pos)``, oldest file first.
 
-    Parquet gives the row index within the file; CSV gives the split's start
-    and a per-task increasing id.  Read this on the scan itself, before any
-    projection hides the file metadata.
+    The same order holds for a load of all files at once and for a stream that
+    takes them in portions.  Parquet gives the row index within the file; for
+    CSV pass ``row``, a number that grows within a file.  Read this on the scan
+    itself, before any projection hides the file metadata.
     """
     return F.struct(
+        F.col("_metadata.file_modification_time").alias("time"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").cast("long").alias("block"),
-        F.col("_metadata.row_index").cast("long").alias("pos"),
-    )
-
-
-def _csv_file_order() -> "F.Column":
-    return F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").cast("long").alias("block"),
-        F.monotonically_increasing_id().alias("pos"),
+        (F.col("_metadata.row_index") if row is None else row).cast("long").alias("pos"),
     )
 
 
@@ -128,7 +128,7 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType,
     """
     if fmt == "csv":
         df = read_typed_csv(spark, path, schema)
-        order = _csv_file_order()
+        order = file_order(F.monotonically_increasing_id())
     else:
         df = spark.read.format(fmt).load(path)
         if df.columns != schema.fieldNames():

@@ -24,6 +24,7 @@ from pyspark.sql.utils import AnalysisException
 
 LOAD_COLUMN = "load_id"
 CREATED_LOAD = "created"
+BUCKETS_CONF = "tidewater.stored.buckets"
 
 
 def _with_load(schema: T.StructType) -> T.StructType:
@@ -85,25 +86,40 @@ def read_loads(spark: SparkSession, path: str, schema: T.StructType, prefix: str
 class StoredTable:
     """A fact target stored as a bucketed, load-partitioned Parquet table.
 
-    Rows are bucketed by ``bucket_key`` (the reservation id) into a fixed
-    number of files per load, and the table is registered in the session
+    Rows are bucketed by ``bucket_key`` (the reservation id) into the
+    same number of parts in every load, and the table is registered in the session
     catalog over its folder.  Joins and semi joins on the key then read the
     stored side already hash-partitioned, so only the incoming side is
     shuffled, and a filter on a few key values reads only their buckets.
     Each load is a ``load_id`` partition replaced as a whole, so repeating a
-    load id replaces its earlier attempt.  Size ``buckets`` so one bucket of
-    the full table is about a gigabyte (thousands for a 100 TB table).
+    load id replaces its earlier attempt.
+
+    The number of buckets is settled when the table is made and kept beside
+    it: ``buckets``, else the session's ``tidewater.stored.buckets``, else its
+    number of shuffle partitions.  Choose it so that one bucket of the full
+    table is about a gigabyte (thousands for a 100 TB table).
     """
 
     path: str
     schema: T.StructType
     bucket_key: str = "id_reservasi"
-    buckets: int = 32
+    buckets: int | None = None
 
     @property
     def name(self) -> str:
         return "tidewater_stored_" + hashlib.sha1(self.path.encode()).hexdigest()[:16]
 
+    def bucket_count(self, spark: SparkSession) -> int:
+        """The table's number of buckets, settled and written down if it has none yet."""
+        layout = f"{self.path}_layout"
+        try:
+            return spark.read.schema("buckets int").parquet(layout).first()["buckets"]
+        except AnalysisException:
+            chosen = self.buckets or int(spark.conf.get(BUCKETS_CONF, None)
+                                         or spark.conf.get("spark.sql.shuffle.partitions"))
+            spark.createDataFrame([(chosen,)], "buckets int").coalesce(1).write.parquet(layout)
+            return chosen
+
     def ensure(self, spark: SparkSession) -> bool:
         """Register the table (creating its folder if missing); True if it was new."""
         existed = table_exists(spark, self.path, self.schema)
@@ -111,7 +127,7 @@ class StoredTable:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}, `{LOAD_COLUMN}` string) "
             f"USING parquet PARTITIONED BY ({LOAD_COLUMN}) "
-            f"CLUSTERED BY ({self.bucket_key}) INTO {self.buckets} BUCKETS "
+            f"CLUSTERED BY ({self.bucket_key}) INTO {self.bucket_count(spark)} BUCKETS "
             f"LOCATION '{self.path}'")
         if existed:
             spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.loads import FactSpec
-from tidewater.sources.files import ORDER_COLUMN, csv_read_options, file_order
+from tidewater.sources.files import ORDER_COLUMN, file_order, incoming_csv_options
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -34,11 +34,13 @@ def fact_stream(spark: SparkSession, path: str, spec: FactSpec, fmt: str = "parq
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        raw = reader.options(**csv_read_options()).csv(path)
+        raw = reader.options(**incoming_csv_options()).csv(path)
+        order = file_order(F.lit(None))  # streams cannot number rows; the load does so per batch
     else:
         raw = reader.format(fmt).load(path)
+        order = file_order()
     return raw.select(*[F.col(f.name).alias(f.name.lower()) for f in spec.raw_schema.fields],
-                      file_order().alias(ORDER_COLUMN))
+                      order.alias(ORDER_COLUMN))
 
 
 def run_to_end(query: StreamingQuery) -> None:
