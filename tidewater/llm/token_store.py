@@ -7,7 +7,8 @@ as a checkpoint from which decoding can start, and a checksum covers the ids.
 Blocks need nothing from each other, so any number of tasks can decode them.
 
 A store is a folder with two Parquet tables: ``frequencies`` (one row per
-store) and ``blocks`` (one row per block).
+store) and ``blocks`` (one row per block).  Writing leaves the ids before
+compression in ``staged``, which reading does not need.
 """
 
 from __future__ import annotations
@@ -169,12 +170,13 @@ def write_store(documents: DataFrame, path: str, tokenizer_path: str, end_id: in
                      pa.array([offsets.tolist()], pa.list_(pa.int32())), pa.array([crc32(raw)], pa.int64())],
                     ["first_token", "doc_ids", "lengths", "n_tokens", "words", "states", "word_offsets", "ids_crc32"])
 
-    # One row per writing task: how many tokens all tasks before it wrote.
+    # How many tokens all tasks before each one wrote.  With one small row per task it
+    # goes to the blocks, which then need no shuffle.
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (staged.select("part", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x).alias("n"))
              .groupBy("part").agg(F.sum("n").alias("n"))
              .select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("part_start")))
-    (staged.join(parts, "part").select((F.col("part_start") + F.col("before")).alias("first_token"),
+    (staged.join(F.broadcast(parts), "part").select((F.col("part_start") + F.col("before")).alias("first_token"),
                                        "doc_ids", "lengths", "ids")
      .mapInArrow(compress, BLOCK).write.option("compression", "none").parquet(f"{path}/blocks"))
 
