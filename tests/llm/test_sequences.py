@@ -95,6 +95,8 @@ def test_top_k_matches_full_ranking(spark):
         scores = sorted((-sum(a * b for a, b in zip(whole[query], v)), i) for i, v in whole.items() if i != query)
         expected += [(query, rank, i, -score) for rank, (score, i) in enumerate(scores[:5], 1)]
     assert sorted(map(tuple, found)) == sorted(expected)
+    spread = topk.top_k(ready, ready.where("vec_id % 50 = 0"), k=5, block_rows=2, cell=(1, 3))
+    assert sorted(map(tuple, spread.collect())) == sorted(expected)
     few = ready.where("vec_id < 3")
     assert topk.top_k(few, few, k=5).count() == 6
     assert topk.top_k(ready.where("false"), few, k=5).count() == 0

@@ -6,7 +6,9 @@
 3. The few entries left are ranked exactly, ties by the smaller id.
 
 Queries and vectors are held as matrices of bounded size, and one matrix
-product scores a whole block of queries against a whole block of vectors.
+product scores a whole block of queries against a whole block of vectors.  The
+pairs of blocks are laid out as a grid whose cells go to different tasks, so
+neither many vectors nor many queries gather anywhere.
 """
 
 from __future__ import annotations
@@ -22,6 +24,12 @@ from tidewater.llm.durable import durable
 
 #: Vectors in a block; a pair of blocks is scored in one go.
 BLOCK_ROWS = 2048
+#: Blocks of queries and blocks of vectors that meet in one cell of the grid, on average.
+CELL = (16, 64)
+#: Blocks of queries whose best scores a task holds before it hands them on.
+HELD = 256
+#: Below every score.
+LOWEST = np.iinfo(np.int64).min
 
 
 def scaled_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -62,7 +70,21 @@ def _scored(row) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     return queries, ids, scores, queries[:, None] == ids
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def _grid(data: DataFrame, asked: DataFrame, cell: tuple[int, int]) -> tuple[DataFrame, DataFrame]:
+    """Vectors and queries with the keys that bring every pair of blocks together once.
+
+    Each block of vectors has a column of the grid and goes to all its rows;
+    each block of queries has a row and goes to all columns.
+    """
+    rows, columns = (max(1, -(-side.count() // size)) for side, size in zip((asked, data), cell))
+    return (data.select("*", F.pmod(F.xxhash64("ids"), F.lit(columns)).cast("int").alias("column"),
+                        F.explode(F.sequence(F.lit(0), F.lit(rows - 1))).alias("row")),
+            asked.select("*", F.pmod(F.xxhash64("query_ids"), F.lit(rows)).cast("int").alias("row"),
+                         F.explode(F.sequence(F.lit(0), F.lit(columns - 1))).alias("column")))
+
+
+def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block_rows: int = BLOCK_ROWS,
+          cell: tuple[int, int] = CELL) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` highest inner products with other ids' vectors.
 
     Both inputs have ``vec_id`` and the integer array ``v``; only vectors of
@@ -73,20 +95,32 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block_rows: int =
     asked = durable(_blocks(queries, block_rows).select(
         F.monotonically_increasing_id().alias("block"), "width", F.col("ids").alias("query_ids"),
         F.col("data").alias("query_data")))
-    pairs = data.join(asked, "width")
+    data, asked = _grid(data, asked, cell)
+    meet = ["width", "row", "column"]
 
     def local_scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+        def lists() -> Iterator[pd.DataFrame]:
+            for block, (ids, scores) in best.items():
+                found = pd.DataFrame({"block": block, "query_id": np.repeat(ids, scores.shape[1]), "score": scores.ravel()})
+                yield found[found["score"] != LOWEST]
+            best.clear()
+
         for batch in batches:
             for row in batch.itertuples():
                 ids, _, scores, itself = _scored(row)
+                scores = np.where(itself, LOWEST, scores)
+                if row.block in best:
+                    scores = np.hstack([best[row.block][1], scores])
                 most = min(k, scores.shape[1])
-                low = np.iinfo(np.int64).min
-                best = np.partition(np.where(itself, low, scores), -most, axis=1)[:, -most:].ravel()
-                found = pd.DataFrame({"block": row.block, "query_id": np.repeat(ids, most), "score": best})
-                yield found[best != low]
+                best[row.block] = ids, np.partition(scores, -most, axis=1)[:, -most:]
+                if len(best) >= HELD:
+                    yield from lists()
+        yield from lists()
 
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"))
-    cutoffs = (pairs.mapInPandas(local_scores, "block long, query_id long, score long")
+    cutoffs = (data.join(asked, meet).mapInPandas(local_scores, "block long, query_id long, score long")
                .withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
                .groupBy("block", "query_id").agg(F.min("score").alias("cutoff"))
                .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("query_id", "cutoff"))).alias("cutoffs"))
@@ -105,7 +139,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, block_rows: int =
                 yield found.groupby("query_id").head(k)
 
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (data.join(asked.join(cutoffs, "block"), "width")
+    return (data.join(asked.join(cutoffs, "block"), meet)
             .mapInPandas(sufficient, "query_id long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
