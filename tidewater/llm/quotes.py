@@ -86,15 +86,15 @@ def conversations(messages: DataFrame) -> DataFrame:
     """
     messages = messages.select("message_id", "sent", "text").where("message_id is not null and sent is not null")
     replies = durable(parents(messages))
-    way = replies.select("message_id", F.col("parent_id").alias("top"), F.lit(1).alias("depth"))
-    while True:  # every turn doubles the steps taken towards the first message
-        further = way.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"))
-        way = durable(way.join(further, "top", "left").select(
+    way = replies.select("message_id", F.col("parent_id").alias("top"), F.lit(1).alias("depth"), F.lit(True).alias("moves"))
+    while not way.where("moves").isEmpty():
+        # Every turn doubles the steps taken towards the first message; who has arrived takes no further part.
+        further = way.select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("depth").alias("more"),
+                             F.col("moves").alias("goes_on"))
+        moved = way.where("moves").join(further, "top", "left").select(
             "message_id", F.coalesce("next", "top").alias("top"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")))
-        if way.where("moved").isEmpty():
-            break
-        way = way.drop("moved")
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.coalesce("goes_on", F.lit(False)).alias("moves"))
+        way = durable(way.where("not moves").union(moved))
     return messages.join(replies, "message_id", "left").join(way, "message_id", "left").select(
         F.coalesce("top", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
         "sent", "message_id", "parent_id", own_text(F.coalesce("text", F.lit(""))).alias("text"))
