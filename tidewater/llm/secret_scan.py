@@ -31,6 +31,8 @@ EVERYDAY = ("about", "access", "account", "article", "backup", "build", "cache",
 LARGE = 1e300
 SECRET_WORDS = r"(?i)(?:token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|bearer|credential)"
 HARMLESS_WORDS = r"(?i)(?:commit|revision|sha-?\d*|md5|checksum|digest|etag|uuid|order|card|account|isbn|phone|id)\W{0,4}$"
+
+
 def _text(value: str) -> str:
     """A SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n") + "'"
