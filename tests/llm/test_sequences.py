@@ -115,3 +115,13 @@ def test_conversations_follow_quotes(spark):
         4: (4, 0, None, "Another matter"), 5: (1, 1, 1, "At ten, I think."), 6: (6, 0, None, ""), 7: (7, 0, None, "hm"),
         9: (9, 0, None, "When does the boat leave?"), 10: (9, 1, 9, "See above.")}
     assert quotes.conversations(messages.where("false")).count() == 0
+
+
+def test_words_encoded_apart_get_the_ids_of_whole_texts():
+    encoder = tokens.word_encoder(_tokenizer("word_bpe_49k.json"))
+    letters = [chr(c) for c in range(0x260)]
+    # Made-up texts: every Latin letter and sign beside contractions, digits and itself.
+    texts = [t for c in letters for t in (f"a{c}b {c}'s", f"x'{c}I{c}'RE", f"{c}{c} 1{c}.")]
+    texts += ["<|endoftext|>a", "a<|b", "é ΟΣ 中文", "", "  "]
+    expected = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in encoder.encode_batch(texts)] == [found.ids for found in expected]

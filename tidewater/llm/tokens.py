@@ -3,36 +3,67 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import cache
+from itertools import chain
 
 import numpy as np
+import regex
 import tiktoken
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 #: Pieces an encoder remembers before it starts afresh, about 200 bytes each.
 MOST_KEPT = 500_000
+#: A piece of Latin letters, digits and signs that holds no special token, which "<|" would begin.
+LATIN_PIECE = re.compile(r"(?:[^<\u0250-\U0010FFFF]|<(?!\|))*").fullmatch
 #: How byte-level BPE files cut a text before merging.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class WordEncoder:
-    """Encodes with a tokenizer that drops white space, one space-separated piece at a time.
+    """Encodes with a tokenizer that lower-cases, cuts words by a pattern and drops white space.
 
-    Such a tokenizer gives a text the ids of its pieces one after the other,
-    so each distinct piece is encoded once and looked up from then on.
+    Such a tokenizer gives a text the ids of its words one after the other, so
+    each distinct space-separated piece, and each distinct word in it, is
+    encoded once and looked up from then on.  Words of Latin pieces are cut here
+    and go straight to the tokenizer's model; all other pieces go through the
+    whole tokenizer.
     """
 
     def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        self.words_in = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = Tokenizer(self.tokenizer.model)
+        self.model.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary, suffix = self.tokenizer.get_vocab(), content["model"]["end_of_word_suffix"]
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        self.known_words: dict[str, bytes] = {}
+
+    def _learn_words(self, new: list[str]) -> None:
+        """Encode all words in one go and cut the ids where a word ends."""
+        ids = np.array(self.model.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, self.kind)
+        ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * self.kind.itemsize).tolist()
+        raw = ids.tobytes()
+        self.known_words.update(zip(new, map(raw.__getitem__, map(slice, [0, *ends], ends)), strict=True))
 
     def encode_batch(self, texts: list[str | None]) -> list[np.ndarray]:
         cut = [(text or "").split(" ") for text in texts]
-        if len(self.known) > MOST_KEPT:
-            self.known.clear()
-        new = list({piece for pieces in cut for piece in pieces} - self.known.keys())
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        for known in (self.known, self.known_words):
+            if len(known) > MOST_KEPT:
+                known.clear()
+        new = {piece for pieces in cut for piece in pieces} - self.known.keys()
+        latin = {piece: self.words_in(piece.lower()) for piece in new if LATIN_PIECE(piece)}
+        self._learn_words(list(set(chain.from_iterable(latin.values())) - self.known_words.keys()))
+        for piece, words in latin.items():
+            self.known[piece] = b"".join(map(self.known_words.__getitem__, words))
+        others = list(new - latin.keys())
+        for piece, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self.known[piece] = np.array(found.ids, self.kind).tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), self.kind) for pieces in cut]
 
