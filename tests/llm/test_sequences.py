@@ -28,7 +28,7 @@ def test_encoders_agree_with_the_tokenizers_library(spark, odd_dir):
     texts = [r.text for r in spark.read.parquet(f"{odd_dir}/documents.parquet").select("text").limit(300).collect()]
     texts += [t for _, t in TEXTS] + ["a  b   c \n d\n\n e ", "<|endoftext|><|startoftext|> x", "Σ ΟΔΟΣ\x1cß\x85 　z"]
     plain = [t or "" for t in texts]
-    for name, encode in (("word_bpe_49k.json", tokens.word_encoder(_tokenizer("word_bpe_49k.json")).encode_batch),
+    for name, encode in (("word_bpe_49k.json", lambda ts: map(tokens.word_encoder(_tokenizer("word_bpe_49k.json")).encode, ts)),
                          ("byte_bpe_50k.json", lambda ts: [tokens.byte_level_encoder(_tokenizer("byte_bpe_50k.json"))
                                                            .encode(t or "", allowed_special="all") for t in ts])):
         expected = Tokenizer.from_file(_tokenizer(name)).encode_batch(plain, add_special_tokens=False)
@@ -119,9 +119,9 @@ def test_conversations_follow_quotes(spark):
 
 def test_words_encoded_apart_get_the_ids_of_whole_texts():
     encoder = tokens.word_encoder(_tokenizer("word_bpe_49k.json"))
-    letters = [chr(c) for c in range(0x260)]
+    letters = [chr(c) for c in (*range(0x260), *range(0x2000, 0x2030))]
     # Made-up texts: every Latin letter and sign beside contractions, digits and itself.
     texts = [t for c in letters for t in (f"a{c}b {c}'s", f"x'{c}I{c}'RE", f"{c}{c} 1{c}.")]
     texts += ["<|endoftext|>a", "a<|b", "é ΟΣ 中文", "", "  "]
     expected = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
-    assert [ids.tolist() for ids in encoder.encode_batch(texts)] == [found.ids for found in expected]
+    assert [encoder.encode(text).tolist() for text in texts] == [found.ids for found in expected]

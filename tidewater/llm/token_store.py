@@ -112,16 +112,14 @@ def _stage(tokenizer_path: str, end_id: int):
                 ["part", "before", "doc_ids", "lengths", "ids"])
 
         for batch in batches:
-            for start in range(0, len(batch), 512):
-                some = batch.slice(start, 512)
-                found = encoder.encode_batch(some.column("text").to_pylist())
-                for doc_id, ids in zip(some.column("doc_id").to_pylist(), found):
-                    docs.append(doc_id)
-                    held.append(np.append(ids, ids.dtype.type(end_id)))
-                    size += len(held[-1])
-                    if size >= BLOCK_TOKENS:
-                        yield block()
-                        before, docs, held, size = before + size, [], [], 0
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                ids = encoder.encode(text.as_py())
+                docs.append(doc_id)
+                held.append(np.append(ids, ids.dtype.type(end_id)))
+                size += len(held[-1])
+                if size >= BLOCK_TOKENS:
+                    yield block()
+                    before, docs, held, size = before + size, [], [], 0
         if held:
             yield block()
 

@@ -4,37 +4,59 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from itertools import groupby
+from unicodedata import category
 
 import numpy as np
-import regex
 import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
-#: Pieces an encoder remembers before it starts afresh, about 200 bytes each.
+#: Words an encoder remembers before it starts afresh, about 200 bytes each.
 MOST_KEPT = 500_000
-#: A piece of Latin letters, digits and signs that holds no special token, which "<|" would begin.
-LATIN_PIECE = re.compile(r"(?:[^<\u0250-\U0010FFFF]|<(?!\|))*").fullmatch
+#: Matches text of Latin letters, digits and common signs without "<|", which begins special tokens.  Unicode
+#: normalization leaves these characters alone and their lower case is among them.
+PLAIN = re.compile(r"(?:[\0-;=-\u017F\u2010-\u2027]+|<(?!\|))*+").fullmatch
+PART_CHARS = 1 << 20
 #: How byte-level BPE files cut a text before merging.
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def parts(text: str, size: int = PART_CHARS) -> Iterator[tuple[bool, str]]:
+    """The text in order, cut at spaces into parts of about ``size`` characters or less, and whether each is plain."""
+    start = 0
+    while start < len(text):
+        end = text.find(" ", start + size)
+        part = text[start:end if end >= 0 else len(text)]
+        start += len(part)
+        if PLAIN(part):
+            yield True, part
+        else:
+            for plain, pieces in groupby(part.split(" "), lambda piece: PLAIN(piece) is not None):
+                yield plain, " ".join(pieces)
+
+
+def _compiled(pattern: str) -> re.Pattern:
+    """A tokenizer file's pattern for plain text, with its character classes written out."""
+    for name, initial in ((r"\p{L}", "L"), (r"\p{N}", "N")):
+        pattern = pattern.replace(name, "".join(c for c in map(chr, range(0x180)) if category(c)[0] == initial))
+    return re.compile(pattern.replace(r"\s", r"\t-\r \x85\xA0"))
+
+
 class WordEncoder:
     """Encodes with a tokenizer that lower-cases, cuts words by a pattern and drops white space.
 
-    Such a tokenizer gives a text the ids of its words one after the other, so
-    each distinct space-separated piece, and each distinct word in it, is
-    encoded once and looked up from then on.  Words of Latin pieces are cut here
-    and go straight to the tokenizer's model; all other pieces go through the
-    whole tokenizer.
+    Such a tokenizer gives a text the ids of its words one after the other.
+    Words of plain text are cut here, go straight to the tokenizer's model once
+    and are looked up from then on; other text goes through the whole tokenizer.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
-        self.words_in = regex.compile(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.words_in = _compiled(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.tokenizer = Tokenizer.from_file(path)
         self.model = Tokenizer(self.tokenizer.model)
         self.model.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
@@ -43,29 +65,30 @@ class WordEncoder:
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
-        self.known_words: dict[str, bytes] = {}
 
-    def _learn_words(self, new: list[str]) -> None:
+    def _learn(self, new: list[str]) -> None:
         """Encode all words in one go and cut the ids where a word ends."""
-        ids = np.array(self.model.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, self.kind)
+        ids = np.array(_ids(self.model, " ".join(new)), self.kind)
         ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * self.kind.itemsize).tolist()
         raw = ids.tobytes()
-        self.known_words.update(zip(new, map(raw.__getitem__, map(slice, [0, *ends], ends)), strict=True))
-
-    def encode_batch(self, texts: list[str | None]) -> list[np.ndarray]:
-        cut = [(text or "").split(" ") for text in texts]
-        for known in (self.known, self.known_words):
-            if len(known) > MOST_KEPT:
-                known.clear()
-        new = {piece for pieces in cut for piece in pieces} - self.known.keys()
-        latin = {piece: self.words_in(piece.lower()) for piece in new if LATIN_PIECE(piece)}
-        self._learn_words(list(set(chain.from_iterable(latin.values())) - self.known_words.keys()))
-        for piece, words in latin.items():
-            self.known[piece] = b"".join(map(self.known_words.__getitem__, words))
-        others = list(new - latin.keys())
-        for piece, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.known[piece] = np.array(found.ids, self.kind).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), self.kind) for pieces in cut]
+        self.known.update(zip(new, map(raw.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+
+    def encode(self, text: str | None) -> np.ndarray:
+        found = []
+        for plain, part in parts(text or ""):
+            if plain:
+                if len(self.known) > MOST_KEPT:
+                    self.known.clear()
+                words = self.words_in(part.lower())
+                self._learn([word for word in set(words) if word not in self.known])
+                found.extend(map(self.known.__getitem__, words))
+            else:
+                found.append(np.array(_ids(self.tokenizer, part), self.kind).tobytes())
+        return np.frombuffer(b"".join(found), self.kind)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 @cache
