@@ -29,8 +29,8 @@ def test_encoders_agree_with_the_tokenizers_library(spark, odd_dir):
     texts += [t for _, t in TEXTS] + ["a  b   c \n d\n\n e ", "<|endoftext|><|startoftext|> x", "Σ ΟΔΟΣ\x1cß\x85 　z"]
     plain = [t or "" for t in texts]
     for name, encode in (("word_bpe_49k.json", lambda ts: map(tokens.word_encoder(_tokenizer("word_bpe_49k.json")).encode, ts)),
-                         ("byte_bpe_50k.json", lambda ts: [tokens.byte_level_encoder(_tokenizer("byte_bpe_50k.json"))
-                                                           .encode(t or "", allowed_special="all") for t in ts])):
+                         ("byte_bpe_50k.json",
+                          lambda ts: map(tokens.byte_level_encoder(_tokenizer("byte_bpe_50k.json")).encode, ts))):
         expected = Tokenizer.from_file(_tokenizer(name)).encode_batch(plain, add_special_tokens=False)
         assert [list(x) for x in encode(texts)] == [x.ids for x in expected]
 
@@ -117,11 +117,13 @@ def test_conversations_follow_quotes(spark):
     assert quotes.conversations(messages.where("false")).count() == 0
 
 
-def test_words_encoded_apart_get_the_ids_of_whole_texts():
-    encoder = tokens.word_encoder(_tokenizer("word_bpe_49k.json"))
+@pytest.mark.parametrize("name, encoder", [("word_bpe_49k.json", tokens.word_encoder),
+                                           ("byte_bpe_50k.json", tokens.byte_level_encoder)])
+def test_words_encoded_apart_get_the_ids_of_whole_texts(name, encoder):
+    encoder = encoder(_tokenizer(name))
     letters = [chr(c) for c in (*range(0x260), *range(0x2000, 0x2030))]
-    # Made-up texts: every Latin letter and sign beside contractions, digits and itself.
-    texts = [t for c in letters for t in (f"a{c}b {c}'s", f"x'{c}I{c}'RE", f"{c}{c} 1{c}.")]
-    texts += ["<|endoftext|>a", "a<|b", "é ΟΣ 中文", "", "  "]
+    # Made-up texts: every Latin letter and sign beside contractions, digits, spaces and itself.
+    texts = [t for c in letters for t in (f"a{c}b {c}'s", f"x'{c}I{c}'RE", f"{c}{c} 1{c}.", f" {c}  {c} \n{c}")]
+    texts += ["<|endoftext|>a", "a<|b", "é ΟΣ 中文", "", "  ", "  ".join(["tide  and\n reef, wave it's"] * 3000)]
     expected = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
     assert [encoder.encode(text).tolist() for text in texts] == [found.ids for found in expected]

@@ -10,7 +10,6 @@ from itertools import groupby
 from unicodedata import category
 
 import numpy as np
-import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
@@ -21,7 +20,9 @@ MOST_KEPT = 500_000
 PLAIN = re.compile(r"(?:[\0-;=-\u017F\u2010-\u2027]+|<(?!\|))*+").fullmatch
 PART_CHARS = 1 << 20
 #: How byte-level BPE files cut a text before merging.
-BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BYTE_LEVEL_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+")
+BETWEEN_WORDS = re.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])")
+BYTE_LEVEL_PART_CHARS = 1 << 14
 
 
 def parts(text: str, size: int = PART_CHARS) -> Iterator[tuple[bool, str]]:
@@ -96,20 +97,49 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def _byte_of_letter() -> dict[str, int]:
-    """Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+class ByteLevelEncoder:
+    """Encodes with a byte-level BPE tokenizer file, each distinct word of plain text once.
+
+    A word keeps the space before it.  Texts are worked through in parts cut
+    between two Latin words, where no word can span; parts that are not plain go
+    through the whole tokenizer.
+    """
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model = Tokenizer(self.tokenizer.model)
+        self.model.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        vocabulary = self.tokenizer.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))  # tokens have one letter per byte
+        self.words_in = _compiled(BYTE_LEVEL_PATTERN).findall
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, new: list[str]) -> None:
+        """Encode all words in one go and cut the ids where a word's bytes end."""
+        ids = np.array(self.model.encode_batch_fast([new], is_pretokenized=True, add_special_tokens=False)[0].ids, "<u4")
+        word_ends = np.cumsum([len(word.encode()) for word in new])
+        ends = ((np.searchsorted(np.cumsum(self.n_bytes[ids]), word_ends) + 1) * 4).tolist()
+        raw = ids.tobytes()
+        self.known.update(zip(new, map(raw.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+
+    def encode(self, text: str | None) -> np.ndarray:
+        text, found, start = text or "", [], 0
+        while start < len(text):
+            cut = BETWEEN_WORDS.search(text, start + BYTE_LEVEL_PART_CHARS)
+            end = cut.start() if cut else len(text)
+            part, start = text[start:end], end
+            if not PLAIN(part):
+                found.append(np.array(_ids(self.tokenizer, part), "<u4").tobytes())
+                continue
+            if len(self.known) > MOST_KEPT:
+                self.known.clear()
+            words = self.words_in(part)
+            self._learn([word for word in set(words) if word not in self.known])
+            found.extend(map(self.known.__getitem__, words))
+        return np.frombuffer(b"".join(found), "<u4")
 
 
 @cache
-def byte_level_encoder(path: str) -> tiktoken.Encoding:
-    """An encoder that gives the ids of a byte-level BPE tokenizer file, in a quarter of the time."""
-    with open(path, encoding="utf-8") as file:
-        content = json.load(file)
-    special = {x["content"]: x["id"] for x in content["added_tokens"]}
-    byte = _byte_of_letter()
-    ranks = {bytes(map(byte.__getitem__, token)): i for token, i in content["model"]["vocab"].items()
-             if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+def byte_level_encoder(path: str) -> ByteLevelEncoder:
+    return ByteLevelEncoder(path)
