@@ -117,7 +117,8 @@ class ByteLevelEncoder:
 
     def _learn(self, new: list[str]) -> None:
         """Encode all words in one go and cut the ids where a word's bytes end."""
-        ids = np.array(self.model.encode_batch_fast([new], is_pretokenized=True, add_special_tokens=False)[0].ids, "<u4")
+        found, = self.model.encode_batch_fast([new], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
         word_ends = np.cumsum([len(word.encode()) for word in new])
         ends = ((np.searchsorted(np.cumsum(self.n_bytes[ids]), word_ends) + 1) * 4).tolist()
         raw = ids.tobytes()
