@@ -1,8 +1,9 @@
 """The main text of web pages by composite text density.
 
 A page is read into a tree of block elements; inline markup only counts as
-tags of its block.  Elements that never hold an article (navigation, forms,
-adverts, comments and the like, told by tag, role, class or id) are left out.
+tags of its block.  Elements that seldom hold an article (navigation, forms,
+adverts, comments and the like, told by tag, role, class or id) are left out,
+unless most of the page's text stands in them: some pages are one large form.
 Every node then gets its characters per tag, adjusted by how much of the text
 is links, and the node whose children's densities sum highest is the content.
 The lowest density on the way from there to the body is the threshold that a
@@ -34,15 +35,20 @@ BLOCKS = frozenset(
 #: Blocks that an opening block tag ends when they are still open.
 ENDED_BY_BLOCK = frozenset(("p", "h1", "h2", "h3", "h4", "h5", "h6"))
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-LEFT_OUT = frozenset("head nav aside footer form menu dialog button select option label input".split())
+#: Their text is never part of an article, however much of it there is.
+CONTROLS = frozenset("button select option label input".split())
+LEFT_OUT = CONTROLS | frozenset("head nav aside footer form menu dialog".split())
+#: A whole class name or id; names like has-sidebar belong to what stands around or beside such a block.
 SIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|nav\w*|menu|breadcrumbs?|footer|masthead|"
-    r"comments?|disqus\w*|replies|cookies?\w*|consent|notice|alert|popup|modal|newsletter|subscribe|share|sharing|"
-    r"social|related|pagination|pager|widget)(?=$|[\s_-])", re.I)
-NAMES = re.compile(r"\b(?:class|id)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-SIDE_ROLE = re.compile(
-    r"\brole\s*=\s*[\"']?(?:navigation|banner|contentinfo|complementary|search|form|alert|dialog|menu)\b"
-    r"|\bhidden(?=[\s=>/]|$)|\baria-hidden\s*=\s*[\"']?true", re.I)
+    r"(?:(?:top|bottom|left|right|main|site|page|post|user|primary|secondary)[_-])?"
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|nav(?:bar|igation)?|menu|breadcrumbs?|footer|masthead|"
+    r"comments?|disqus\w*|replies|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|share|sharing|"
+    r"social|related|pagination|pager|widget)"
+    r"(?:[_-](?:area|bar|box|buttons|links|list|section|\d+))?", re.I)
+SIDE_ROLES = frozenset("navigation banner contentinfo complementary search form alert dialog menu".split())
+#: So many times the text of the marked articles must a left-out element hold to be judged beside them.
+MARKED_WEIGHT = 10
+ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 
 class _Node:
@@ -57,14 +63,21 @@ class _Node:
 
 
 def _left_out(tag: str, attributes: str, inside: _Node) -> bool:
-    if tag in LEFT_OUT or SIDE_ROLE.search(attributes):
+    if tag in LEFT_OUT:
         return True
     if tag == "header":  # an article's own header holds its headline
         while inside is not None and inside.tag not in ("article", "main"):
             inside = inside.parent
-        return inside is None
-    return tag not in ("html", "body", "main", "article") and any(
-        SIDE_NAME.search("".join(m)) for m in NAMES.findall(attributes))
+        if inside is None:
+            return True
+    for name, *values in ATTRIBUTE.findall(attributes):
+        name, words = name.lower(), "".join(values).split()
+        if (name == "hidden" or name == "aria-hidden" and [w.lower() for w in words] == ["true"]
+                or name == "role" and any(w.lower() in SIDE_ROLES for w in words)
+                or name in ("class", "id") and tag not in ("html", "body", "main", "article", "header")
+                and any(map(SIDE_NAME.fullmatch, words))):
+            return True
+    return False
 
 
 def _parse(html: str) -> tuple[_Node, list[tuple[_Node, str]]]:
@@ -73,12 +86,13 @@ def _parse(html: str) -> tuple[_Node, list[tuple[_Node, str]]]:
     pieces, links, skipped, end = [], 0, [], 0
     for token in [*TOKEN.finditer(html), None]:
         text = html[end:token.start() if token else len(html)]
-        if text and not node.skip and not skipped:
+        place = skipped[-1][1] if skipped else node
+        if text:
             text = unescape(text)
-            pieces.append((node, text))
+            pieces.append((place, text))
             n = len(text.strip())
-            node.chars += n
-            node.link_chars += n if links else 0
+            place.chars += n
+            place.link_chars += n if links else 0
         if token is None:
             break
         end = token.end()
@@ -88,16 +102,19 @@ def _parse(html: str) -> tuple[_Node, list[tuple[_Node, str]]]:
         if tag not in BLOCKS:
             if closing:
                 links -= tag == "a" and links > 0
-                if skipped and tag in skipped:
-                    del skipped[skipped.index(tag):]
+                at = next((i for i, (name, _) in enumerate(skipped) if name == tag), len(skipped))
+                del skipped[at:]
             else:
                 node.tags += 1
                 node.link_tags += tag == "a"
                 links += tag == "a"
                 if tag == "br":
-                    pieces.append((node, " "))
-                elif tag not in VOID and (skipped or _left_out(tag, token[4] or "", node)):
-                    skipped.append(tag)
+                    pieces.append((place, " "))
+                elif tag not in VOID:
+                    if _left_out(tag, token[4] or "", node):
+                        skipped.append((tag, _Node(place, tag, True)))
+                    elif skipped:
+                        skipped.append((tag, place))
             continue
         links, skipped = 0, []
         if closing:
@@ -108,11 +125,45 @@ def _parse(html: str) -> tuple[_Node, list[tuple[_Node, str]]]:
         else:
             while node.tag in ENDED_BY_BLOCK or tag == node.tag == "li":
                 node = node.parent
-            child = _Node(node, tag, node.skip or _left_out(tag, token[4] or "", node))
+            child = _Node(node, tag, _left_out(tag, token[4] or "", node))
             node = node if tag in VOID else child
     return root, pieces
 
 
+def _let_in(root: _Node) -> None:
+    """Leave it to the densities to judge left-out elements that hold most of the page's text.
+
+    Text in links does not count, or long menus would, unless there is no other.
+    A marked article may be shorter than its comments or an advert: beside one,
+    only forms, which hold little text of their own, are let in that easily.
+    """
+    order = [root]
+    for node in order:
+        order.extend(c for c in node.children if c.tag not in CONTROLS)
+    for links_too in (False, True):
+        held = {id(n): n.chars - (0 if links_too else n.link_chars) for n in order}
+        for node in reversed(order[1:]):
+            held[id(node.parent)] += held[id(node)]
+        if held[id(root)]:
+            break
+    marked, large = 0, (root, False)  # characters seen in article and main elements
+    while large:
+        todo, large = [large], None
+        while todo:
+            node, inside = todo.pop()
+            inside = inside or node.tag in ("article", "main")
+            marked += node.chars if inside else 0
+            for child in node.children:
+                if not child.skip:
+                    todo.append((child, inside))
+                elif 2 * held.get(id(child), 0) > held[id(root)]:  # only one at a time can
+                    large = child, inside
+        if large and (large[0].tag == "form" or held[id(large[0])] > MARKED_WEIGHT * marked):
+            large[0].skip = False
+        else:
+            break
+
+
 def _weigh(order: list[_Node]) -> None:
     """Densities and their sums, children before parents."""
     for node in reversed(order):
@@ -135,6 +186,7 @@ def _weigh(order: list[_Node]) -> None:
 def main_text(html: str | None) -> str:
     """The article of one page as a line of text; empty for NULL, empty and textless pages."""
     root, pieces = _parse(html or "")
+    _let_in(root)
     order, todo = [], [root]
     while todo:
         node = todo.pop()
