@@ -117,6 +117,19 @@ def test_conversations_follow_quotes(spark):
     assert quotes.conversations(messages.where("false")).count() == 0
 
 
+def test_replies_quote_parts_of_messages_in_interleaved_conversations(spark):
+    # Messages made up for this test.
+    rows = [(1, 10, "Hi all,\n\nthe ferry leaves at nine.\n\nWho brings\nthe lamps?"), (2, 11, "Is the reef open?"),
+            (3, 20, "> the ferry leaves at nine.\nOK"), (4, 21, "> Is the reef open?\nOK"),
+            (5, 30, "> > the ferry leaves at nine.\n> OK\nSee you there."), (6, 31, "> OK\n> > Is the reef open?\nGreat."),
+            (7, 40, "> the ferry leaves at nine.\nToo early.\n\n> Who brings the lamps?\nI do."),
+            (8, 50, "> Hi all,\n> this long message was sent to another list\nWhich one?"),
+            (9, 60, "> > Who brings the lamps?\n> I do.\nThanks.")]
+    messages = spark.createDataFrame(rows, "message_id long, sent long, text string")
+    found = {r.message_id: r.parent_id for r in quotes.conversations(messages).collect()}
+    assert found == {1: None, 2: None, 3: 1, 4: 2, 5: 3, 6: 4, 7: 1, 8: None, 9: 7}
+
+
 @pytest.mark.parametrize("name, encoder", [("word_bpe_49k.json", tokens.word_encoder),
                                            ("byte_bpe_50k.json", tokens.byte_level_encoder)])
 def test_words_encoded_apart_get_the_ids_of_whole_texts(name, encoder):

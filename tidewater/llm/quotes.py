@@ -1,13 +1,21 @@
 """Rebuild conversations from messages that quote one another.
 
-Lines that start with ``>`` marks are quoted, one level per mark.  Consecutive
-lines of one level form a passage, which is compared by the hash of its letters
-and digits.  A quoted passage leads to the latest earlier message that says it
-in its own words; that message becomes the parent of the one that quotes it.
+Lines that start with ``>`` marks are quoted, one level per mark.  Every line,
+paragraph and passage (consecutive lines of one level) is compared by the hash
+of its letters and digits, so a reply may quote any part of a message.  Each is
+also hashed together with the deeper quotes beside it, which tells apart
+messages that say the same in different conversations.  Quoted text leads to
+the latest earlier message that says it in its own words; the message that most
+of the text leads to becomes the parent of the one that quotes it.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +26,8 @@ QUOTE = r"^\s*(?:>\s?)+"
 ATTRIBUTION = r"(?i)^\s*(?:on|am|le|el)\b.{0,200}\b(?:wrote|schrieb|a écrit|escribió)\b.{0,100}:\s*$"
 #: Time slots in which a passage's originals are searched; a passage that everybody quotes spreads over them.
 SLOTS = 1024
+#: So much of a quoted passage must be found in the original.
+LEAST_SHARE = 0.5
 
 
 def _lines(text: Column) -> Column:
@@ -33,25 +43,91 @@ def own_text(text: Column) -> Column:
     return F.regexp_replace(F.array_join(F.transform(own, lambda x: x["line"]), "\n"), r"^\s+|\s+$", "")
 
 
-def passages(messages: DataFrame) -> DataFrame:
-    """``message_id, sent, level, hash`` of every passage that has letters or digits."""
-    lines = messages.select("message_id", "sent", F.posexplode(_lines(F.col("text"))).alias("at", "x")).select(
-        "message_id", "sent", "at", "x.level", F.lower(F.regexp_replace("x.line", r"[^\p{L}\p{N}]+", "")).alias("said"),
-        F.col("x.line").rlike(ATTRIBUTION).alias("announces")).where("said != '' and not announces")
-    in_message = Window.partitionBy("message_id").orderBy("at")
-    starts = (F.col("level") != F.lag("level", 1, -1).over(in_message)).cast("int")
-    return (lines.withColumn("starts", starts).withColumn("passage", F.sum("starts").over(in_message))
-            .groupBy("message_id", "sent", "level", "passage")
-            .agg(F.sort_array(F.collect_list(F.struct("at", "said"))).alias("parts"))
-            .select("message_id", "sent", "level", F.xxhash64(F.array_join("parts.said", "")).alias("hash")))
+def _said(text: str) -> list[tuple[int, str, bool]]:
+    """Level and letters of each line that has any, and whether a paragraph starts there."""
+    lines, starts = [], True
+    for line in re.split(r"\r?\n", text):
+        marks = re.match(QUOTE, line, re.A)
+        line = line[marks.end():] if marks else line
+        letters = re.sub(r"[\W_]+", "", line).lower()
+        if not letters or re.match(ATTRIBUTION, line):
+            starts = True
+            continue
+        lines.append((marks[0].count(">") if marks else 0, letters, starts))
+        starts = False
+    return lines
+
+
+def _deeper(levels: list[int], order: range) -> list[int | None]:
+    """For each line the last one before it, in the given order, that is quoted one level deeper."""
+    last, found = {}, [None] * len(levels)
+    for at in order:
+        found[at] = last.get(levels[at] + 1)
+        last[levels[at]] = at
+    return found
+
+
+def parts(text: str) -> dict[tuple[int, int], tuple[int, float]]:
+    """Letters and share of its passage by the level and hash of every line, paragraph and passage.
+
+    Further hashes take in the nearest line of one, two, four, ... deeper levels.
+    """
+    lines = _said(text)
+    levels = [level for level, _, _ in lines]
+    beside = _deeper(levels, range(len(lines))), _deeper(levels, range(len(lines) - 1, -1, -1))
+    found: dict[tuple[int, int], tuple[int, float]] = {}
+    start = 0
+    while start < len(lines):
+        end = start + 1
+        while end < len(lines) and levels[end] == levels[start]:
+            end += 1
+        cuts = [start, *(at for at in range(start + 1, end) if lines[at][2]), end]
+        spans = {(start, end), *zip(cuts, cuts[1:]), *((at, at + 1) for at in range(start, end))}
+        whole = sum(len(lines[at][1]) for at in range(start, end))
+        for first, stop in spans:
+            own = "".join(lines[at][1] for at in range(first, stop))
+            keys = {xxhash.xxh64_intdigest(own) - 2 ** 63: len(own)}
+            for way, at in zip(beside, (first, stop - 1)):
+                seen, depth = xxhash.xxh64(own), 0
+                letters, at = len(own), way[at]
+                while at is not None:
+                    seen.update("\n" + lines[at][1])
+                    letters, depth, at = letters + len(lines[at][1]), depth + 1, way[at]
+                    if depth & (depth - 1) == 0:
+                        keys[seen.intdigest() - 2 ** 63] = letters
+            for key, letters in keys.items():
+                share = found.get((levels[start], key), (0, 0.0))[1]
+                found[levels[start], key] = letters, share + len(own) / whole
+        start = end
+    return found
+
+
+def _part_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), 500):
+            some = batch.slice(start, 500)
+            rows = [(i, *key, *value) for i, text in enumerate(some.column("text").to_pylist()) if text
+                    for key, value in parts(text).items()]
+            at, level, key, letters, share = zip(*rows) if rows else [()] * 5
+            ids = some.select(["message_id", "sent"]).take(pa.array(at, pa.int32()))
+            yield pa.RecordBatch.from_arrays(
+                [*ids.columns, pa.array(level, pa.int32()), pa.array(key, pa.int64()), pa.array(letters, pa.int32()),
+                 pa.array(share, pa.float32())], ["message_id", "sent", "level", "hash", "letters", "share"])
+
+
+def quotable_parts(messages: DataFrame) -> DataFrame:
+    """``message_id, sent, level, hash, letters, share`` of every part of a message; see ``parts``."""
+    kind = {f.name: f.dataType.simpleString() for f in messages.schema}
+    return messages.select("message_id", "sent", "text").mapInArrow(
+        _part_rows, f"message_id {kind['message_id']}, sent {kind['sent']}, level int, hash long, letters int, share float")
 
 
 def _latest_before(quoted: DataFrame, originals: DataFrame) -> DataFrame:
-    """Add to each quoted passage the latest earlier original as ``source`` (sent, message_id)."""
+    """Add to each quoted part the latest earlier original as ``source`` (sent, message_id)."""
     span = originals.agg(F.min("sent").alias("low"), F.max("sent").alias("high")).first()
     width = max(1, ((span["high"] or 0) - (span["low"] or 0)) // SLOTS)
-    rows = quoted.select("hash", "sent", "message_id", "level", F.lit(None).alias("own")).union(
-        originals.select("hash", "sent", "message_id", F.lit(0), F.struct("sent", "message_id")))
+    rows = quoted.select("hash", "sent", "message_id", "level", "letters", "share", F.lit(None).alias("own")).union(
+        originals.select("hash", "sent", "message_id", F.lit(0), F.lit(None), F.lit(None), F.struct("sent", "message_id")))
     rows = rows.withColumn("slot", F.floor(F.col("sent") / width))
     near = Window.partitionBy("hash", "slot").orderBy("sent", F.desc("level")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -65,14 +141,15 @@ def _latest_before(quoted: DataFrame, originals: DataFrame) -> DataFrame:
 def parents(messages: DataFrame) -> DataFrame:
     """``message_id, parent_id`` of every message that quotes an earlier one.
 
-    The shallowest quotes decide; among them the message most passages lead
-    to, then the latest.
+    The shallowest quotes that lead anywhere decide; among their originals the
+    one that shares most text, deeper quotes included, then the latest.  A
+    greeting or another small part of a passage is not enough for a link.
     """
-    found = durable(passages(messages))
+    found = durable(quotable_parts(messages))
     links = _latest_before(found.where("level > 0"), found.where("level = 0")).groupBy(
-        "message_id", "level", "source").count()
-    best = F.max_by("source.message_id", F.struct(-F.col("level"), "count", "source"))
-    return links.groupBy("message_id").agg(best.alias("parent_id"))
+        "message_id", "level", "source").agg(F.sum("letters").alias("letters"), F.sum("share").alias("share"))
+    best = F.max_by("source.message_id", F.struct(-F.col("level"), "letters", "source"))
+    return links.where(F.col("share") >= LEAST_SHARE).groupBy("message_id").agg(best.alias("parent_id"))
 
 
 def conversations(messages: DataFrame) -> DataFrame:
