@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 import random
 
 import numpy as np
@@ -149,7 +150,7 @@ def test_benchmark_passages_with_replaced_words(spark):
              (1, f"{filler} {items[0][1]} {filler}")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = {(r.doc_id, r.item_id): r for r in decontaminate.contaminated(_documents(spark, texts), benchmark).collect()}
-    assert set(found) == {(1, 0), (2, 1), (4, 2)}
+    assert set(found) == {(1, 0), (2, 1), (4, 2), (5, 3)}
     assert (found[2, 1].doc_start, found[2, 1].item_start, found[2, 1].n_words, found[2, 1].n_equal) == (30, 5, 13, 11)
     assert decontaminate.contaminated(_documents(spark, []), benchmark).count() == 0
     assert decontaminate.contaminated(_documents(spark, texts), benchmark.where("false")).count() == 0
@@ -159,3 +160,26 @@ def test_masks_survive_any_two_replaced_words():
     for wrong in itertools.combinations(range(decontaminate.WINDOW_WORDS), 2):
         assert any(all(start + at not in wrong for at in mask) for mask in decontaminate.MASKS
                    for start in range(decontaminate.WINDOW_WORDS - mask[-1]))
+
+
+def test_short_masks_survive_every_allowed_replacement():
+    for length in range(1, decontaminate.WINDOW_WORDS):
+        allowed = length - math.ceil(length * decontaminate.SIMILARITY)
+        for wrong in itertools.combinations(range(length), allowed):
+            assert any(not set(mask) & set(wrong) for mask in decontaminate.short_masks(length))
+
+
+def test_short_items_are_found_with_every_allowed_replacement(spark):
+    items, texts, expected = [], [], set()
+    for length in range(1, decontaminate.WINDOW_WORDS):
+        words = [f"w{length}x{at}" for at in range(length)]
+        items.append((length, " ".join(words)))
+        allowed = length - math.ceil(length * decontaminate.SIMILARITY)
+        for n in (allowed, allowed + 1):
+            for wrong in itertools.combinations(range(length), n):
+                if n == allowed:
+                    expected.add((len(texts), length))
+                texts.append((len(texts), " ".join(["so", *("other" if at in wrong else w for at, w in enumerate(words)), "on"])))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontaminate.contaminated(_documents(spark, texts), benchmark).select("doc_id", "item_id").collect()
+    assert {tuple(r) for r in found} == expected

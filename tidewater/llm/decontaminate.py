@@ -3,12 +3,17 @@
 A seed is a fixed mask over consecutive words: the words under it are hashed,
 the others ignored, so a replaced word spoils only the seeds that look at it.
 The two masks together hit every window of 13 words in which at most two words
-were replaced.  Seeds of all documents meet the benchmark's in a join, and the
+were replaced.  Shorter items have masks of their own, by their length, which are
+looked for only if the benchmark has such items.  Seeds of all documents meet the benchmark's in a join, and the
 words around each hit are then compared one by one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import combinations
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +32,35 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seed_rows(texts: DataFrame, key: str) -> DataFrame:
+def short_masks(length: int) -> list[tuple[int, ...]]:
+    """Masks over a whole item of under 13 words; one of them misses all words that may be replaced, wherever they are.
+
+    The item is cut into two blocks more than words may be replaced, and each
+    mask leaves out as many blocks as words.
+    """
+    replaced = length - ceil(length * SIMILARITY)
+    blocks = replaced + 2
+    return [tuple(at for at in range(length) if at * blocks // length not in gone)
+            for gone in combinations(range(blocks), replaced)]
+
+
+def _from_0(mask: tuple[int, ...]) -> tuple[int, ...]:
+    return tuple(at - mask[0] for at in mask)
+
+
+def _item_seeds(items: DataFrame, lengths: list[int], masks: list[tuple[int, ...]]) -> DataFrame:
+    """``seed, item_id, item_at`` of all items; ``lengths`` are those under 13 words that occur."""
+    seeds = _seed_rows(items.where(F.size("words") >= WINDOW_WORDS), "item_id", MASKS).select(
+        "seed", "item_id", F.col("at").alias("item_at"))
+    for length in lengths:
+        own = F.array(*(F.struct(F.xxhash64(F.lit(masks.index(_from_0(mask))), *(F.col("words")[at] for at in mask)).alias("seed"),
+                                 F.lit(mask[0]).alias("item_at")) for mask in short_masks(length)))
+        seeds = seeds.union(items.where(F.size("words") == length).select("item_id", F.explode(own).alias("own")).select(
+            "own.seed", "item_id", "own.item_at"))
+    return seeds.distinct()
+
+
+def _seed_rows(texts: DataFrame, key: str, masks: Sequence[tuple[int, ...]]) -> DataFrame:
     """``key, at, seed`` for every position and mask of texts with the column ``words``.
 
     The words are laid beside copies of themselves shifted by the masks'
@@ -35,11 +68,11 @@ def _seed_rows(texts: DataFrame, key: str) -> DataFrame:
     outer forms of explode keep Spark from doing all that twice, once to see
     whether there are any rows.
     """
-    places = sorted({place for mask in MASKS for place in mask})
+    places = sorted({place for mask in masks for place in mask})
     beside = F.arrays_zip(*(F.slice("words", place + 1, F.size("words")) for place in places))
     word = {place: F.col("near")[str(i)] for i, place in enumerate(places)}
     seeds = F.array(*(F.when(word[mask[-1]].isNotNull(), F.xxhash64(F.lit(n), *(word[place] for place in mask)))
-                      for n, mask in enumerate(MASKS)))
+                      for n, mask in enumerate(masks)))
     return (texts.select(key, F.posexplode_outer(beside).alias("at", "near"))
             .select(key, "at", F.explode_outer(seeds).alias("seed")).where("seed is not null"))
 
@@ -55,12 +88,14 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     whole item, if shorter) of which at least 80 % are equal in place.
     Positions count words from 0; ``n_words`` spans all such windows and
     ``n_equal`` is the best window's count.  NULL and blank texts match
-    nothing, nor do items of fewer than six words.
+    nothing.  Items of up to four words are found wherever a document says them.
     """
     items = benchmark.select("item_id", words(F.col("text")).alias("words")).where("size(words) > 0").distinct()
     texts = documents.select("doc_id", words(F.col("text")).alias("words"))
-    known = _seed_rows(items, "item_id").select("seed", "item_id", F.col("at").alias("item_at")).distinct()
-    hits = _seed_rows(texts, "doc_id").join(_sent_if_small(known), "seed")
+    lengths = sorted(row[0] for row in items.select(F.size("words")).where(F.size("words") < WINDOW_WORDS).distinct().collect())
+    masks = list(dict.fromkeys([*MASKS, *(_from_0(mask) for length in lengths for mask in short_masks(length))]))
+    known = _item_seeds(items, lengths, masks)
+    hits = _seed_rows(texts, "doc_id", masks).join(_sent_if_small(known), "seed")
     aligned = durable(hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
 
     item_words = items.select("item_id", F.size("words").alias("size"), F.posexplode("words").alias("item_at", "word"))
