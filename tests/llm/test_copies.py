@@ -10,7 +10,7 @@ import random
 import numpy as np
 import xxhash
 
-from tidewater.llm import components, decontaminate, repeats, simhash
+from tidewater.llm import components, decontaminate, repeats, simhash, superminhash
 
 SCHEMA = "doc_id long, text string, h int, start string, fp int, words string"
 
@@ -183,3 +183,56 @@ def test_short_items_are_found_with_every_allowed_replacement(spark):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = decontaminate.contaminated(_documents(spark, texts), benchmark).select("doc_id", "item_id").collect()
     assert {tuple(r) for r in found} == expected
+
+
+def _shingle_groups(texts, percent):
+    """Every pair compared on its sets; texts of fewer than five words are one shingle."""
+    sets = {}
+    for i, text in texts:
+        words = (text or "").encode().lower().split()
+        sets[i] = {tuple(words[at:at + 5]) for at in range(max(1, len(words) - 4))} if words else set()
+    linked = [(a, b) for a, b in itertools.combinations(sets, 2)
+              if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    return sets, _smallest_reachable(sets, linked)
+
+
+def test_similar_documents_match_all_pairs(spark):
+    rng = random.Random(11)
+    texts = []
+    for base in (_prose(rng, 300), _prose(rng, 120), _prose(rng, 40)):
+        for _ in range(70):  # chains of copies that drift apart around the limit
+            base = [w if rng.random() > 0.012 else "new" + str(rng.randrange(999)) for w in base]
+            texts.append((rng.randrange(10 ** 9), " ".join(base)))
+    texts += [(1000 + i, " ".join(_prose(rng, rng.randrange(60)))) for i in range(60)]
+    texts += [(7, None), (3, None), (8, ""), (9, " \n"), (5, "Word"), (4, "wORD"), (10, "É a"), (11, "é a"),
+              (12, texts[0][1].upper()), (13, texts[0][1]), (14, "same " * 50), (15, "same " * 9), (13, texts[0][1])]
+    sets, expected = _shingle_groups(texts, 85)
+    rows = superminhash.near_duplicates(_documents(spark, texts)).collect()
+    assert len(rows) == len(texts)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {
+        i: (len(sets[i]), expected[i], expected[i] == i) for i in sets}
+    assert superminhash.near_duplicates(_documents(spark, [])).count() == 0
+
+
+def test_members_that_stay_apart_are_searched_to_the_end(spark, monkeypatch):
+    """A chain in which the first text is linked with few others needs more than one portion of near members."""
+    monkeypatch.setattr(superminhash, "FIRST_PORTION", 1)
+    monkeypatch.setattr(superminhash, "GROWTH", 2)
+    rng = random.Random(12)
+    words, texts = _prose(rng, 200), []
+    for i in range(24):
+        words = [*words]
+        words[i * 8] = f"other{i}"
+        texts.append((i * 5 % 24, " ".join(words)))
+    assert {r.doc_id: r.component_id for r in superminhash.near_duplicates(_documents(spark, texts)).collect()} == (
+        _shingle_groups(texts, 85)[1])
+
+
+def test_signatures_estimate_similarity():
+    rng = np.random.default_rng(2)
+    pool = rng.integers(0, 2 ** 63, 1200, np.uint64)
+    first, second = pool[:1000], pool[200:]
+    both = superminhash.signatures(np.repeat([0, 1], 1000), np.r_[first, second], 2)
+    assert abs((both[0] == both[1]).mean() - 800 / 1200) < 0.1
+    parts = [superminhash.signatures(np.zeros(len(x), int), x, 1) for x in (first[:3], first[3:])]
+    assert (np.minimum(*parts) == both[:1]).all()

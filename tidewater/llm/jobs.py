@@ -9,10 +9,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import decontaminate, html_text, language, packing, repeats, secret_scan, simhash, token_store, topk
+from tidewater.llm import (
+    decontaminate,
+    html_text,
+    language,
+    merkle,
+    packing,
+    repeats,
+    secret_scan,
+    simhash,
+    superminhash,
+    token_store,
+    topk,
+    whitening,
+)
 from tidewater.session import new_run_dir
 from tidewater.sources.tables import read_table
 
@@ -86,3 +99,34 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's words left after long passages of earlier documents are removed, as counts and a digest."""
     kept = repeats.remove_repeats(read_table(spark, data_dir, "documents"), window_words=13)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their five-word shingles, and the one kept of each."""
+    return superminhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=5, percent=85)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the eight largest principal components, scaled to variance one."""
+    vectors = topk.scaled_vectors(read_table(spark, data_dir, "embeddings"), scale=1024)
+    return whitening.whiten(vectors.select("vec_id", F.transform("v", lambda x: x + 100_000).alias("v")), k=8)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hash trees over all documents by language, and whether each document still proves to be in them.
+
+    One document in seven is checked in a changed form, with one character
+    more in its count, so the proofs are seen to fail where they should.
+    """
+    def leaf(n_chars: Column) -> Column:
+        return merkle.hashed_fields("doc_id", "source", "lang", n_chars, "text")
+
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    records = read_table(spark, data_dir, "documents").select(
+        F.col("lang").alias("grp"), F.col("doc_id").alias("key"), leaf(F.col("n_chars")).alias("hash"),
+        F.when(changed, leaf(F.col("n_chars") + 1)).alias("changed"))
+    found = merkle.manifest(records, ["changed"])
+    return found.select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root", merkle.siblings_digest(F.col("proof")).alias("proof_sha256"),
+        merkle.folded(F.coalesce("changed", "leaf"), F.col("proof")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
