@@ -62,7 +62,8 @@ def _covariance(vectors: DataFrame, n: int, centred: Callable[[np.ndarray], np.n
         for batch in batches:
             for place, x in zip(batch["place"], batch["x"]):
                 totals[place] = totals.get(place, 0.0) + x
-        yield pd.DataFrame({"place": list(totals), "x": list(totals.values())})
+        if totals:
+            yield pd.DataFrame({"place": list(totals), "x": list(totals.values())})
 
     schema = "place long, x array<double>"
     found = vectors.mapInArrow(multiply, schema).repartition("place").mapInPandas(add, schema).sort("place").collect()
