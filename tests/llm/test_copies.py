@@ -214,10 +214,9 @@ def test_similar_documents_match_all_pairs(spark):
     assert superminhash.near_duplicates(_documents(spark, [])).count() == 0
 
 
-def test_members_that_stay_apart_are_searched_to_the_end(spark, monkeypatch):
-    """A chain in which the first text is linked with few others needs more than one portion of near members."""
-    monkeypatch.setattr(superminhash, "FIRST_PORTION", 1)
-    monkeypatch.setattr(superminhash, "GROWTH", 2)
+def test_large_buckets_are_compared_block_by_block(spark, monkeypatch):
+    """Texts that change step by step, so most are linked with a few others only."""
+    monkeypatch.setattr(superminhash, "BLOCK_ROWS", 5)
     rng = random.Random(12)
     words, texts = _prose(rng, 200), []
     for i in range(24):
