@@ -2,8 +2,9 @@
 
 A page is read into a tree of block elements; inline markup only counts as
 tags of its block.  Elements that seldom hold an article (navigation, forms,
-adverts, comments and the like, told by tag, role, class or id) are left out,
-unless most of the page's text stands in them: some pages are one large form.
+adverts, comments and the like, told by tag, role, class or id) are left out.
+Some pages are one large form, though: where nothing outside such elements looks
+like an article, one that holds headings or paragraphs is let in.
 Every node then gets its characters per tag, adjusted by how much of the text
 is links, and the node whose children's densities sum highest is the content.
 The lowest density on the way from there to the body is the threshold that a
@@ -44,18 +45,24 @@ SIDE_NAME = re.compile(
     r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|side-?bar|nav(?:bar|igation)?|menu|breadcrumbs?|footer|masthead|"
     r"comments?|disqus\w*|replies|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|share|sharing|"
     r"social|related|pagination|pager|widget)"
-    r"(?:[_-](?:area|bar|box|buttons|links|list|section|\d+))?", re.I)
+    r"(?:[_-](?:area|bar|box|buttons|links|list|section|posts|articles|stories|\d+))?"
+    r"|(?:about-)?author[_-](?:area|bio|box|card|info|section)", re.I)
+#: Of those, names whose blocks never wrap a whole page.
+NEVER_NAME = re.compile(
+    r"(?:.*[_-])?(?:advert|sponsor|promo|nav|menu|breadcrumb|comments?|disqus|replies|related|author|cookie|consent|"
+    r"newsletter|subscribe|shar(?:e|ing)|social|paginat|pager|footer).*", re.I)
+NEVER_TAGS = CONTROLS | frozenset("nav aside footer menu".split())
+#: What an article is made of, and how surely it tells one.
+ARTICLE_TAGS = {"article": 3, "main": 3, "h1": 2, "h2": 1, "h3": 1, "p": 1}
 SIDE_ROLES = frozenset("navigation banner contentinfo complementary search form alert dialog menu".split())
-#: So many times the text of the marked articles must a left-out element hold to be judged beside them.
-MARKED_WEIGHT = 10
 ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 
 class _Node:
-    __slots__ = ("parent", "tag", "children", "chars", "link_chars", "tags", "link_tags", "density", "total", "skip")
+    __slots__ = ("parent", "tag", "children", "chars", "link_chars", "tags", "link_tags", "density", "total", "skip", "never")
 
-    def __init__(self, parent: _Node | None, tag: str, skip: bool = False):
-        self.parent, self.tag, self.skip, self.children = parent, tag, skip, []
+    def __init__(self, parent: _Node | None, tag: str, skip: bool = False, never: bool = False):
+        self.parent, self.tag, self.skip, self.never, self.children = parent, tag, skip, never, []
         self.chars = self.link_chars = self.link_tags = 0
         self.tags, self.density, self.total = 1, 0.0, 0.0
         if parent is not None:
@@ -80,6 +87,18 @@ def _left_out(tag: str, attributes: str, inside: _Node) -> bool:
     return False
 
 
+def _never(tag: str, attributes: str) -> bool:
+    """Whether a left-out element stays out whatever it holds: menus, comments, adverts and controls."""
+    return tag in NEVER_TAGS or any(
+        name.lower() in ("class", "id") and SIDE_NAME.fullmatch(word) and NEVER_NAME.fullmatch(word)
+        for name, *values in ATTRIBUTE.findall(attributes) for word in "".join(values).split())
+
+
+def _child(parent: _Node, tag: str, attributes: str, inside: _Node) -> _Node:
+    skip = _left_out(tag, attributes, inside)
+    return _Node(parent, tag, skip, skip and _never(tag, attributes))
+
+
 def _parse(html: str) -> tuple[_Node, list[tuple[_Node, str]]]:
     """The root and, in page order, the pieces of text with the block each stands in."""
     root = node = _Node(None, "")
@@ -112,7 +131,7 @@ def _parse(html: str) -> tuple[_Node, list[tuple[_Node, str]]]:
                     pieces.append((place, " "))
                 elif tag not in VOID:
                     if _left_out(tag, token[4] or "", node):
-                        skipped.append((tag, _Node(place, tag, True)))
+                        skipped.append((tag, _Node(place, tag, True, _never(tag, token[4] or ""))))
                     elif skipped:
                         skipped.append((tag, place))
             continue
@@ -125,43 +144,42 @@ def _parse(html: str) -> tuple[_Node, list[tuple[_Node, str]]]:
         else:
             while node.tag in ENDED_BY_BLOCK or tag == node.tag == "li":
                 node = node.parent
-            child = _Node(node, tag, _left_out(tag, token[4] or "", node))
+            child = _child(node, tag, token[4] or "", node)
             node = node if tag in VOID else child
     return root, pieces
 
 
 def _let_in(root: _Node) -> None:
-    """Leave it to the densities to judge left-out elements that hold most of the page's text.
+    """Let in the left-out element that wraps the page, if nothing outside such elements looks like an article.
 
-    Text in links does not count, or long menus would, unless there is no other.
-    A marked article may be shorter than its comments or an advert: beside one,
-    only forms, which hold little text of their own, are let in that easily.
+    How long an element is does not count, so neither comments nor a long form
+    take the place of a short article.
     """
     order = [root]
     for node in order:
-        order.extend(c for c in node.children if c.tag not in CONTROLS)
-    for links_too in (False, True):
-        held = {id(n): n.chars - (0 if links_too else n.link_chars) for n in order}
-        for node in reversed(order[1:]):
-            held[id(node.parent)] += held[id(node)]
-        if held[id(root)]:
-            break
-    marked, large = 0, (root, False)  # characters seen in article and main elements
-    while large:
-        todo, large = [large], None
-        while todo:
-            node, inside = todo.pop()
-            inside = inside or node.tag in ("article", "main")
-            marked += node.chars if inside else 0
+        order.extend(c for c in node.children if not c.never)
+    plain = {id(n): n.chars - n.link_chars for n in order}
+    for node in reversed(order[1:]):
+        plain[id(node.parent)] += plain[id(node)]
+    signs = {id(n): ARTICLE_TAGS.get(n.tag, 0) * (plain[id(n)] > 0) for n in order}
+    for node in reversed(order[1:]):
+        signs[id(node.parent)] = max(signs[id(node.parent)], signs[id(node)])
+    closed, reached, text_outside = [], [root], False
+    while True:
+        for node in reached:  # grows on the way
+            inside_closed = sum(plain[id(c)] for c in node.children if c.skip and not c.never)
+            if node.tag in ARTICLE_TAGS and plain[id(node)] > inside_closed:
+                return
+            text_outside |= node.chars > node.link_chars
             for child in node.children:
-                if not child.skip:
-                    todo.append((child, inside))
-                elif 2 * held.get(id(child), 0) > held[id(root)]:  # only one at a time can
-                    large = child, inside
-        if large and (large[0].tag == "form" or held[id(large[0])] > MARKED_WEIGHT * marked):
-            large[0].skip = False
-        else:
-            break
+                if not child.never:
+                    (closed if child.skip else reached).append(child)
+        wrapper = max(closed, key=lambda n: (signs[id(n)], plain[id(n)]), default=None)
+        if wrapper is None or not plain[id(wrapper)] or text_outside and not signs[id(wrapper)]:
+            return
+        wrapper.skip = False
+        closed.remove(wrapper)
+        reached = [wrapper]
 
 
 def _weigh(order: list[_Node]) -> None:
