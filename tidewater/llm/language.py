@@ -8,6 +8,10 @@ equally likely.  The statistics are frozen after learning, so the code length
 of every (two symbols of context, symbol) is worked out once, and a text's
 exact code length in a language is a sum of table entries.  The language with
 the shortest code wins.
+
+Counts are kept sparse, and full tables are written out for a block of
+languages at a time, so memory does not grow with the number of languages by
+more than what each has been seen to use.
 """
 
 from __future__ import annotations
@@ -23,10 +27,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from tidewater.llm.durable import durable
 from tidewater.llm.words import blocks
 
 UNKNOWN = "und"
 SIZE = 64
+#: Languages whose full tables, a megabyte each, are in memory at once.
+BLOCK_LANGUAGES = 64
 LATIN = re.compile("[A-Za-z]")
 
 
@@ -66,10 +73,15 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages and, per (context, symbol) row, the code length in bits in each of them."""
+    """Languages and for each the (context, symbol) numbers seen and how often."""
 
     languages: list[str]
-    bits: np.ndarray
+    counts: list[tuple[np.ndarray, np.ndarray]]
+
+    def blocks(self) -> Iterator[np.ndarray]:
+        """Code lengths in bits per (context, symbol) row and language, for ``BLOCK_LANGUAGES`` at a time."""
+        for start in range(0, len(self.languages), BLOCK_LANGUAGES):
+            yield np.stack([_code_lengths(*own) for own in self.counts[start:start + BLOCK_LANGUAGES]], axis=1)
 
 
 def _mixed(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
@@ -79,29 +91,32 @@ def _mixed(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return np.where(total > 0, (counts + kinds * shorter) / np.maximum(total + kinds, 1), shorter)
 
 
-def learn(labelled: DataFrame, max_languages: int = 200) -> LanguageModel:
-    """Learn from the columns ``text`` and ``lang`` of all rows; rows with a NULL in either are left out.
+def _code_lengths(contexts: np.ndarray, n: np.ndarray) -> np.ndarray:
+    third = np.zeros(SIZE ** 3)
+    third[contexts] = n
+    third = third.reshape(SIZE, SIZE, SIZE)
+    order_0 = _mixed(third.sum((0, 1)), np.full(SIZE, 1 / SIZE))
+    order_1 = _mixed(third.sum(0), order_0)
+    return -np.log2(_mixed(third, order_1)).ravel().astype(np.float32)
+
 
-    The counts are summed by Spark; what reaches the driver is at most
-    ``max_languages`` (the most frequent ones) times 64^3 numbers.
+def learn(labelled: DataFrame) -> LanguageModel:
+    """Learn every language in the columns ``text`` and ``lang``; rows with a NULL in either are left out.
+
+    Spark sums the counts.  The driver takes them ``BLOCK_LANGUAGES`` languages
+    at a time, at most 64^3 numbers each.
     """
     rows = labelled.select("text", "lang").where(
         F.col("text").isNotNull() & F.col("lang").isNotNull() & (F.col("lang") != UNKNOWN))
-    counts = rows.mapInArrow(_count, "lang string, context int, n long").groupBy("lang", "context").agg(
-        F.sum("n").alias("n"))
-    largest = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    found = counts.join(F.broadcast(largest.select("lang")), "lang").toPandas()
-    languages = sorted(found["lang"].unique())
-    bits = np.zeros((SIZE ** 3, len(languages)), np.float32)
-    for i, lang in enumerate(languages):
-        own = found[found["lang"] == lang]
-        third = np.zeros(SIZE ** 3)
-        third[own["context"]] = own["n"]
-        third = third.reshape(SIZE, SIZE, SIZE)
-        order_0 = _mixed(third.sum((0, 1)), np.full(SIZE, 1 / SIZE))
-        order_1 = _mixed(third.sum(0), order_0)
-        bits[:, i] = -np.log2(_mixed(third, order_1)).ravel()
-    return LanguageModel(languages, bits)
+    summed = durable(rows.mapInArrow(_count, "lang string, context int, n long").groupBy("lang", "context").agg(
+        F.sum("n").alias("n")))
+    languages = [row.lang for row in summed.select("lang").distinct().sort("lang").collect()]
+    counts = []
+    for start in range(0, len(languages), BLOCK_LANGUAGES):
+        block = languages[start:start + BLOCK_LANGUAGES]
+        found = dict(list(summed.where(F.col("lang").isin(block)).toPandas().groupby("lang")))
+        counts += [(found[lang]["context"].to_numpy(np.int32), found[lang]["n"].to_numpy()) for lang in block]
+    return LanguageModel(languages, counts)
 
 
 def predict(model: LanguageModel, text: Column) -> Column:
@@ -113,22 +128,34 @@ def predict(model: LanguageModel, text: Column) -> Column:
     in no known language needs about ``log2(64) = 6`` bits per symbol or more.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
-
-    def one(text: str | None) -> tuple[str, float, float | None]:
-        languages, bits = shared.value.languages, shared.value.bits
-        if not text or not languages or not (LATIN.search(text) or any(map(str.isalpha, text))):
-            return UNKNOWN, 0.0, None
-        length, places = np.zeros(len(languages)), 0
-        for part in blocks(text.encode()):
-            at = _contexts(part)
-            length += bits[at].sum(0, dtype=np.float64)
-            places += len(at)
-        best = int(length.argmin())
-        return languages[best], float(1 / np.exp2(length[best] - length).sum()), length[best] / places
+    kept: list[np.ndarray] = []  # the only block of most models
+
+    def lengths(texts: list[str]) -> np.ndarray:
+        """Code length of every text in every language, and in the last column its number of symbols."""
+        model = shared.value
+        if len(model.languages) <= BLOCK_LANGUAGES and not kept:
+            kept.extend(model.blocks())
+        found = np.zeros((len(texts), len(model.languages) + 1))
+        start = 0
+        for bits in kept or model.blocks():
+            end = start + bits.shape[1]
+            for row, text in enumerate(texts):
+                for part in blocks(text.encode()):
+                    at = _contexts(part)
+                    found[row, start:end] += bits[at].sum(0, dtype=np.float64)
+                    found[row, -1] += 0 if start else len(at)
+            start = end
+        return found
 
     @pandas_udf("lang string, score double, bits_per_symbol double")
     def scan(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(list(map(one, texts)), columns=["lang", "score", "bits_per_symbol"])
+        languages, result = shared.value.languages, [(UNKNOWN, 0.0, None)] * len(texts)
+        told = [i for i, text in enumerate(texts) if text and languages
+                and (LATIN.search(text) or any(map(str.isalpha, text)))]
+        for i, (*length, places) in zip(told, lengths([texts.iloc[i] for i in told])):
+            best = int(np.argmin(length))
+            result[i] = (languages[best], float(1 / np.exp2(length[best] - np.array(length)).sum()), length[best] / places)
+        return pd.DataFrame(result, columns=["lang", "score", "bits_per_symbol"])
 
     return scan(text)
 
