@@ -191,3 +191,13 @@ def test_csv_header_mismatch_raises(spark, odd_dir, scratch):
                             os.path.join(base, "c"), os.path.join(base, "j"))
     with pytest.raises(Exception, match="(?i)header|schema|CSV"):
         plans.load_fact(spark, spec, paths, "l1", fmt="csv")
+
+
+def test_a_load_writes_at_most_one_file_per_bucket(spark, scratch):
+    from tidewater.sources.stored import StoredTable
+
+    table = StoredTable(f"{scratch}/few-files", schemas.ACTIVITIES, buckets=3)
+    table.ensure(spark)
+    rows = spark.range(500).repartition(20).selectExpr("concat('R', id) id_reservasi", "'IDA1' id_aktivitas", "'x' tanggal_wisata")
+    table.write_load(rows, "one")
+    assert table.read(spark).count() == 500 and len(table.read(spark).inputFiles()) == 3

@@ -9,6 +9,10 @@ from tests.oracle import assert_matches
 from tidewater import schemas
 from tidewater.functions.text import mask_phone
 from tidewater.plans import publish as plans
+from tidewater.sources import journal
+from tidewater.sources.files import backup_table, read_backup
+from tidewater.sources.journal import current
+from tidewater.sources.stored import overwrite_table, read_current
 
 CASES = [
     ("build_wide_table", plans.BUILD_WIDE_TABLE_SQL),
@@ -90,10 +94,28 @@ def test_typed_extract_is_partitioned_by_month(spark, odd_dir, scratch):
     from tidewater.sources.tables import load_booking_tables
 
     path = os.path.join(scratch, "extract-by-month")
-    rows = plans.publish_typed_extract(wide_table(load_booking_tables(spark, odd_dir)), path)
+    rows = plans.publish_typed_extract(wide_table(load_booking_tables(spark, odd_dir)).repartition(20), path)
     assert rows.columns == schemas.WIDE_COLUMNS
-    folders = [f for f in os.listdir(path) if f.startswith("booking_month=")]
+    folders = [f for f in os.listdir(current(spark, path)) if f.startswith("booking_month=")]
+    assert len(rows.inputFiles()) == len(folders)
     assert len(folders) > 12 and any("__HIVE_DEFAULT_PARTITION__" in f for f in folders)
     from pyspark.sql import functions as F
     one_month = rows.filter(F.trunc("tanggal_reservasi", "month") == F.lit("2024-03-01").cast("date"))
     assert one_month.count() > 0
+
+
+def test_failed_write_leaves_the_old_copy(spark, scratch):
+    good = spark.createDataFrame([("R1", 1), ("R2", None)], "id string, n bigint")
+    failing = good.withColumn("n", F.raise_error(F.lit("stopped")).cast("bigint"))
+    for write, read in ((overwrite_table, read_current), (backup_table, read_backup)):
+        path = f"{scratch}/kept-{write.__name__}"
+        with pytest.raises(FileNotFoundError):
+            read(spark, path, good.schema)
+        first = write(good, path)
+        with pytest.raises(Exception, match="stopped"):
+            write(failing, path)
+        assert sorted(map(tuple, read(spark, path, good.schema).collect())) == [("R1", 1), ("R2", None)]
+        write(good.limit(1), path)
+        # Whoever holds the replaced copy can still read it.
+        assert (first.count(), read(spark, path, good.schema).count()) == (2, 1)
+        assert len(journal.outdated(spark, path)) == 1

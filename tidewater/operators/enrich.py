@@ -13,6 +13,8 @@ the price of one more shuffle, which adaptive execution only pays when told to.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater import schemas
@@ -84,6 +86,30 @@ def wide_table(tables: BookingTables) -> DataFrame:
     return join_reviews(trips, tables.reviews).select(schemas.WIDE_COLUMNS)
 
 
+def added_wide_rows(old: BookingTables, new: BookingTables) -> DataFrame:
+    """The wide rows that new fact rows bring: each has at least one of them, the others are old or new.
+
+    Every such row belongs to one of three joins: a new reservation with any
+    activities and reviews, an old one with new activities and any reviews, or
+    old ones of both with new reviews.  Each join only reads old rows that share
+    a reservation id with its new ones, so a small load costs little however
+    much is stored, and repeated rows count as often as they are stored.
+    """
+    def meeting(table: str, fresh: str, both: bool) -> DataFrame:
+        rows = getattr(old, table).unionByName(getattr(new, table)) if both else getattr(old, table)
+        return rows.join(getattr(new, fresh).select("id_reservasi").distinct(), "id_reservasi", "left_semi")
+
+    def rows(**facts: DataFrame) -> DataFrame:
+        return wide_table(replace(old, **facts))
+
+    return (rows(reservations=new.reservations, activities=meeting("activities", "reservations", True),
+                 reviews=meeting("reviews", "reservations", True))
+            .unionByName(rows(reservations=meeting("reservations", "activities", False), activities=new.activities,
+                              reviews=meeting("reviews", "activities", True)))
+            .unionByName(rows(reservations=meeting("reservations", "reviews", False),
+                              activities=meeting("activities", "reviews", False), reviews=new.reviews)))
+
+
 def typed_extract(wide: DataFrame) -> DataFrame:
     """The wide table with its three day-first text dates parsed into dates.
 

@@ -1,7 +1,7 @@
 """Jobs that store, export, mask and back up the booking tables.
 
-Each job writes with ``overwrite`` (a rerun replaces the output) or appends
-only rows not already stored, and returns what it wrote, read back.  The
+Each job writes a new copy that replaces the last one once it is complete, or
+appends only rows not already stored, and returns what it wrote, read back.  The
 masking job builds the wide table once, stores it as Parquet and then reads
 that copy for every later step, instead of recomputing the joins per output.
 """
@@ -23,23 +23,18 @@ from tidewater.operators.quality import verify_export, wide_checks
 from tidewater.plans.wide_sql import WITH_EXTRACT, WITH_WIDE
 from tidewater.session import job_dir, new_run_dir
 from tidewater.sources import stored
-from tidewater.sources.files import backup_table, read_csv, write_csv
+from tidewater.sources.files import backup_table, read_backup
+from tidewater.sources.journal import replace
 from tidewater.sources.tables import BookingTables, load_booking_tables
 
 MASKED_LOAD_PREFIX = "masked"
 
 
-def _store(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    stored.overwrite_table(df, path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 # ------------------------------------------------------------ stored tables
 
 def publish_wide_table(tables: BookingTables, path: str) -> DataFrame:
     """Build the wide table and replace the stored copy at ``path``; returns the stored rows."""
-    wide = enrich.wide_table(tables)
-    return _store(wide.sparkSession, wide, path)
+    return stored.overwrite_table(enrich.wide_table(tables), path)
 
 
 BUILD_WIDE_TABLE_SQL = WITH_WIDE + "SELECT * FROM wide"
@@ -62,8 +57,8 @@ FROM reservasi_wisata r JOIN master_profil_wisatawan p ON r.ID_Wisatawan = p.id_
 def join_traveller_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reservations with their traveller segment, stored as an intermediate table."""
     t = load_booking_tables(spark, base_dir)
-    return _store(spark, enrich.with_traveller_profile(t.reservations, t.profiles),
-                  job_dir(spark, "reservasi_wisata_semi", base_dir))
+    return stored.overwrite_table(enrich.with_traveller_profile(t.reservations, t.profiles),
+                                  job_dir(spark, "reservasi_wisata_semi", base_dir))
 
 
 JOIN_PAYMENT_TYPE_SQL = """
@@ -80,8 +75,7 @@ JOIN master_jenis_pembayaran j ON r.ID_Pembayaran = j.id_pembayaran"""
 def join_payment_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reservations with segment and payment type, stored as an intermediate table."""
     t = load_booking_tables(spark, base_dir)
-    return _store(spark, enrich.enriched_reservations(t),
-                  job_dir(spark, "reservasi_wisata_final", base_dir))
+    return stored.overwrite_table(enrich.enriched_reservations(t), job_dir(spark, "reservasi_wisata_final", base_dir))
 
 
 JOIN_ACTIVITY_CATALOGUE_SQL = """
@@ -93,7 +87,7 @@ FROM aktivitas_wisata a JOIN master_aktivitas_wisata m ON a.ID_Aktivitas = m.id_
 def join_activity_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activities with name, description and duration, stored as an intermediate table."""
     t = load_booking_tables(spark, base_dir)
-    return _store(spark, enrich.enriched_activities(t), job_dir(spark, "aktivitas_wisata_final", base_dir))
+    return stored.overwrite_table(enrich.enriched_activities(t), job_dir(spark, "aktivitas_wisata_final", base_dir))
 
 
 TYPED_EXTRACT_SQL = WITH_EXTRACT + "SELECT * FROM extract"
@@ -110,11 +104,11 @@ def publish_typed_extract(wide: DataFrame, path: str) -> DataFrame:
     wide table's 21 columns in order.
     """
     extract = enrich.typed_extract(wide)
-    month = F.trunc("tanggal_reservasi", "month")
-    (extract.withColumn(EXTRACT_PARTITION, month).write.mode("overwrite")
-     .partitionBy(EXTRACT_PARTITION).parquet(path))
+    # Each month's rows meet first, large months in several parts, so the files do not grow with the tasks.
+    monthly = extract.withColumn(EXTRACT_PARTITION, F.trunc("tanggal_reservasi", "month")).hint("rebalance", EXTRACT_PARTITION)
+    folder = replace(wide.sparkSession, path, lambda to: monthly.write.partitionBy(EXTRACT_PARTITION).parquet(to))
     stored_schema = T.StructType([*extract.schema.fields, T.StructField(EXTRACT_PARTITION, T.DateType())])
-    return wide.sparkSession.read.schema(stored_schema).parquet(path).select(*extract.columns)
+    return wide.sparkSession.read.schema(stored_schema).parquet(folder).select(*extract.columns)
 
 
 def typed_extract(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,8 +143,8 @@ def publish_lookups(lookups: dict[str, DataFrame], table_dir: str, csv_dir: str)
     out = None
     for spec in LOOKUPS:
         df = lookups[spec.table]
-        write_csv(df, f"{csv_dir}/{spec.table}")
-        back = _store(df.sparkSession, df, f"{table_dir}/{spec.table}")
+        backup_table(df, f"{csv_dir}/{spec.table}")
+        back = stored.overwrite_table(df, f"{table_dir}/{spec.table}")
         rows = back.select(
             F.lit(spec.table).alias("table_name"), F.col(spec.code).alias("code"),
             F.col(spec.label).alias("label"), "deskripsi",
@@ -186,8 +180,7 @@ def export_and_verify(wide: DataFrame, path: str) -> DataFrame:
     Returns one row ``(written, missing, extra)``; missing and extra count rows
     lost or altered by the round trip, as multisets with NULL equal to NULL.
     """
-    write_csv(wide, path)
-    return verify_export(wide, read_csv(wide.sparkSession, path, wide.schema))
+    return verify_export(wide, backup_table(wide, path))
 
 
 EXPORT_WIDE_CSV_SQL = WITH_WIDE + """
@@ -211,9 +204,7 @@ BACKUP_WIDE_TABLE_SQL = WITH_WIDE + "SELECT * FROM wide"
 def backup_wide_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Snapshot the unmasked wide table to a CSV backup and return the backup's rows."""
     wide = enrich.wide_table(load_booking_tables(spark, base_dir))
-    path = job_dir(spark, "data_final_backup", base_dir)
-    backup_table(wide, path)
-    return read_csv(spark, path, schemas.WIDE)
+    return backup_table(wide, job_dir(spark, "data_final_backup", base_dir))
 
 
 # ------------------------------------------------------------------ masking
@@ -236,8 +227,9 @@ def mask_phones(spark: SparkSession, base_dir: str) -> DataFrame:
     return mask_phone_column(load_booking_tables(spark, base_dir).reservations)
 
 
-MASKED_WIDE_TABLE_SQL = WITH_WIDE + f"""
+MASKED_WIDE_SELECT_SQL = f"""
 SELECT * REPLACE ({_mask_sql('nomor_telepon')} AS nomor_telepon) FROM wide"""
+MASKED_WIDE_TABLE_SQL = WITH_WIDE + MASKED_WIDE_SELECT_SQL
 
 
 def masked_wide_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -246,14 +238,12 @@ def masked_wide_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mask_csv(spark: SparkSession, export_path: str, masked_path: str) -> DataFrame:
-    """Read a wide CSV export with the phone kept as text, mask it, write the masked CSV.
+    """Read the last wide CSV export with the phone kept as text, mask it, write the masked CSV.
 
     The export is read with the wide table's declared types, so ``nomor_telepon``
     stays text and keeps its leading zero.  Returns the masked file's rows.
     """
-    exported = read_csv(spark, export_path, schemas.WIDE)
-    write_csv(mask_phone_column(exported), masked_path)
-    return read_csv(spark, masked_path, schemas.WIDE)
+    return backup_table(mask_phone_column(read_backup(spark, export_path, schemas.WIDE)), masked_path)
 
 
 MASK_CSV_EXPORT_SQL = MASKED_WIDE_TABLE_SQL
@@ -263,7 +253,7 @@ def mask_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export the wide table, then mask its CSV copy into a masked CSV for loading."""
     wide = enrich.wide_table(load_booking_tables(spark, base_dir))
     run = job_dir(spark, "mask_csv", base_dir)
-    write_csv(wide, f"{run}/data_final_csv")
+    backup_table(wide, f"{run}/data_final_csv")
     return mask_csv(spark, f"{run}/data_final_csv", f"{run}/data_final_masked_csv")
 
 
@@ -325,7 +315,7 @@ def publish_masked_job(tables: BookingTables, paths: MaskedPublishPaths, load_id
     masked = mask_phone_column(wide)
     # The three outputs only read the stored wide table, so their jobs run side by side.
     with ThreadPoolExecutor(max_workers=3) as pool:
-        steps = [pool.submit(write_csv, masked, paths.masked_csv),
+        steps = [pool.submit(backup_table, masked, paths.masked_csv),
                  pool.submit(append_new_rows, masked, paths.masked_table, load_id),
                  pool.submit(backup_table, wide, paths.backup)]
         for step in steps:

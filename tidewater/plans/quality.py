@@ -12,7 +12,7 @@ from tidewater.operators.enrich import typed_extract, wide_table
 from tidewater.operators.filters import negative_or_null_rows, null_rows
 from tidewater.plans.wide_sql import WITH_EXTRACT, WITH_WIDE, day_first_sql
 from tidewater.session import new_run_dir
-from tidewater.sources.files import read_csv, write_csv
+from tidewater.sources.files import backup_table
 from tidewater.sources.tables import load_booking_tables, lower_columns, read_table
 
 
@@ -43,8 +43,7 @@ def bad_cost_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _set_aside(spark: SparkSession, rows: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(spark, label)
-    write_csv(rows, path)
-    return read_csv(spark, path, schemas.WIDE)
+    return backup_table(rows, path)
 
 
 NULL_PHONE_ROWS_SQL = WITH_WIDE + "SELECT * FROM wide WHERE nomor_telepon IS NULL"

@@ -4,6 +4,17 @@ The SQL statements of the jobs' results start from this common table expression.
 dates parse only when they are exactly ``dd/MM/yy`` naming a real day.
 """
 
+
+
+def wide_sql(name: str, reservations: str, activities: str, reviews: str) -> str:
+    """The wide table over other fact tables, as a common table expression called ``name``."""
+    sql = WIDE_TABLE_SQL.replace("wide AS (", f"{name} AS (", 1)
+    for table, other in (("reservasi_wisata r", reservations), ("aktivitas_wisata a", activities),
+                         ("ulasan_preferensi u", reviews)):
+        sql = sql.replace(f" {table}\n", f" {other} {table[-1]}\n").replace(f" {table} ON", f" {other} {table[-1]} ON")
+    return sql
+
+
 WIDE_TABLE_SQL = """
 wide AS (
   SELECT r.ID_Reservasi AS id_reservasi, r.ID_Pembayaran AS id_pembayaran,

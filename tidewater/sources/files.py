@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.sources.journal import current, replace
+
 _COMMON = {
     "header": True,
     "quote": '"',
@@ -139,6 +141,11 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType,
     return df.select(*cols, order.alias(ORDER_COLUMN)) if with_order else df.select(*cols)
 
 
-def backup_table(df: DataFrame, path: str) -> None:
-    """Snapshot a table to a header CSV, replacing the previous backup entirely."""
-    write_csv(df, path)
+def backup_table(df: DataFrame, path: str) -> DataFrame:
+    """Snapshot a table to a header CSV that takes the previous backup's place once complete; returns its rows."""
+    return read_csv(df.sparkSession, replace(df.sparkSession, path, lambda folder: write_csv(df, folder)), df.schema)
+
+
+def read_backup(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of the last complete backup."""
+    return read_csv(spark, current(spark, path), schema)

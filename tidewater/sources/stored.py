@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from tidewater.sources.journal import current, replace
+
 LOAD_COLUMN = "load_id"
 CREATED_LOAD = "created"
 BUCKETS_CONF = "tidewater.stored.buckets"
@@ -71,9 +73,18 @@ def seed_table(df: DataFrame, path: str, load_id: str = "seed") -> None:
     write_load(df, path, load_id)
 
 
-def overwrite_table(df: DataFrame, path: str) -> None:
-    """Replace a whole (non-appended) table, such as the wide table or a lookup."""
-    df.write.mode("overwrite").parquet(path)
+def overwrite_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace a whole (non-appended) table, such as the wide table or a lookup; returns the stored rows.
+
+    The old copy stays in use until the new one is complete (see ``journal``).
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(
+        replace(df.sparkSession, path, lambda folder: df.write.parquet(folder)))
+
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of a table that ``overwrite_table`` keeps."""
+    return spark.read.schema(schema).parquet(current(spark, path))
 
 
 def read_loads(spark: SparkSession, path: str, schema: T.StructType, prefix: str) -> DataFrame:
@@ -140,9 +151,10 @@ class StoredTable:
         return df.drop(LOAD_COLUMN)
 
     def write_load(self, df: DataFrame, load_id: str) -> None:
-        """Replace the load's partition with ``df``'s rows."""
+        """Replace the load's partition with ``df``'s rows, at most one file per bucket."""
         view = "tidewater_load_" + uuid.uuid4().hex[:12]
-        df.select(*self.schema.fieldNames()).createOrReplaceTempView(view)
+        rows = df.select(*self.schema.fieldNames()).repartition(self.bucket_count(df.sparkSession), self.bucket_key)
+        rows.createOrReplaceTempView(view)
         try:
             df.sparkSession.sql(
                 f"INSERT OVERWRITE TABLE {self.name} PARTITION ({LOAD_COLUMN} = '{load_id}') "
