@@ -25,7 +25,7 @@ from tidewater.plans.wide_sql import WITH_WIDE
 from tidewater.session import new_run_dir
 from tidewater.sources import stored
 from tidewater.sources.tables import read_lookups, table_path
-from tidewater.streaming import aggregates
+from tidewater.streaming import aggregates, csv_files
 from tidewater.streaming.loads import STREAM_LOAD_PREFIX, ingest_stream
 from tidewater.streaming.sources import fact_stream, run_to_end, single_file_glob, use_disk_backed_state
 from tidewater.streaming.wide import append_to_table, masked_stream, wide_stream
@@ -211,3 +211,12 @@ def stream_ingest_activities(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_ingest_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     """Reviews loaded continuously, inserting only unseen rows."""
     return _ingest(spark, base_dir, loads.REVIEWS)
+
+
+def stream_csv_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fact rows from CSV files as they arrive; wrong files and lines are set aside with their reason."""
+    run = new_run_dir(spark, "stream_csv_files")
+    files = spark.readStream.schema("file_id long, table_name string, content string").parquet(
+        single_file_glob(table_path(base_dir, "csv_files")))
+    run_to_end(csv_files.store_lines(files, f"{run}/lines", f"{run}/checkpoints/lines"))
+    return csv_files.accepted_rows(spark.read.schema(csv_files.LINES).parquet(f"{run}/lines"))
