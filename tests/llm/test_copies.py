@@ -128,6 +128,16 @@ def test_repeats_match_plain_search(spark):
     assert repeats.remove_repeats(_documents(spark, [])).count() == 0
 
 
+def test_words_with_equal_hashes_are_told_apart(spark):
+    """The two long words have the same polynomial hash for every odd base modulo 2 ** 64."""
+    bits = [i.bit_count() % 2 for i in range(4096)]
+    first, second = ("".join("ab"[bit ^ flip] for bit in bits) for flip in (0, 1))
+    rest = " ".join(f"w{i}" for i in range(12))
+    texts = [(1, f"{first} {rest}"), (2, f"{second} {rest}"), (3, f"so {first} {rest}")]
+    kept = {r.doc_id: r.text for r in repeats.remove_repeats(_documents(spark, texts)).collect()}
+    assert kept == {1: texts[0][1], 2: texts[1][1], 3: "so"}
+
+
 def test_spans_name_their_source(spark):
     passage = _prose(random.Random(6), 50)
     texts = [(1, "one two " + " ".join(passage)), (2, " ".join(passage) + " end"), (3, "short")]

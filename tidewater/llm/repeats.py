@@ -11,8 +11,8 @@ the corpus, so the work is done in steps that shrink it first:
    smallest hash.  Equal windows have equal anchors, so only windows whose
    anchor occurs in two documents can repeat (about a fifth of the windows
    would be shuffled as anchors, once per document);
-3. the windows left get two hashes and meet their first occurrence, which is
-   their source coordinate;
+3. the windows left are known by a cryptographic digest of their words and meet
+   their first occurrence, which is their source coordinate;
 4. consecutive windows whose source coordinates are consecutive as well form
    one nonbranching path and are compacted into one span;
 5. every document drops the words its spans cover.
@@ -21,6 +21,7 @@ the corpus, so the work is done in steps that shrink it first:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,8 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.words import blocks, window_hashes, word_hashes
 
-#: Odd multipliers of the hash that groups windows and of the one that verifies them.
+#: Odd multiplier of the hash that finds anchors.
 GROUP_BASE = 0x9E3779B97F4A7C15
-VERIFY_BASE = 0xC2B2AE3D27D4EB4F
 
 
 def _anchors(words: np.ndarray, window_words: int) -> np.ndarray:
@@ -68,7 +68,10 @@ def _document_anchors(documents: DataFrame, window_words: int) -> DataFrame:
 
 
 def _candidate_windows(with_anchors: DataFrame, window_words: int) -> DataFrame:
-    """``h, verify, doc_id, start`` of the windows whose anchor several documents share."""
+    """``words, doc_id, start`` of the windows whose anchor several documents share.
+
+    Different words may share an anchor's hash, so a window is told by the digest of its words.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,16 +80,15 @@ def _candidate_windows(with_anchors: DataFrame, window_words: int) -> DataFrame:
                 shared = batch.column("anchors")[row].values
                 if shared is None:
                     continue
-                words = word_hashes(text, GROUP_BASE)
-                start = np.flatnonzero(np.isin(_anchors(words, window_words), shared.to_numpy().view(np.uint64)))
-                again = window_hashes(word_hashes(text, VERIFY_BASE), window_words, VERIFY_BASE)[start]
+                anchors = _anchors(word_hashes(text, GROUP_BASE), window_words)
+                start = np.flatnonzero(np.isin(anchors, shared.to_numpy().view(np.uint64)))
+                words = text.split()
+                digests = [blake2b(b" ".join(words[at:at + window_words]), digest_size=16).digest() for at in start]
                 yield pa.RecordBatch.from_arrays(
-                    [_signed(window_hashes(words, window_words, GROUP_BASE)[start]),
-                     pa.array((again >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-                     pa.array(np.full(len(start), ids[row].as_py())), pa.array(start.astype(np.int32))],
-                    ["h", "verify", "doc_id", "start"])
+                    [pa.array(digests, pa.binary()), pa.array(np.full(len(start), ids[row].as_py())),
+                     pa.array(start.astype(np.int32))], ["words", "doc_id", "start"])
 
-    return with_anchors.mapInArrow(scan, "h long, verify int, doc_id long, start int")
+    return with_anchors.mapInArrow(scan, "words binary, doc_id long, start int")
 
 
 def exact_copies(documents: DataFrame) -> DataFrame:
@@ -111,8 +113,8 @@ def repeated_spans(documents: DataFrame, window_words: int = 13) -> DataFrame:
               .withColumns({"first": F.min("doc_id").over(per_anchor), "last": F.max("doc_id").over(per_anchor)})
               .where("first < last").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
     windows = _candidate_windows(texts.join(shared.hint("shuffle_hash"), "doc_id", "left"), window_words)
-    source = F.min("at").over(Window.partitionBy("h", "verify"))
-    repeats = windows.select("h", "verify", F.struct("doc_id", "start").alias("at")).withColumn("source", source).where(
+    source = F.min("at").over(Window.partitionBy("words"))
+    repeats = windows.select("words", F.struct("doc_id", "start").alias("at")).withColumn("source", source).where(
         "source.doc_id < at.doc_id").select("at.doc_id", "at.start", F.col("source.doc_id").alias("source_id"), F.col("source.start").alias("source_start"))
     shift = F.col("source_start") - F.col("start")
     path = Window.partitionBy("doc_id", "source_id", "shift").orderBy("start")
