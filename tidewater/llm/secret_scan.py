@@ -1,7 +1,8 @@
 """Find credentials in text: candidates by pattern, false positives removed by a random forest.
 
-Any long run of key-like characters with a digit is a candidate.  The forest
-judges it by its length, by how its characters change between kinds, by how
+Candidates are long runs of key-like characters with a digit, whatever is
+assigned to a credential word, of any length and with any signs, and passwords
+within addresses.  The forest judges them by their length, by how its characters change between kinds, by how
 much of it everyday words cover, by whether it stands in a path and by the
 words beside it.  It is trained from labelled findings and then written out as
 one SQL expression, so scanning needs no join and no row leaves the JVM.
@@ -18,7 +19,15 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.durable import durable
 
-CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,99}[0-9])[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Names that credentials are kept under.
+CREDENTIAL_NAME = r"(?:passw(?:or)?d|passwd|passphrase|pwd|secret|token|api[_ -]?key|access[_ -]?key|private[_ -]?key|credential)"
+#: What follows the colon of user:password@host in an address.
+ADDRESS_PASSWORD = r"(?<=:)(?<=://[^\s:/@]{0,64}:)[^\s/@]{3,}(?=@)"
+#: A value after a credential word and a colon or an equals sign; the short look back spares the long one.
+ASSIGNED = (r"(?<=[:=]\s{0,2}[\"']?)(?<![^\s\"':=])(?<=(?i:" + CREDENTIAL_NAME + r")\w{0,12}[\"']?\s{0,2}[:=]\s{0,2}[\"']?)"
+            r"[^\s\"'<>,;:=][^\s\"'<>,;]{5,}")
+KEY_RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,999}[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
+CANDIDATE = f"{ADDRESS_PASSWORD}|{ASSIGNED}|{KEY_RUN}"
 REPLACEMENT = "[secret removed]"
 #: Words that names, paths and identifiers are made of and random keys are not.
 EVERYDAY = ("about", "access", "account", "article", "backup", "build", "cache", "client", "config", "content", "data",
@@ -44,16 +53,20 @@ FEATURES = {
     "changes": r"length(regexp_replace(regexp_replace(f.value, '[a-z]+|[A-Z]+|[0-9]+', '.'), '[^.]', ''))"
                " / length(f.value)",
     "digits": "length(regexp_replace(f.value, '[^0-9]', '')) / length(f.value)",
+    "vowels": "length(regexp_replace(f.value, '(?i)[^aeiou]', '')) / length(f.value)",
     "covered": f"1 - length(regexp_replace(f.value, '(?i){'|'.join(EVERYDAY)}', '')) / length(f.value)",
     "path": r"length(regexp_replace(f.value, '[^/_-]', '')) / length(f.value)"
             r" + int(f.before rlike '[./:?&][^ ]*$') + int(f.after rlike '^[./?][A-Za-z]')",
     "secret_word": f"int(f.before rlike {_text(SECRET_WORDS)})",
     "harmless_word": f"int(f.before rlike {_text(HARMLESS_WORDS)})",
-    "assigned": r"""int(f.before rlike '[=:]\\s*["\\\']?$')""",
+    # Beginnings that issuers give their keys, so that these can be found anywhere.
+    "issued": "int(f.value rlike '^(?:AKIA|ASIA|AIza|gh[opsu]_|glpat-|xox[abp]-|sk_live_|npm_)[A-Za-z0-9_-]{12,}$')",
+    "address": "int(f.before rlike '://[^ /@]*:$' and f.after like '@%')",
+    "assigned": r"""int(f.before rlike '[=:]\\s*["\\\']?$' and not f.before rlike '://[^ /]*$')""",
 }
 
 
-def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
+def starter_findings(spark: SparkSession, rows: int = 20_000) -> DataFrame:
     """``value, before, after, secret``: made-up labelled findings to train on until a team has its own.
 
     Half are random keys as settings, code and headers assign them; half are
@@ -70,7 +83,7 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     kinds = [  # value, text before, text after, secret
         (hexed, "the token = \"", "\" and", 1), (mixed, "api_key: ", "\n", 1),
         (mixed, "password=", " ", 1), (hexed, "client_secret = '", "'", 1),
-        (mixed, "Authorization: Bearer ", "\n", 1), (f"upper({hexed})", "TOKEN = \"", "\"!!", 1),
+        (mixed, "Authorization: Bearer ", "\n", 1), (f"upper({hexed})", "SECRET_KEY=", "\n", 1),
         (mixed, "export AWS_SECRET_ACCESS_KEY=", "\n", 1), (hexed, "\"auth_token\": \"", "\",", 1),
         (hexed, "fixed in commit ", " by", 0), (hexed, "sha256: ", "\n", 0),
         (number, "paid by card ", " on", 0), (number, "and then ", " of the", 0),
@@ -80,13 +93,31 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
          "the uuid ", " is", 0),
         (mixed, "signing = \"", "\"", 1), (hexed, "dsn: '", "'", 1),
         (name.format("-"), "the auth token in ", " expires", 0), (name.format("_"), "password_field = \"", "\"", 0)]
+    signed = f"concat(substr({mixed}, 1, 3), element_at(array('!', '$', '.', '%', '#'), int(id % 5) + 1), substr({mixed}, 4, 2 + id % 9))"
+    letters = f"substr(translate({mixed}, '0123456789', 'ghkmpqrvwz'), 1, 8 + id div 16 % 24)"
+    said = word.format(words, 5, len(EVERYDAY))
+    syllables = ("ar", "ri", "ve", "be", "fo", "re", "lan", "ding", "to", "ma", "con", "ti", "us", "el")
+    parts = ", ".join(f"'{x}'" for x in syllables)
+    spoken = f"concat({word.format(parts, 3, len(syllables))}, {word.format(parts, 41, len(syllables))}, {word.format(parts, 577, len(syllables))})"
+    kinds += [
+        (spoken, "the secret: ", " it", 0), (spoken, "a token: ", " of", 0), (spoken, "your password: ", ", then", 0),
+        (signed, "password = \"", "\"\n", 1), (signed, "db_password: ", "\n", 1), (letters, "api_key = '", "'", 1),
+        (letters, "secret: ", " ", 1), (f"lower({letters})", "access_key = ", "\n", 1), (f"lower({letters})", "token=", " ", 1), (signed, "postgres://app:", "@db.example.com/main", 1),
+        (letters, "https://user:", "@example.com", 1), (f"concat('AKIA', upper(substr({mixed}, 1, 16)))", "the key ", " is", 1),
+        (f"concat('ghp_', {mixed})", "use ", " to log in", 1),
+        (hexed, "built from ", " last", 0), (hexed, "and then ", ".", 0), (mixed, "a file named ", " in", 0),
+        (f"concat(8000 + id % 999, '/', {name.format('/')})", "http://www.example.com:", " ", 0),
+        (f"concat(8000 + id % 999, '/', {name.format('-')})", "https://example.com:", "?page", 0),
+        (said, "password: ", "\n", 0), (f"concat({said}, '-', {said})", "token = ", " ", 0),
+        (f"concat({said}, '.', {said}, '()')", "secret = ", "\n", 0), (f"concat({said}, 's.')", "the secret: ", " And", 0),
+        (f"concat('$' || '{{', upper({said}), '_', upper({said}), '}}')", "password=", "\n", 0)]
     cases = [f"named_struct('value', {v}, 'before', {_text(b)}, 'after', {_text(a)}, 'secret', {s})"
              for v, b, a, s in kinds]
     picked = " ".join(f"when {i} then {case}" for i, case in enumerate(cases))
     return durable(spark.range(rows).select(F.expr(f"case id % {len(kinds)} {picked} end").alias("f"))).select("f.*")
 
 
-def train_forest(findings: DataFrame, trees: int = 25, depth: int = 6) -> str:
+def train_forest(findings: DataFrame, trees: int = 25, depth: int = 8) -> str:
     """A SQL expression over a finding's features ``x``: the share of trees that call it a secret.
 
     ``findings`` has ``value``, ``before``, ``after`` and the label ``secret``
