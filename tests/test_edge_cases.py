@@ -14,6 +14,7 @@ from tidewater.operators import enrich, loads, reports
 from tidewater.plans import publish
 from tidewater.plans import reports as report_plans
 from tidewater.plans.loads import LoadPaths, load_fact
+from tidewater.sources import journal
 from tidewater.sources.files import read_declared
 from tidewater.sources.stored import StoredTable
 from tidewater.sources.tables import load_booking_tables
@@ -44,11 +45,13 @@ def test_typed_extract_of_no_rows(spark, scratch):
 
 
 def test_a_second_run_replaces_the_first(spark, small_dir):
-    first, second = (publish.build_wide_table(spark, small_dir).inputFiles() for _ in range(2))
-    folder = os.path.dirname(second[0])
-    assert os.path.dirname(first[0]) == folder and folder.startswith("file:")
-    assert folder.split("file:")[1].lstrip("/") in session.job_dir(spark, "data_final", small_dir).lstrip("/")
-    assert sum(name.endswith(".parquet") for name in os.listdir("/" + folder.split("file:")[1].lstrip("/"))) == len(second)
+    first, second = (publish.build_wide_table(spark, small_dir) for _ in range(2))
+    path = session.job_dir(spark, "data_final", small_dir)
+    folders = [{os.path.dirname(name).split("file:")[1].lstrip("/") for name in run.inputFiles()} for run in (first, second)]
+    assert folders[1] == {journal.current(spark, path).split("file:")[-1].lstrip("/")}
+    assert folders[0] == {journal.outdated(spark, path)[-1].split("file:")[-1].lstrip("/")}
+    assert sum(name.endswith(".parquet") for name in os.listdir("/" + folders[1].pop())) == len(second.inputFiles())
+    assert first.count() == second.count() > 0  # the replaced copy can still be read
 
 
 def test_a_stored_table_keeps_its_number_of_buckets(spark, scratch):
