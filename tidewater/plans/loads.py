@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidewater import schemas
 from tidewater.operators import loads
-from tidewater.session import new_run_dir
+from tidewater.session import new_run_dir, remove_own
 from tidewater.sources import stored
 from tidewater.sources.files import ORDER_COLUMN, read_declared, write_delimited
 from tidewater.sources.tables import read_stored, read_table, table_path
@@ -226,3 +226,35 @@ def load_history(spark: SparkSession, base_dir: str) -> DataFrame:
             "load_id", F.lit(spec.name).alias("table_name"), F.lit(1).alias("inserted"), F.lit(0).alias("quarantined")))
     return rows.groupBy("load_id", "table_name").agg(
         F.sum("inserted").alias("inserted_rows"), F.sum("quarantined").alias("quarantined_rows"))
+
+
+COMPACT_STORED_LOADS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{spec.name}_loads' AS table_name, count(DISTINCT load_id) AS loads, count(*) AS stored_rows "
+    f"FROM {spec.name}_loads" for spec in loads.FACTS)
+
+
+def restore_history(spark: SparkSession, base_dir: str, target_dir: str) -> dict[str, stored.StoredTable]:
+    """Store the three fact tables as their loads left them, each load in files of its own."""
+    tables = {}
+    for spec in loads.FACTS:
+        table = stored.StoredTable(f"{target_dir}/{spec.name}", spec.schema)
+        table.ensure(spark)
+        rows = read_table(spark, base_dir, f"{spec.name}_loads")
+        table.write_loads(rows.withColumn(stored.LOAD_COLUMN, F.col(stored.LOAD_COLUMN).cast("string")))
+        tables[spec.name] = table
+    return tables
+
+
+def compact_stored_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the files that many small loads left into few; counts loads, rows and files per stored table."""
+    run = new_run_dir(spark, "compact_stored_loads")
+    out = None
+    for name, table in restore_history(spark, base_dir, f"{run}/facts").items():
+        replaced = table.compact(spark)
+        if replaced is not None:
+            remove_own(spark, replaced)
+        counts = table.read_all(spark).agg(
+            F.lit(f"{name}_loads").alias("table_name"), F.countDistinct(stored.LOAD_COLUMN).alias("loads"),
+            F.count(F.lit(1)).alias("stored_rows"), F.lit(len(table.files(spark))).cast("long").alias("files"))
+        out = counts if out is None else out.unionByName(counts)
+    return out

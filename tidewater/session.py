@@ -35,9 +35,22 @@ def work_root(spark: SparkSession) -> str:
     return _conf(spark, "spark.sql.warehouse.dir").rstrip("/") + "/tidewater"
 
 
+_made_here: set[str] = set()
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job, named after the job."""
-    return f"{work_root(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
+    folder = f"{work_root(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
+    _made_here.add(folder)
+    return folder
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder inside a run folder that this very process made; anything else is refused."""
+    if ".." in folder or not any(folder.startswith(f"{made}/") for made in _made_here):
+        raise ValueError(f"not made by this run: {folder}")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def job_dir(spark: SparkSession, label: str, data_dir: str) -> str:

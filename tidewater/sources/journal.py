@@ -33,16 +33,23 @@ class Journal:
 
     path: str
 
-    def entries(self, spark: SparkSession) -> DataFrame:
+    def _written(self, spark: SparkSession) -> DataFrame | None:
         try:
             return spark.read.schema(SCHEMA).parquet(self.path)
         except AnalysisException:  # nothing was ever added
-            return spark.createDataFrame([], SCHEMA)
+            return None
+
+    def entries(self, spark: SparkSession) -> DataFrame:
+        written = self._written(spark)
+        return spark.createDataFrame([], SCHEMA) if written is None else written
 
     def last(self, spark: SparkSession, name: str) -> str | None:
         """The value added last under ``name``."""
+        entries = self._written(spark)
+        if entries is None:
+            return None
         order = F.struct("number", "value")
-        return self.entries(spark).where(F.col("name") == name).agg(F.max(order)["value"]).first()[0]
+        return entries.where(F.col("name") == name).agg(F.max(order)["value"]).first()[0]
 
     def add(self, spark: SparkSession, name: str, value: str = "") -> None:
         number = self.entries(spark).agg(F.coalesce(F.max("number"), F.lit(0))).first()[0] + 1
@@ -61,12 +68,18 @@ def replace(spark: SparkSession, path: str, write: Callable[[str], None]) -> str
     return f"{path}/copies/{name}"
 
 
+def latest(spark: SparkSession, path: str) -> str | None:
+    """The folder of the copy in use, or None if no copy was ever completed."""
+    name = _journal(path).last(spark, VERSION)
+    return None if name is None else f"{path}/copies/{name}"
+
+
 def current(spark: SparkSession, path: str) -> str:
     """The folder of the copy in use."""
-    name = _journal(path).last(spark, VERSION)
-    if name is None:
+    folder = latest(spark, path)
+    if folder is None:
         raise FileNotFoundError(f"no complete copy was ever written under {path}")
-    return f"{path}/copies/{name}"
+    return folder
 
 
 def outdated(spark: SparkSession, path: str) -> list[str]:

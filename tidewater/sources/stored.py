@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from tidewater.sources.journal import current, replace
+from tidewater.sources.journal import current, latest, replace
 
 LOAD_COLUMN = "load_id"
 CREATED_LOAD = "created"
 BUCKETS_CONF = "tidewater.stored.buckets"
+MERGED_LOAD = "merged"  # the partition that holds the rows of all compacted loads
+MERGED_FROM = "merged_from"  # the load that each of its rows came with
+MERGED_BUCKETS_PER_GB = 8
 
 
 def _with_load(schema: T.StructType) -> T.StructType:
@@ -120,6 +123,19 @@ class StoredTable:
     def name(self) -> str:
         return "tidewater_stored_" + hashlib.sha1(self.path.encode()).hexdigest()[:16]
 
+    def in_use(self, spark: SparkSession) -> StoredTable:
+        """The table as it lies in its current folder: itself, or the copy that was last compacted."""
+        copy = latest(spark, self._copies)
+        return self if copy is None else self._copy(copy)
+
+    @property
+    def _copies(self) -> str:
+        return f"{self.path}_{MERGED_LOAD}"
+
+    def _copy(self, folder: str, buckets: int | None = None) -> StoredTable:
+        schema = T.StructType(self.schema.fields + [T.StructField(MERGED_FROM, T.StringType(), True)])
+        return StoredTable(folder, schema, self.bucket_key, buckets)
+
     def bucket_count(self, spark: SparkSession) -> int:
         """The table's number of buckets, settled and written down if it has none yet."""
         layout = f"{self.path}_layout"
@@ -133,6 +149,9 @@ class StoredTable:
 
     def ensure(self, spark: SparkSession) -> bool:
         """Register the table (creating its folder if missing); True if it was new."""
+        return self.in_use(spark)._register(spark)
+
+    def _register(self, spark: SparkSession) -> bool:
         existed = table_exists(spark, self.path, self.schema)
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
         spark.sql(
@@ -144,27 +163,88 @@ class StoredTable:
             spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
         return not existed
 
+    def _loads(self, spark: SparkSession) -> list[str]:
+        """The loads that have a partition of their own, as long as the catalog's own list of them."""
+        names = [row[0].split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+        return [name for name in names if name != MERGED_LOAD]
+
+    def read_all(self, spark: SparkSession) -> DataFrame:
+        """Every stored row with the load it came with, in ``load_id``.
+
+        A compacted load that was run again has a partition of its own, which
+        takes the place of its merged rows.
+        """
+        table = self.in_use(spark)
+        return self._by_load(table, spark.table(table.name))
+
+    def _by_load(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+        if table is self:
+            return rows
+        again = F.col(MERGED_FROM).isin(table._loads(rows.sparkSession))
+        return (rows.where((F.col(LOAD_COLUMN) != MERGED_LOAD) | ~again)
+                .withColumn(LOAD_COLUMN, F.coalesce(MERGED_FROM, LOAD_COLUMN)).drop(MERGED_FROM))
+
     def read(self, spark: SparkSession, exclude_load: str | None = None) -> DataFrame:
-        df = spark.table(self.name)
+        df = self.read_all(spark)
         if exclude_load is not None:
             df = df.filter(F.col(LOAD_COLUMN) != F.lit(exclude_load))
         return df.drop(LOAD_COLUMN)
 
     def write_load(self, df: DataFrame, load_id: str) -> None:
         """Replace the load's partition with ``df``'s rows, at most one file per bucket."""
+        table = self.in_use(df.sparkSession)
+        if table is not self:
+            df = df.withColumn(MERGED_FROM, F.lit(None).cast("string"))
+        table._insert(df, f"{LOAD_COLUMN} = '{load_id}'")
+        if table is not self:  # a load without rows must still take the place of its merged rows
+            df.sparkSession.sql(f"ALTER TABLE {table.name} ADD IF NOT EXISTS PARTITION ({LOAD_COLUMN} = '{load_id}')")
+
+    def write_loads(self, df: DataFrame) -> None:
+        """Start the table from the rows of many loads, each named in ``load_id`` and kept in its own partition."""
+        self._insert(df, LOAD_COLUMN)
+
+    def _insert(self, df: DataFrame, partition: str) -> None:
         view = "tidewater_load_" + uuid.uuid4().hex[:12]
-        rows = df.select(*self.schema.fieldNames()).repartition(self.bucket_count(df.sparkSession), self.bucket_key)
+        columns = self.schema.fieldNames() + ([LOAD_COLUMN] if partition == LOAD_COLUMN else [])
+        rows = df.select(*columns).repartition(self.bucket_count(df.sparkSession), self.bucket_key)
         rows.createOrReplaceTempView(view)
         try:
-            df.sparkSession.sql(
-                f"INSERT OVERWRITE TABLE {self.name} PARTITION ({LOAD_COLUMN} = '{load_id}') "
-                f"SELECT * FROM {view}")
+            df.sparkSession.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({partition}) SELECT * FROM {view}")
         finally:
             df.sparkSession.catalog.dropTempView(view)
 
     def read_load(self, spark: SparkSession, load_id: str) -> DataFrame:
-        return spark.table(self.name).filter(F.col(LOAD_COLUMN) == F.lit(load_id)).drop(LOAD_COLUMN)
+        return self.read_all(spark).filter(F.col(LOAD_COLUMN) == F.lit(load_id)).drop(LOAD_COLUMN)
 
     def read_loads(self, spark: SparkSession, prefix: str) -> DataFrame:
-        df = spark.table(self.name)
-        return df.filter(F.col(LOAD_COLUMN).startswith(prefix)).drop(LOAD_COLUMN)
+        return self.read_all(spark).filter(F.col(LOAD_COLUMN).startswith(prefix)).drop(LOAD_COLUMN)
+
+    def files(self, spark: SparkSession) -> list[str]:
+        """The data files that hold the table."""
+        return spark.table(self.in_use(spark).name).inputFiles()
+
+    def compact(self, spark: SparkSession) -> str | None:
+        """Merge the files of all loads into few; returns the folder that this leaves unused, if any.
+
+        No row and no row's load changes.  The new copy is complete before it
+        takes the old one's place, so a stop at any point leaves the table as it
+        was; the number of buckets follows its size.  Loads of the same table wait
+        until this has finished.
+        """
+        self.ensure(spark)
+        table = self.in_use(spark)
+        if table is not self and not table._loads(spark):
+            return None
+        # Read as plain files: a scan by buckets would make Spark leave out the shuffle that gathers each bucket.
+        files = spark.read.schema(_with_load(table.schema)).parquet(table.path)
+        sizes = files.select("_metadata.file_path", "_metadata.file_size").distinct()
+        gigabytes = (sizes.agg(F.sum("file_size")).first()[0] or 0) >> 30
+        rows = self._by_load(table, files).withColumnRenamed(LOAD_COLUMN, MERGED_FROM)
+
+        def write(folder: str) -> None:
+            copy = self._copy(folder, MERGED_BUCKETS_PER_GB * (1 + gigabytes))
+            copy._register(spark)
+            copy._insert(rows, f"{LOAD_COLUMN} = '{MERGED_LOAD}'")
+
+        replace(spark, self._copies, write)
+        return table.path
