@@ -176,9 +176,26 @@ def _where(activity_lists: list[list[str] | None],
     return where
 
 
+def dashboard_totals(tables: BookingTables) -> DataFrame:
+    """What every dashboard report needs, summed per payment type, activity, preference and booking month.
+
+    One pass over each fact serves all six reports under every state of the
+    filters.  The number of groups follows the names and months in use, not the data.
+    """
+    people = Measure(RES, "jumlah_orang", F.col("jumlah_orang"))
+    return aggregate_wide(tables, [booking_month_key(), payment_key(), activity_key(), preference_key()],
+                          [people, rating_measure(), cost_measure()])
+
+
 def report_suite(tables: BookingTables, filters: reports.ReportFilters = reports.ReportFilters()
                  ) -> dict[str, DataFrame]:
-    """All six dashboard reports under one filter state, from the facts.
+    """All six dashboard reports under one filter state, from the facts."""
+    return reports_from_totals(dashboard_totals(tables), filters)
+
+
+def reports_from_totals(totals: DataFrame, filters: reports.ReportFilters = reports.ReportFilters()
+                        ) -> dict[str, DataFrame]:
+    """All six dashboard reports under one filter state, from ``dashboard_totals``.
 
     Same scopes as ``reports.report_suite``: the activity drop-down filters
     every report, the payment drop-down only the payment report, an activity
@@ -186,31 +203,33 @@ def report_suite(tables: BookingTables, filters: reports.ReportFilters = reports
     in the payment report every other report.
     """
     f = filters
-    everything = _where([f.activities, f.selected_activities], [f.selected_payments])
-    payment = _where([f.activities, f.selected_activities], [f.payments])
-    rating_sum = _where([f.activities], [f.selected_payments])
-    ratings = rating_by_activity(tables, everything)
-    sums = rating_by_activity(tables, rating_sum).select("nama_aktivitas", "rating_sum")
-    monthly = aggregate_wide(tables, [booking_month_key(), activity_key()], [cost_measure()],
-                             everything)
-    measures = [Measure(RES, "jumlah_orang", F.col("jumlah_orang")), rating_measure(),
-                cost_measure()]
-    totals = aggregate_wide(tables, [], measures, everything).select(
-        *[F.col(f"{m.name}_sum").alias(m.name) for m in measures])
-    prefs = aggregate_wide(tables, [preference_key()], [Measure(REV, "pref", F.col("preferensi"))],
-                           everything).select("preferensi", F.col("pref_count").alias("n"))
-    counts = aggregate_wide(tables, [payment_key()], [], payment).select(
-        "jenis_pembayaran", F.col("rows").alias("n"))
+
+    def picked(activity_lists: list[list[str] | None], payment_lists: list[list[str] | None]) -> DataFrame:
+        rows = totals
+        for condition in _where(activity_lists, payment_lists).values():
+            rows = rows.where(condition)
+        return rows
+
+    def summed(rows: DataFrame, keys: list[str], *names: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in names])
+
+    everything = picked([f.activities, f.selected_activities], [f.selected_payments])
+    payments = picked([f.activities, f.selected_activities], [f.payments])
+    monthly = summed(everything, ["month", "nama_aktivitas"], "total_biaya_sum", "total_biaya_count")
+    ratings = summed(everything, ["nama_aktivitas"], "rating_sum", "rating_count")
+    rating_sums = summed(picked([f.activities], [f.selected_payments]), ["nama_aktivitas"], "rating_sum")
+    headline = everything.agg(*[F.sum(f"{m}_sum").alias(m) for m in reports.HEADLINE_MEASURES])
+    named = F.when(F.col("preferensi").isNotNull(), F.col("rows")).otherwise(0)
     return {
-        "payment_share": reports.share_of_counts(counts, "jenis_pembayaran"),
-        "monthly_avg_cost": monthly.select("month", "nama_aktivitas",
-                                           mean("total_biaya").alias("avg_cost")),
+        "payment_share": reports.share_of_counts(
+            payments.groupBy("jenis_pembayaran").agg(F.sum("rows").alias("n")), "jenis_pembayaran"),
+        "monthly_avg_cost": monthly.select("month", "nama_aktivitas", mean("total_biaya").alias("avg_cost")),
         "rating_sum_by_activity": reports.with_position(
-            sums, reports.list_rank("nama_aktivitas", reports.ACTIVITY_REPORT_ORDER).asc_nulls_last(),
+            rating_sums, reports.list_rank("nama_aktivitas", reports.ACTIVITY_REPORT_ORDER).asc_nulls_last(),
             F.col("nama_aktivitas").asc_nulls_last()),
         "rating_avg_by_activity": reports.with_position(
-            ratings.select("nama_aktivitas", "avg_rating"), F.col("avg_rating").desc_nulls_last(),
-            F.col("nama_aktivitas").asc_nulls_last()),
-        "headline_totals": totals.unpivot([], [m.name for m in measures], "measure", "value"),
-        "preference_rank": reports.rank_counts(prefs),
+            ratings.select("nama_aktivitas", mean("rating").alias("avg_rating")),
+            F.col("avg_rating").desc_nulls_last(), F.col("nama_aktivitas").asc_nulls_last()),
+        "headline_totals": headline.unpivot([], reports.HEADLINE_MEASURES, "measure", "value"),
+        "preference_rank": reports.rank_counts(everything.groupBy("preferensi").agg(F.sum(named).alias("n"))),
     }

@@ -13,10 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators import fact_reports, reports
+from tidewater import schemas
+from tidewater.operators import fact_reports, growth, reports
 from tidewater.operators.enrich import typed_extract, wide_table
 from tidewater.plans.wide_sql import WITH_EXTRACT, WITH_WIDE
-from tidewater.sources.tables import load_booking_tables
+from tidewater.session import job_dir, new_run_dir
+from tidewater.sources.stored import overwrite_table
+from tidewater.sources.tables import BookingTables, load_booking_tables, read_lookups, read_table
 
 
 def facts(spark: SparkSession, base_dir: str):
@@ -236,9 +239,14 @@ DASHBOARD_COLUMNS = {
 
 def dashboard_reports(spark: SparkSession, base_dir: str,
                       filters: reports.ReportFilters = DASHBOARD_FILTERS) -> DataFrame:
-    """All six dashboard reports under one filter state, as one table of items and values."""
+    """All six dashboard reports under one filter state, as one table of items and values.
+
+    The totals behind them are stored first, so that each fact is read once for all six.
+    """
+    totals = overwrite_table(fact_reports.dashboard_totals(load_booking_tables(spark, base_dir)),
+                             job_dir(spark, "dashboard_totals", base_dir))
     out = None
-    for name, report in fact_reports.report_suite(load_booking_tables(spark, base_dir), filters).items():
+    for name, report in fact_reports.reports_from_totals(totals, filters).items():
         item, month, value, rank = DASHBOARD_COLUMNS[name]
         rows = report.select(
             F.lit(name).alias("report"), F.col(item).alias("item"),
@@ -247,3 +255,16 @@ def dashboard_reports(spark: SparkSession, base_dir: str,
             (F.col(rank) if rank else F.lit(None)).cast("int").alias("rank"))
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+def column_cardinality_by_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct values per wide column after each load, from sketches that the loads leave.
+
+    The sketches stay in the run's folder; a further load adds its own with
+    ``growth.load_sketches``, appended beside them.
+    """
+    folder = new_run_dir(spark, "column_cardinality_by_load")
+    history = BookingTables(*[read_table(spark, base_dir, f"{name}_loads") for name in schemas.FACT_RAW_SCHEMAS],
+                            *read_lookups(spark, base_dir))
+    growth.history_sketches(history).write.parquet(f"{folder}/history")
+    return growth.distinct_by_load(spark.read.schema(growth.SKETCHES).parquet(f"{folder}/history"))
