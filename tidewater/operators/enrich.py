@@ -16,6 +16,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater import schemas
 from tidewater.functions.dates import parse_day_first
@@ -81,9 +82,20 @@ def wide_table(tables: BookingTables) -> DataFrame:
     A reservation row with ``a`` matching activity rows and ``b`` review rows
     gives ``a × b`` rows; values are copied unchanged and dates stay text.
     """
+    return _joined(tables).select(schemas.WIDE_COLUMNS)
+
+
+def _joined(tables: BookingTables) -> DataFrame:
     split_hot_keys(tables.reservations.sparkSession)
     trips = join_activities(enriched_reservations(tables), enriched_activities(tables))
-    return join_reviews(trips, tables.reviews).select(schemas.WIDE_COLUMNS)
+    return join_reviews(trips, tables.reviews)
+
+
+def wide_table_by_load(tables: BookingTables) -> DataFrame:
+    """The wide table with the load that brought each row: the latest of its three facts' ``load_id``."""
+    loads = {"reservations": "_reserved", "activities": "_taken", "reviews": "_reviewed"}
+    facts = {name: getattr(tables, name).withColumnRenamed("load_id", load) for name, load in loads.items()}
+    return _joined(replace(tables, **facts)).select(*schemas.WIDE_COLUMNS, F.greatest(*loads.values()).alias("load_id"))
 
 
 def added_wide_rows(old: BookingTables, new: BookingTables) -> DataFrame:

@@ -83,14 +83,15 @@ class BookingStore:
         return BookingTables(*map(rows, loads.FACTS), *lookups)
 
 
-def run_steps(spark: SparkSession, journal: Journal, steps: dict[str, Callable[[str], object]]) -> str:
-    """Run the steps, each given the load's id, and return that id.
+def run_steps(spark: SparkSession, journal: Journal, steps: dict[str, Callable[[str], object]],
+              begin: Callable[[], str] = new_load_id) -> str:
+    """Run the steps, each given the load's id (or whatever ``begin`` settles), and return that.
 
     An unfinished load is taken up where it stopped; otherwise a new one starts.
     """
     load_id = journal.last(spark, "started")
     if load_id is None or load_id == journal.last(spark, "finished"):
-        load_id = new_load_id()
+        load_id = begin()
         journal.add(spark, "started", load_id)
     for name, step in steps.items():
         if journal.last(spark, name) != load_id:

@@ -43,6 +43,11 @@ class Journal:
         written = self._written(spark)
         return spark.createDataFrame([], SCHEMA) if written is None else written
 
+    def history(self, spark: SparkSession) -> list[tuple[str, str]]:
+        """All names and values, oldest first."""
+        entries = self._written(spark)
+        return [] if entries is None else [(r["name"], r["value"]) for r in entries.sort("number", "value").collect()]
+
     def last(self, spark: SparkSession, name: str) -> str | None:
         """The value added last under ``name``."""
         entries = self._written(spark)

@@ -14,6 +14,7 @@ loads; a load judging new rows reads every load but its own.
 from __future__ import annotations
 
 import hashlib
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from tidewater.sources.journal import current, latest, replace
+from tidewater.sources.journal import Journal, current, latest, replace
 
 LOAD_COLUMN = "load_id"
 CREATED_LOAD = "created"
@@ -175,7 +176,32 @@ class StoredTable:
         takes the place of its merged rows.
         """
         table = self.in_use(spark)
-        return self._by_load(table, spark.table(table.name))
+        return self._but_taken_back(self._by_load(table, spark.table(table.name)))
+
+    @property
+    def _withdrawals(self) -> Journal:
+        return Journal(f"{self.path}_taken_back")
+
+    def taken_back(self, spark: SparkSession) -> set[str]:
+        """The loads that were taken back and not run again since."""
+        gone: set[str] = set()
+        for name, value in self._withdrawals.history(spark):
+            gone = gone | set(json.loads(value)) if name == "taken_back" else gone - {value}
+        return gone
+
+    def take_back(self, spark: SparkSession, load_ids: list[str]) -> None:
+        """Take the loads' rows out of the table; doing so again changes nothing."""
+        self._withdrawals.add(spark, "taken_back", json.dumps(load_ids))
+
+    def read_taken_back(self, spark: SparkSession, load_ids: list[str]) -> DataFrame:
+        """The rows that loads stored, also when they were taken back, as long as the table was not compacted since."""
+        table = self.in_use(spark)
+        rows = self._by_load(table, spark.table(table.name))
+        return rows.where(F.col(LOAD_COLUMN).isin(load_ids)).drop(LOAD_COLUMN)
+
+    def _but_taken_back(self, rows: DataFrame) -> DataFrame:
+        gone = self.taken_back(rows.sparkSession)
+        return rows.where(~F.col(LOAD_COLUMN).isin(gone)) if gone else rows
 
     def _by_load(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         if table is self:
@@ -198,6 +224,8 @@ class StoredTable:
         table._insert(df, f"{LOAD_COLUMN} = '{load_id}'")
         if table is not self:  # a load without rows must still take the place of its merged rows
             df.sparkSession.sql(f"ALTER TABLE {table.name} ADD IF NOT EXISTS PARTITION ({LOAD_COLUMN} = '{load_id}')")
+        if load_id in self.taken_back(df.sparkSession):
+            self._withdrawals.add(df.sparkSession, "run_again", load_id)
 
     def write_loads(self, df: DataFrame) -> None:
         """Start the table from the rows of many loads, each named in ``load_id`` and kept in its own partition."""
@@ -233,13 +261,13 @@ class StoredTable:
         """
         self.ensure(spark)
         table = self.in_use(spark)
-        if table is not self and not table._loads(spark):
+        if table is not self and not table._loads(spark) and not self.taken_back(spark):
             return None
         # Read as plain files: a scan by buckets would make Spark leave out the shuffle that gathers each bucket.
         files = spark.read.schema(_with_load(table.schema)).parquet(table.path)
         sizes = files.select("_metadata.file_path", "_metadata.file_size").distinct()
         gigabytes = (sizes.agg(F.sum("file_size")).first()[0] or 0) >> 30
-        rows = self._by_load(table, files).withColumnRenamed(LOAD_COLUMN, MERGED_FROM)
+        rows = self._but_taken_back(self._by_load(table, files)).withColumnRenamed(LOAD_COLUMN, MERGED_FROM)
 
         def write(folder: str) -> None:
             copy = self._copy(folder, MERGED_BUCKETS_PER_GB * (1 + gigabytes))
