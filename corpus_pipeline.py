@@ -25,28 +25,32 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
+    """Keep the document with the smallest id of every group of near copies.
+
+    All texts without words, NULL ones included, count as copies of one another.
+    """
     groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=3)
     return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark; texts without words stay."""
     leaks = decontaminate.contaminated(docs, read_table(spark, data_dir, "benchmark"))
     return docs.join(leaks.select("doc_id"), "doc_id", "left_anti")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep every document and replace the secrets in its text."""
+    """Keep every document and replace the secrets in its text; NULL and empty texts stay as they are."""
     forest = secret_scan.train_forest(secret_scan.starter_findings(spark))
-    cleaned = secret_scan.scan(docs, forest)
-    changes = {"text": F.col("cleaned"), "n_chars": F.when(F.size("found") == 0, F.col("n_chars")).otherwise(
+    # The document goes along in one column, so none of its own is mistaken for what the scan adds.
+    cleaned = secret_scan.scan(docs.select("text", F.struct("*").alias("doc")), forest)
+    changes = {"text": F.col("cleaned"), "n_chars": F.when(F.size("found") == 0, F.col("doc.n_chars")).otherwise(
         F.length("cleaned").cast("long"))}
-    return cleaned.select(*(changes[c].alias(c) if c in changes else F.col(c) for c in docs.columns))
+    return cleaned.select(*(changes.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the token ids of every document in training sequences."""
+    """Place the token ids of every document in training sequences; a text without words is its end id alone."""
     return jobs.pack_documents(docs)
 
 

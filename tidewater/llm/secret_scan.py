@@ -167,7 +167,8 @@ def _nodes(printed: str, size: int) -> list[tuple[int, float, float]]:
 def scan(documents: DataFrame, forest: str, least: float = 0.5) -> DataFrame:
     """Add ``found`` (the secrets: value and score, in text order) and ``cleaned`` (the text without them).
 
-    A NULL text has no secrets and stays NULL; every other column passes through.
+    A NULL text has no secrets and stays NULL.  Every other column passes through,
+    but for earlier ones called ``found`` or ``cleaned``, which are replaced.
     """
     pattern = F.lit(CANDIDATE)
     hit = F.col("text").rlike(CANDIDATE)
