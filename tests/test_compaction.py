@@ -36,6 +36,16 @@ def _many_loads(spark, scratch, label, number=12):
     return table
 
 
+def test_a_history_of_small_loads_has_one_file_for_each(spark, scratch):
+    for spec in loads.FACTS:
+        columns = [f"cast(id as {f.dataType.simpleString()}) {f.name}" for f in spec.schema]
+        (spark.range(200).selectExpr(*columns, "id % 20 load_id")
+         .write.parquet(table_path(f"{scratch}/history", f"{spec.name}_loads")))
+    for table in plans.restore_history(spark, f"{scratch}/history", f"{scratch}/restored").values():
+        assert len(table.files(spark)) == 20
+        assert _rows(table.read_all(spark).groupBy("load_id").count()) == {(str(i), 10): 1 for i in range(20)}
+
+
 def test_every_load_reads_as_before_and_can_run_again(spark, scratch):
     table = _many_loads(spark, scratch, "compact")
     before, files = _rows(table.read_all(spark)), len(table.files(spark))

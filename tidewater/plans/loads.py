@@ -18,6 +18,7 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -234,27 +235,34 @@ COMPACT_STORED_LOADS_SQL = "\nUNION ALL ".join(
 
 
 def restore_history(spark: SparkSession, base_dir: str, target_dir: str) -> dict[str, stored.StoredTable]:
-    """Store the three fact tables as their loads left them, each load in files of its own."""
-    tables = {}
-    for spec in loads.FACTS:
-        table = stored.StoredTable(f"{target_dir}/{spec.name}", spec.schema)
-        table.ensure(spark)
+    """Store the three fact tables as their loads left them, each load in files of its own.
+
+    Small loads bring one file each: the number of buckets follows the size of the table.
+    """
+    def restore(spec: loads.FactSpec) -> stored.StoredTable:
         rows = read_table(spark, base_dir, f"{spec.name}_loads")
+        table = stored.StoredTable(f"{target_dir}/{spec.name}", spec.schema, buckets=1 + stored.full_gigabytes(rows))
+        table.ensure(spark)
         table.write_loads(rows.withColumn(stored.LOAD_COLUMN, F.col(stored.LOAD_COLUMN).cast("string")))
-        tables[spec.name] = table
-    return tables
+        return table
+
+    with ThreadPoolExecutor(max_workers=len(loads.FACTS)) as pool:
+        return dict(zip([spec.name for spec in loads.FACTS], pool.map(restore, loads.FACTS)))
 
 
 def compact_stored_loads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge the files that many small loads left into few; counts loads, rows and files per stored table."""
     run = new_run_dir(spark, "compact_stored_loads")
-    out = None
-    for name, table in restore_history(spark, base_dir, f"{run}/facts").items():
-        replaced = table.compact(spark)
+
+    def compacted(table: tuple[str, stored.StoredTable]) -> DataFrame:
+        name, facts = table
+        replaced = facts.compact(spark)
         if replaced is not None:
             remove_own(spark, replaced)
-        counts = table.read_all(spark).agg(
+        return facts.read_all(spark).agg(
             F.lit(f"{name}_loads").alias("table_name"), F.countDistinct(stored.LOAD_COLUMN).alias("loads"),
-            F.count(F.lit(1)).alias("stored_rows"), F.lit(len(table.files(spark))).cast("long").alias("files"))
-        out = counts if out is None else out.unionByName(counts)
-    return out
+            F.count(F.lit(1)).alias("stored_rows"), F.lit(len(facts.files(spark))).cast("long").alias("files"))
+
+    tables = restore_history(spark, base_dir, f"{run}/facts")
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(compacted, tables.items()))

@@ -37,17 +37,15 @@ def _with_load(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(LOAD_COLUMN, T.StringType(), True)])
 
 
-def table_exists(spark: SparkSession, path: str, schema: T.StructType) -> bool:
-    try:
-        spark.read.schema(_with_load(schema)).parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the table has a folder; the folders of its loads, however many, are not listed for that."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     """Create an empty table with the schema unless one exists; True if created."""
-    if table_exists(spark, path, schema):
+    if table_exists(spark, path):
         return False
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(
         f"{path}/{LOAD_COLUMN}={CREATED_LOAD}")
@@ -97,6 +95,12 @@ def read_loads(spark: SparkSession, path: str, schema: T.StructType, prefix: str
     return df.filter(F.col(LOAD_COLUMN).startswith(prefix)).drop(LOAD_COLUMN)
 
 
+def full_gigabytes(files: DataFrame) -> int:
+    """The full gigabytes in the files that a plain read takes its rows from."""
+    sizes = files.select("_metadata.file_path", "_metadata.file_size").distinct()
+    return (sizes.agg(F.sum("file_size")).first()[0] or 0) >> 30
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A fact target stored as a bucketed, load-partitioned Parquet table.
@@ -153,7 +157,7 @@ class StoredTable:
         return self.in_use(spark)._register(spark)
 
     def _register(self, spark: SparkSession) -> bool:
-        existed = table_exists(spark, self.path, self.schema)
+        existed = table_exists(spark, self.path)
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}, `{LOAD_COLUMN}` string) "
@@ -227,19 +231,42 @@ class StoredTable:
         if load_id in self.taken_back(df.sparkSession):
             self._withdrawals.add(df.sparkSession, "run_again", load_id)
 
+    def write_merged(self, df: DataFrame) -> None:
+        """Start the table from the rows of many loads, each named in ``load_id``, in as few files as compaction leaves."""
+        self._merge(df, self.bucket_count(df.sparkSession))
+
+    def _merge(self, rows: DataFrame, buckets: int) -> None:
+        def write(folder: str) -> None:
+            copy = self._copy(folder, buckets)
+            copy._register(rows.sparkSession)
+            copy._insert(rows.withColumnRenamed(LOAD_COLUMN, MERGED_FROM), f"{LOAD_COLUMN} = '{MERGED_LOAD}'")
+
+        replace(rows.sparkSession, self._copies, write)
+
     def write_loads(self, df: DataFrame) -> None:
-        """Start the table from the rows of many loads, each named in ``load_id`` and kept in its own partition."""
-        self._insert(df, LOAD_COLUMN)
+        """Start the table from the rows of many loads, each named in ``load_id`` and kept in its own partition.
+
+        Every load gets a file per bucket, so a history of many small loads
+        wants few buckets.  The loads are dealt over all tasks, whatever the
+        number of buckets.
+        """
+        spark = df.sparkSession
+        bucket = F.pmod(F.hash(self.bucket_key), F.lit(self.bucket_count(spark)))
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._insert_as_dealt(
+            df.select(*self.schema.fieldNames(), LOAD_COLUMN).repartition(tasks, LOAD_COLUMN, bucket), LOAD_COLUMN)
 
     def _insert(self, df: DataFrame, partition: str) -> None:
-        view = "tidewater_load_" + uuid.uuid4().hex[:12]
-        columns = self.schema.fieldNames() + ([LOAD_COLUMN] if partition == LOAD_COLUMN else [])
-        rows = df.select(*columns).repartition(self.bucket_count(df.sparkSession), self.bucket_key)
+        buckets = self.bucket_count(df.sparkSession)
+        self._insert_as_dealt(df.select(*self.schema.fieldNames()).repartition(buckets, self.bucket_key), partition)
+
+    def _insert_as_dealt(self, rows: DataFrame, partition: str) -> None:
+        spark, view = rows.sparkSession, "tidewater_load_" + uuid.uuid4().hex[:12]
         rows.createOrReplaceTempView(view)
         try:
-            df.sparkSession.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({partition}) SELECT * FROM {view}")
+            spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({partition}) SELECT * FROM {view}")
         finally:
-            df.sparkSession.catalog.dropTempView(view)
+            spark.catalog.dropTempView(view)
 
     def read_load(self, spark: SparkSession, load_id: str) -> DataFrame:
         return self.read_all(spark).filter(F.col(LOAD_COLUMN) == F.lit(load_id)).drop(LOAD_COLUMN)
@@ -265,14 +292,6 @@ class StoredTable:
             return None
         # Read as plain files: a scan by buckets would make Spark leave out the shuffle that gathers each bucket.
         files = spark.read.schema(_with_load(table.schema)).parquet(table.path)
-        sizes = files.select("_metadata.file_path", "_metadata.file_size").distinct()
-        gigabytes = (sizes.agg(F.sum("file_size")).first()[0] or 0) >> 30
-        rows = self._but_taken_back(self._by_load(table, files)).withColumnRenamed(LOAD_COLUMN, MERGED_FROM)
-
-        def write(folder: str) -> None:
-            copy = self._copy(folder, MERGED_BUCKETS_PER_GB * (1 + gigabytes))
-            copy._register(spark)
-            copy._insert(rows, f"{LOAD_COLUMN} = '{MERGED_LOAD}'")
-
-        replace(spark, self._copies, write)
+        self._merge(self._but_taken_back(self._by_load(table, files)),
+                    MERGED_BUCKETS_PER_GB * (1 + full_gigabytes(files)))
         return table.path
