@@ -54,6 +54,13 @@ def test_a_stopped_rollback_ends_with_the_same_loads(spark, odd_dir, scratch, mo
     assert _rows(tables["masked"].read(spark)) == _rows(mask_phones(left))
 
 
+def test_files_of_a_restored_store_do_not_grow_with_its_loads(spark, small_dir, scratch):
+    store = BookingStore(f"{scratch}/restored-store")
+    plans.restore_store(spark, small_dir, store)
+    for table in plans.tables_by_load(spark, store).values():
+        assert len(table.files(spark)) <= 8
+
+
 def test_a_load_taken_back_can_run_again_and_compaction_leaves_it_out(spark, scratch):
     table = StoredTable(f"{scratch}/taken-back", schemas.ACTIVITIES, buckets=2)
     table.ensure(spark)

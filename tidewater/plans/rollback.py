@@ -10,6 +10,7 @@ when it is run again.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from tidewater import schemas
 from tidewater.operators import enrich, loads
 from tidewater.operators.privacy import mask_phones
-from tidewater.plans.loads import restore_history
 from tidewater.plans.refresh import BookingStore, run_steps
 from tidewater.plans.wide_sql import wide_sql
 from tidewater.session import new_run_dir
@@ -74,19 +74,22 @@ ROLL_BACK_LOADS_SQL = (
 
 def restore_store(spark: SparkSession, base_dir: str, store: BookingStore) -> None:
     """Fill the store with all past loads and the wide, masked and quarantined rows that each of them brought."""
-    restore_history(spark, base_dir, f"{store.folder}/facts")
     tables = tables_by_load(spark, store)
-    history = BookingTables(*[read_table(spark, base_dir, f"{spec.name}_loads") for spec in loads.FACTS],
-                            *read_lookups(spark, base_dir))
+    facts = {spec.name: read_table(spark, base_dir, f"{spec.name}_loads") for spec in loads.FACTS}
+    wide = enrich.wide_table_by_load(BookingTables(*facts.values(), *read_lookups(spark, base_dir)))
 
     def fill(name: str, rows: DataFrame) -> None:
-        tables[name].ensure(spark)
-        tables[name].write_loads(rows.withColumn(LOAD_COLUMN, F.col(LOAD_COLUMN).cast("string")))
+        tables[name].write_merged(rows.withColumn(LOAD_COLUMN, F.col(LOAD_COLUMN).cast("string")))
 
-    wide = enrich.wide_table_by_load(history)
-    fill("wide", wide)
-    fill("masked", mask_phones(wide))
-    fill("quarantine", read_table(spark, base_dir, "load_quarantine"))
+    def fill_wide() -> None:
+        fill("wide", wide)
+        fill("masked", mask_phones(tables["wide"].read_all(spark)))
+
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        steps = [pool.submit(fill_wide), pool.submit(fill, "quarantine", read_table(spark, base_dir, "load_quarantine")),
+                 *[pool.submit(fill, name, rows) for name, rows in facts.items()]]
+        for step in steps:
+            step.result()
 
 
 def roll_back_loads(spark: SparkSession, base_dir: str) -> DataFrame:
