@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_matches
+from tidewater.operators import quality as operators
 from tidewater.plans import quality as plans
 
 CASES = [
@@ -40,3 +41,12 @@ def test_set_aside_rows_equal_check_counts(spark, odd_dir):
     rows = plans.bad_cost_rows(spark, odd_dir).count()
     check = plans.bad_cost_check(spark, odd_dir).collect()[0]
     assert rows == check.violations and check.violations > 0 and not check.passed
+
+
+def test_orphans_are_counted_in_parts_that_follow_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(operators, "IDS_PER_PART", 20)
+    reservations = spark.range(300).selectExpr("concat('R', id) id_reservasi")
+    visits = spark.range(600).selectExpr("if(id % 100 = 0, null, concat('R', id div 2 + 10)) id_reservasi")
+    out = operators.orphan_rows({"visits": visits, "none": visits.limit(0)}, reservations)
+    assert out.rdd.getNumPartitions() > 900 // 20
+    assert {tuple(row) for row in out.collect()} == {("visits", f"R{i}", 2) for i in range(300, 310)} | {("visits", None, 6)}

@@ -17,6 +17,8 @@ from tidewater.functions.text import any_too_long, longer_than
 from tidewater.operators.filters import negative_or_null
 from tidewater.sources.tables import BookingTables
 
+IDS_PER_PART = 500_000  # reservation ids that one task gathers in memory
+
 
 def rule_report(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
     """Count the rows meeting each violation predicate, in one pass.
@@ -121,22 +123,28 @@ def date_order_violations(extract: DataFrame) -> DataFrame:
 def orphan_rows(facts: dict[str, DataFrame], reservations: DataFrame) -> DataFrame:
     """Fact rows whose ``id_reservasi`` is NULL or names no reservation, counted per id.
 
-    Rows are counted per id first (combined map-side, so a hot id shrinks to
-    one row per task), and only those counts meet the reservation ids in the
-    anti join; the aggregate is already partitioned by id, so the join adds
-    no shuffle on that side.
+    Nearly every id is a group of its own, so counting before the shuffle would
+    only fill the memory of each scanning task.  All ids are dealt by their hash
+    over parts of about ``IDS_PER_PART`` rows instead, where one aggregate finds
+    and counts the orphans of every fact; a part's memory does not grow with the
+    tables.  NULL ids can match nothing and are counted apart.
     """
-    ids = reservations.select("id_reservasi")
-    parts = [
-        df.groupBy("id_reservasi").agg(F.count(F.lit(1)).alias("n"))
-        .join(ids, "id_reservasi", "left_anti")
-        .select(F.lit(name).alias("table_name"), "id_reservasi", "n")
-        for name, df in facts.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    known = reservations.select("id_reservasi", one.alias("_known"), *[zero.alias(name) for name in facts])
+    stacked, rows = known, reservations.count()
+    for name, df in facts.items():
+        rows += df.count()
+        stacked = stacked.unionByName(df.select(
+            "id_reservasi", zero.alias("_known"), *[(one if other == name else zero).alias(other) for other in facts]))
+    sums = [F.max("_known").alias("_known"), *[F.sum(name).alias(name) for name in facts]]
+    named = (stacked.filter(F.col("id_reservasi").isNotNull())
+             .repartition(1 + rows // IDS_PER_PART, "id_reservasi")
+             .groupBy("id_reservasi").agg(*sums).filter(F.col("_known") == 0))
+    nameless = (stacked.filter(F.col("id_reservasi").isNull() & (F.col("_known") == 0))
+                .groupBy("id_reservasi").agg(*sums))
+    return (named.unionByName(nameless)
+            .unpivot("id_reservasi", list(facts), "table_name", "n").filter(F.col("n") > 0)
+            .select("table_name", "id_reservasi", "n"))
 
 
 def unknown_codes(checks: list[tuple[str, DataFrame, DataFrame]]) -> DataFrame:
