@@ -13,6 +13,7 @@ from tidewater.sources import journal
 from tidewater.sources.files import backup_table, read_backup
 from tidewater.sources.journal import current
 from tidewater.sources.stored import overwrite_table, read_current
+from tidewater.sources.tables import load_booking_tables
 
 CASES = [
     ("build_wide_table", plans.BUILD_WIDE_TABLE_SQL),
@@ -55,6 +56,16 @@ def test_masking_is_idempotent(spark, odd_dir):
     assert changed.filter(F.length("nomor_telepon") != 10).count() == 0
 
 
+def test_masking_job_writes_masked_rows_once_and_compresses_its_backup(spark, small_dir, tmp_path):
+    paths = plans.MaskedPublishPaths(*(str(tmp_path / name) for name in ("wide", "csv", "masked", "backup")))
+    plans.publish_masked_job(load_booking_tables(spark, small_dir), paths, "run-1")
+    assert not (tmp_path / "masked_pending").exists()
+    assert list(tmp_path.glob("backup/copies/*/*.csv.gz")) and not list(tmp_path.glob("backup/copies/*/*.csv"))
+    wide = read_current(spark, paths.wide_table, schemas.WIDE)
+    kept = read_backup(spark, paths.backup, schemas.WIDE)
+    assert wide.count() > 0 and wide.exceptAll(kept).count() == 0 and kept.exceptAll(wide).count() == 0
+
+
 def test_append_masked_twice_adds_nothing(spark, odd_dir, scratch):
     masked = plans.masked_wide_table(spark, odd_dir)
     table = f"{scratch}/masked-twice"

@@ -7,7 +7,8 @@ plus adaptive execution): the lookups are a handful of rows, so they are
 shipped to every task and the fact side is never shuffled for them, while a
 lookup that outgrew the threshold would fall back to a shuffle join.  The two
 fact joins share the key ``id_reservasi``, so one hash partitioning of the
-facts serves both.  A reservation id with very many rows is split over tasks at
+facts serves both; they come first, so the lookups' long descriptions are never
+shuffled.  A reservation id with very many rows is split over tasks at
 the price of one more shuffle, which adaptive execution only pays when told to.
 """
 
@@ -87,8 +88,9 @@ def wide_table(tables: BookingTables) -> DataFrame:
 
 def _joined(tables: BookingTables) -> DataFrame:
     split_hot_keys(tables.reservations.sparkSession)
-    trips = join_activities(enriched_reservations(tables), enriched_activities(tables))
-    return join_reviews(trips, tables.reviews)
+    visits = join_reviews(join_activities(tables.reservations, tables.activities), tables.reviews)
+    described = with_payment_type(with_traveller_profile(visits, tables.profiles), tables.payments)
+    return with_activity_details(described, tables.catalogue)
 
 
 def wide_table_by_load(tables: BookingTables) -> DataFrame:

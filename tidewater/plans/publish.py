@@ -266,8 +266,8 @@ def append_new_rows(rows: DataFrame, table_path: str, load_id: str,
     NULL).  The load writes into its own partition, so repeating the same load
     id replaces its earlier attempt.  When the rows carry ``key`` the table is
     bucketed by it and only stored rows sharing a key with ``rows`` take part
-    in the difference, so the stored table is never shuffled whole.  Returns
-    the appended rows.
+    in the difference, so the stored table is never shuffled whole.  A table
+    without other rows takes all of them as they are.  Returns the appended rows.
     """
     spark = rows.sparkSession
     if key not in rows.columns:
@@ -277,7 +277,11 @@ def append_new_rows(rows: DataFrame, table_path: str, load_id: str,
         return stored.read_load(spark, table_path, rows.schema, load_id)
     table = stored.StoredTable(table_path, rows.schema, bucket_key=key)
     table.ensure(spark)
-    existing = restrict_to_batch(table.read(spark, exclude_load=load_id), rows, key=key)
+    existing = table.read(spark, exclude_load=load_id)
+    if existing.isEmpty():
+        table.write_load(rows, load_id)
+        return table.read_load(spark, load_id)
+    existing = restrict_to_batch(existing, rows, key=key)
     new_path = f"{table_path}_pending/{stored.LOAD_COLUMN}={load_id}"
     rows.exceptAll(existing).write.mode("overwrite").parquet(new_path)
     table.write_load(spark.read.parquet(new_path), load_id)
@@ -305,19 +309,20 @@ class MaskedPublishPaths:
 def publish_masked_job(tables: BookingTables, paths: MaskedPublishPaths, load_id: str) -> DataFrame:
     """The whole masking job; returns the check report over the unmasked wide table.
 
-    Steps: store the wide table once; create the masked table if missing; write
-    the masked CSV; append masked rows not already stored; back up the unmasked
+    Steps: create the masked table if missing; store the wide table once, in the
+    same buckets; write the masked CSV; append masked rows not already stored; back up the unmasked
     wide table as CSV; count NULL phones and bad costs.  Checks report only.
     """
-    wide = publish_wide_table(tables, paths.wide_table)
-    spark = wide.sparkSession
-    stored.StoredTable(paths.masked_table, schemas.WIDE).ensure(spark)
+    spark = tables.reservations.sparkSession
+    masked_table = stored.StoredTable(paths.masked_table, schemas.WIDE)
+    masked_table.ensure(spark)
+    wide = stored.overwrite_buckets(enrich.wide_table(tables), paths.wide_table, masked_table.bucket_count(spark))
     masked = mask_phone_column(wide)
     # The three outputs only read the stored wide table, so their jobs run side by side.
     with ThreadPoolExecutor(max_workers=3) as pool:
         steps = [pool.submit(backup_table, masked, paths.masked_csv),
                  pool.submit(append_new_rows, masked, paths.masked_table, load_id),
-                 pool.submit(backup_table, wide, paths.backup)]
+                 pool.submit(backup_table, wide, paths.backup, "gzip")]
         for step in steps:
             step.result()
     return wide_checks(wide)

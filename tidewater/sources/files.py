@@ -46,9 +46,9 @@ def incoming_csv_options(sep: str = ",") -> dict[str, object]:
     return csv_read_options(sep) | {"multiLine": False, "enforceSchema": False, "mode": "FAILFAST"}
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
+def write_csv(df: DataFrame, path: str, sep: str = ",", compression: str = "none") -> None:
     """Write a header CSV folder, replacing whatever the path held."""
-    df.write.mode("overwrite").options(**csv_write_options(sep)).csv(path)
+    df.write.mode("overwrite").options(**csv_write_options(sep), compression=compression).csv(path)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ";", line_sep: str = "\r\n") -> None:
@@ -141,9 +141,13 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType,
     return df.select(*cols, order.alias(ORDER_COLUMN)) if with_order else df.select(*cols)
 
 
-def backup_table(df: DataFrame, path: str) -> DataFrame:
-    """Snapshot a table to a header CSV that takes the previous backup's place once complete; returns its rows."""
-    return read_csv(df.sparkSession, replace(df.sparkSession, path, lambda folder: write_csv(df, folder)), df.schema)
+def backup_table(df: DataFrame, path: str, compression: str = "none") -> DataFrame:
+    """Snapshot a table to a header CSV that takes the previous backup's place once complete; returns its rows.
+
+    Files that are only kept can be compressed (``gzip``): each is read by one task in any case.
+    """
+    folder = replace(df.sparkSession, path, lambda to: write_csv(df, to, compression=compression))
+    return read_csv(df.sparkSession, folder, df.schema)
 
 
 def read_backup(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

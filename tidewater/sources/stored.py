@@ -89,6 +89,30 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(current(spark, path))
 
 
+def _bucketed_name(folder: str) -> str:
+    return "tidewater_buckets_" + hashlib.sha1(folder.encode()).hexdigest()[:16]
+
+
+def overwrite_buckets(df: DataFrame, path: str, buckets: int, key: str = "id_reservasi") -> DataFrame:
+    """Like ``overwrite_table``, with the rows bucketed by ``key``; returns the stored rows.
+
+    Stored tables with the same number of buckets then take these rows over
+    without another shuffle.
+    """
+    def write(folder: str) -> None:
+        (df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key)
+         .option("path", folder).saveAsTable(_bucketed_name(folder)))
+
+    replace(df.sparkSession, path, write)
+    return read_buckets(df.sparkSession, path, df.schema)
+
+
+def read_buckets(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows that ``overwrite_buckets`` keeps, by buckets if this session's catalog knows them."""
+    name = _bucketed_name(current(spark, path))
+    return spark.table(name) if spark.catalog.tableExists(name) else read_current(spark, path, schema)
+
+
 def read_loads(spark: SparkSession, path: str, schema: T.StructType, prefix: str) -> DataFrame:
     """Rows of every load whose id starts with ``prefix`` (e.g. all stream batches)."""
     df = spark.read.schema(_with_load(schema)).parquet(path)
