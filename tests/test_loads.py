@@ -201,3 +201,12 @@ def test_a_load_writes_at_most_one_file_per_bucket(spark, scratch):
     rows = spark.range(500).repartition(20).selectExpr("concat('R', id) id_reservasi", "'IDA1' id_aktivitas", "'x' tanggal_wisata")
     table.write_load(rows, "one")
     assert table.read(spark).count() == 500 and len(table.read(spark).inputFiles()) == 3
+
+
+def test_keyed_judgement_reads_the_file_once(spark, tmp_path):
+    columns = [f"cast(id as {f.dataType.simpleString()}) {f.name}" for f in loads.RESERVATIONS.schema]
+    spark.range(50).selectExpr(*columns, "id _ord").write.parquet(str(tmp_path / "incoming"))
+    incoming = spark.read.parquet(str(tmp_path / "incoming"))
+    stored = spark.createDataFrame([], loads.RESERVATIONS.schema)
+    plan = loads.judge(incoming, stored, loads.RESERVATIONS).versions._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1

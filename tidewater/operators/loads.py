@@ -8,17 +8,17 @@ in file order, with other values is quarantined too.
 
 Exact copies are first collapsed into *versions* ``(row, n, first)`` with a
 grouped aggregate, so a hot group of copies shrinks map-side before any
-shuffle.  For keyed tables one more aggregate per id picks the reference
-version (the stored row, else the first incoming version in file order), and
-one join on id classifies every version against it.  The plans never
-collect rows to the driver and never pair rows within a group.
+shuffle.  For keyed tables one window per id picks the reference version (the
+stored row, else the first incoming version in file order) and classifies every
+version against it.  The plans never collect rows to the driver and never pair
+rows within a group.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -141,43 +141,34 @@ def judge_keyed(incoming: DataFrame, stored: DataFrame, spec: FactSpec) -> Judge
     """Apply the primary-key rules in file order (``_ord``) against the stored rows.
 
     One aggregate collapses the incoming rows into versions (with their
-    too-wide flag); the narrow, NULL-key and too-wide branches all read that
-    same aggregate, so the file is scanned and shuffled once.
+    too-wide flag).  These meet the stored rows of the same id in one window,
+    which finds each id's reference version, so the file is scanned once and its
+    versions are shuffled by id once.  Rows that are too wide or have no id take
+    no part and are dealt over all tasks.
     """
     cols, key = spec.columns, spec.key
-    flagged = incoming.withColumn("_too_long", first_too_long(spec.widths))
-    all_versions = _versions(flagged, cols + ["_too_long"])
-    narrow = all_versions.filter(F.col("_too_long").isNull())
-    wide = (all_versions.filter(F.col("_too_long").isNotNull())
-            .select(*cols, COPIES, F.lit(QUARANTINED).alias(OUTCOME),
-                    F.concat(F.lit("too_long:"), F.col("_too_long")).alias(REASON)))
-    null_key = (narrow.filter(F.col(key).isNull())
-                .select(*cols, COPIES, F.lit(QUARANTINED).alias(OUTCOME),
-                        F.lit("null_key").alias(REASON)))
-    versions = narrow.filter(F.col(key).isNotNull()).drop("_too_long")
+    versions = _versions(incoming.withColumn("_too_long", first_too_long(spec.widths)), cols + ["_too_long"])
+    order = versions.schema[ORDER].dataType
+    one, zero = F.lit(1), F.lit(0)
+    read = versions.select(*cols, COPIES, "_too_long", F.struct(one.alias("src"), F.col(ORDER).alias("pos")).alias("_rank"))
+    held = stored.select(*cols, zero.cast("long").alias(COPIES), F.lit(None).cast("string").alias("_too_long"),
+                         F.struct(zero.alias("src"), F.lit(None).cast(order).alias("pos")).alias("_rank"))
+    together = read.unionByName(held)
 
     # Reference version per id: the stored row if any, else the first incoming version.
-    rank = F.struct(F.lit(1).alias("src"), F.col(ORDER).alias("pos"))
-    stored_rank = F.struct(F.lit(0).alias("src"), F.lit(None).cast(versions.schema[ORDER].dataType)
-                           .alias("pos"))
-    candidates = (versions.select(*cols, rank.alias("_rank"))
-                  .unionByName(stored.select(*cols, stored_rank.alias("_rank"))))
-    reference = (candidates.groupBy(key)
-                 .agg(F.min_by(F.struct(*cols, "_rank"), "_rank").alias("ref"))
-                 .select(F.col(key).alias("_key"), "ref"))
-    judged = versions.alias("v").join(reference, F.col(f"v.{key}") == F.col("_key"), "inner")
+    apart = F.when(F.col("_too_long").isNotNull() | F.col(key).isNull(), F.xxhash64(*cols))
+    ref = F.min_by(F.struct(*cols, "_rank"), "_rank").over(Window.partitionBy(key, apart))
+    judged = together.withColumn("ref", ref).filter(F.col("_rank.src") == 1)
     same = F.lit(True)
     for c in cols:
-        same = same & F.col(f"v.{c}").eqNullSafe(F.col(f"ref.{c}"))
-    first_of_new = (F.col("ref._rank.src") == 1) & F.col(f"v.{ORDER}").eqNullSafe(F.col("ref._rank.pos"))
-    outcome = (F.when(same & first_of_new, F.lit(INSERTED))
-               .when(same, F.lit(SKIPPED))
-               .otherwise(F.lit(QUARANTINED)))
-    reason = F.when(~same, F.when(F.col("ref._rank.src") == 0, F.lit("key_conflict:stored"))
-                    .otherwise(F.lit("key_conflict:incoming")))
-    classified = judged.select(*[F.col(f"v.{c}").alias(c) for c in cols], F.col(f"v.{COPIES}"),
-                               outcome.alias(OUTCOME), reason.alias(REASON))
-    return Judgement(classified.unionByName(null_key).unionByName(wide), spec)
+        same = same & F.col(c).eqNullSafe(F.col(f"ref.{c}"))
+    reason = (F.when(F.col("_too_long").isNotNull(), F.concat(F.lit("too_long:"), F.col("_too_long")))
+              .when(F.col(key).isNull(), F.lit("null_key"))
+              .when(~same, F.when(F.col("ref._rank.src") == 0, F.lit("key_conflict:stored"))
+                    .otherwise(F.lit("key_conflict:incoming"))))
+    outcome = (F.when(F.col(REASON).isNotNull(), F.lit(QUARANTINED))
+               .when(F.col("ref._rank.src") == 1, F.lit(INSERTED)).otherwise(F.lit(SKIPPED)))
+    return Judgement(judged.withColumn(REASON, reason).select(*cols, COPIES, outcome.alias(OUTCOME), REASON), spec)
 
 
 def judge(incoming: DataFrame, stored: DataFrame, spec: FactSpec) -> Judgement:
