@@ -37,7 +37,7 @@ from tidewater.plans.wide_sql import wide_sql
 from tidewater.session import new_run_dir
 from tidewater.sources.files import backup_table
 from tidewater.sources.journal import Journal
-from tidewater.sources.stored import LOAD_COLUMN, StoredTable, overwrite_table, read_current
+from tidewater.sources.stored import LOAD_COLUMN, StoredTable, overwrite_buckets, overwrite_table, read_buckets
 from tidewater.sources.tables import BookingTables, read_lookups, table_path
 
 
@@ -127,15 +127,19 @@ def refresh(spark: SparkSession, incoming: dict[str, str], lookups: tuple[DataFr
     Rows that fail a check are counted in the check report and stay.
     """
     def stored_wide() -> DataFrame:
-        return read_current(spark, store.wide, schemas.WIDE)
+        return read_buckets(spark, store.wide, schemas.WIDE)
+
+    def rebuild_wide(load_id: str) -> None:
+        buckets = StoredTable(store.masked, schemas.WIDE).bucket_count(spark)
+        overwrite_buckets(enrich.wide_table(store.tables(spark, lookups)), store.wide, buckets)
 
     run_steps(spark, Journal(f"{store.folder}/refresh_steps"), {
         "facts": _load_facts(spark, incoming, store),
-        "wide": lambda load_id: overwrite_table(enrich.wide_table(store.tables(spark, lookups)), store.wide),
+        "wide": rebuild_wide,
         "masked": lambda load_id: publish.append_new_rows(mask_phones(stored_wide()), store.masked, load_id),
         "checks": lambda load_id: overwrite_table(
             wide_checks(stored_wide()).withColumn(LOAD_COLUMN, F.lit(load_id)), store.checks),
-        "backup": lambda load_id: backup_table(stored_wide(), store.backup),
+        "backup": lambda load_id: backup_table(stored_wide(), store.backup, "gzip"),
     })
     return mask_phones(stored_wide())
 
