@@ -140,3 +140,14 @@ def test_words_encoded_apart_get_the_ids_of_whole_texts(name, encoder):
     texts += ["<|endoftext|>a", "a<|b", "é ΟΣ 中文", "", "  ", "  ".join(["tide  and\n reef, wave it's"] * 3000)]
     expected = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
     assert [encoder.encode(text).tolist() for text in texts] == [found.ids for found in expected]
+
+
+def test_repeated_words_are_cut_and_encoded_once(monkeypatch):
+    encoder = tokens.WordEncoder(_tokenizer("word_bpe_49k.json"))
+    cut = []
+    monkeypatch.setattr(encoder, "words_in", lambda text, words_in=encoder.words_in: cut.append(text) or words_in(text))
+    monkeypatch.setattr(tokens, "GROUP_CHARS", 5000)
+    texts = ["The tide, the reef.\nIt's a wave... ", None, "", "a.,b Été,  ЖЖ reef, x", "reef " * 3000] * 50
+    found = [ids.tolist() for ids in encoder.encode_all(texts)]
+    assert found == [x.ids for x in encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    assert sum(map(len, cut)) < 5000  # of 750,000 characters

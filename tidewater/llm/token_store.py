@@ -56,16 +56,18 @@ def encode(ids: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     grid[:len(ids)] = ids
     frequency = table.astype(np.uint64)[grid].reshape(steps, LANES)
     below = (np.cumsum(table) - table).astype(np.uint64)[grid].reshape(steps, LANES)
+    limit, others = frequency << np.uint64(63 - SCALE), np.uint64(1 << SCALE) - frequency
     state, words, states = np.full(LANES, LOW), [], []
     for step in range(steps - 1, -1, -1):
-        f = frequency[step]
-        full = state >= f << np.uint64(63 - SCALE)
-        words.append(state[full].astype("<u4"))
-        state = np.where(full, state >> np.uint64(32), state)
-        times, rest = np.divmod(state, f)
-        state = (times << np.uint64(SCALE)) + rest + below[step]
+        full = np.flatnonzero(state >= limit[step])
+        given = state[full]
+        words.append(given.astype("<u4"))
+        state[full] = given >> np.uint64(32)
+        # The same as (state // f << SCALE) + state % f + below, with one division.
+        state += state // frequency[step] * others[step]
+        state += below[step]
         if step % CHECKPOINT_STEPS == 0:
-            states.append(state)
+            states.append(state.copy())
     words.reverse()
     ends = np.cumsum([0, *map(len, words)])
     return (np.concatenate(words or [np.zeros(0, "<u4")]), np.array(states[::-1], "<u8"),
@@ -78,7 +80,7 @@ class Decoder:
     def __init__(self, table: np.ndarray):
         self.table = table.astype(np.uint64)
         self.below = np.cumsum(self.table) - self.table
-        self.id_at = np.repeat(np.arange(len(table), dtype=np.uint32), table)
+        self.id_at = np.repeat(np.arange(len(table), dtype=np.int32), table)
 
     def decode(self, words: np.ndarray, states: np.ndarray, word_offsets: np.ndarray, n_tokens: int,
                checkpoint: int = 0) -> np.ndarray:
@@ -91,8 +93,12 @@ class Decoder:
         state, at = states[checkpoint].copy(), int(word_offsets[checkpoint])
         for row in out:
             slot = state & np.uint64((1 << SCALE) - 1)
-            row[:] = ids = self.id_at[slot]
-            state = self.table[ids] * (state >> np.uint64(SCALE)) + slot - self.below[ids]
+            ids = self.id_at.take(slot.view(np.int64), mode="wrap").astype(np.int64)
+            row[:] = ids
+            state >>= np.uint64(SCALE)
+            state *= self.table.take(ids, mode="wrap")
+            state += slot
+            state -= self.below.take(ids, mode="wrap")
             short = np.flatnonzero(state < LOW)
             state[short] = state[short] << np.uint64(32) | words[at:at + len(short)]
             at += len(short)
@@ -108,12 +114,12 @@ def _stage(tokenizer_path: str, end_id: int):
             return pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([before], pa.int64()), pa.array([docs], pa.list_(pa.int64())),
                  pa.array([[len(x) for x in held]], pa.list_(pa.int32())),
-                 pa.array([np.concatenate(held).astype("<u4").tobytes()], pa.binary())],
+                 pa.array([np.concatenate(held).tobytes()], pa.binary())],
                 ["part", "before", "doc_ids", "lengths", "ids"])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = encoder.encode(text.as_py())
+            texts = (text.as_py() for text in batch.column("text"))
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode_all(texts)):
                 docs.append(doc_id)
                 held.append(np.append(ids, ids.dtype.type(end_id)))
                 size += len(held[-1])
@@ -126,15 +132,18 @@ def _stage(tokenizer_path: str, end_id: int):
     return scan
 
 
-def _histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
-    for batch in batches:
-        for ids in batch.column("ids").to_pylist():
-            seen = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
-            seen[:len(total)] += total
-            total = seen
-    at = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["id", "n"])
+def _histogram(kind: np.dtype):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for ids in batch.column("ids"):
+                seen = np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=len(total))
+                seen[:len(total)] += total
+                total = seen
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["id", "n"])
+
+    return count
 
 
 def write_store(documents: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
@@ -142,13 +151,14 @@ def write_store(documents: DataFrame, path: str, tokenizer_path: str, end_id: in
 
     A NULL or blank text is its end id alone; repeated rows are kept.
     """
-    spark = documents.sparkSession
+    spark, encoder = documents.sparkSession, word_encoder(tokenizer_path)
+    kind, vocabulary_size = encoder.kind, encoder.tokenizer.get_vocab_size()
     (documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(_stage(tokenizer_path, end_id), STAGED)
      .write.option("compression", "zstd").parquet(f"{path}/staged"))
     staged = spark.read.schema(STAGED).parquet(f"{path}/staged")
-    counted = staged.select("ids").mapInArrow(_histogram, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    counts = np.zeros(max(word_encoder(tokenizer_path).tokenizer.get_vocab_size(), end_id + 1), np.int64)
+    counted = staged.select("ids").mapInArrow(_histogram(kind), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = np.zeros(max(vocabulary_size, end_id + 1), np.int64)
     for row in counted.collect():  # at most one row per vocabulary entry
         counts[row["id"]] = row["n"]
     table = frequency_table(counts)
@@ -158,14 +168,13 @@ def write_store(documents: DataFrame, path: str, tokenizer_path: str, end_id: in
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                raw = batch.column("ids")[i].as_py()
-                ids = np.frombuffer(raw, "<u4")
+                ids = np.frombuffer(batch.column("ids")[i].as_buffer(), kind).astype("<u4")
                 words, states, offsets = encode(ids, shared.value)
                 own = batch.slice(i, 1)
                 yield pa.RecordBatch.from_arrays(
                     [own.column("first_token"), own.column("doc_ids"), own.column("lengths"), pa.array([len(ids)]),
                      pa.array([words.tobytes()]), pa.array([states.tobytes()]),
-                     pa.array([offsets.tolist()], pa.list_(pa.int32())), pa.array([crc32(raw)], pa.int64())],
+                     pa.array([offsets.tolist()], pa.list_(pa.int32())), pa.array([crc32(ids)], pa.int64())],
                     ["first_token", "doc_ids", "lengths", "n_tokens", "words", "states", "word_offsets", "ids_crc32"])
 
     # How many tokens all tasks before each one wrote.  With one small row per task it

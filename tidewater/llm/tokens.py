@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from itertools import groupby
 from unicodedata import category
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
+from tokenizers.pre_tokenizers import ByteLevel
 
 #: Words an encoder remembers before it starts afresh, about 200 bytes each.
 MOST_KEPT = 500_000
@@ -19,6 +22,13 @@ MOST_KEPT = 500_000
 #: normalization leaves these characters alone and their lower case is among them.
 PLAIN = re.compile(r"(?:[\0-;=-\u017F\u2010-\u2027]+|<(?!\|))*+").fullmatch
 PART_CHARS = 1 << 20
+#: Finds a comma or full stop between a word and a space, which is a word of its own.
+LAST_SIGN = re.compile(r"[,.](?<=[a-z].)(?= )").sub
+#: Characters of text whose words are looked up together.
+GROUP_CHARS = 1 << 22
+#: Byte-level files write each byte as one letter: itself, or for these bytes one from U+0100 on.
+UNPRINTED = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = "".join(chr(0x100 + UNPRINTED.index(byte) if byte in UNPRINTED else byte) for byte in range(256))
 #: How byte-level BPE files cut a text before merging.
 BYTE_LEVEL_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+")
 BETWEEN_WORDS = re.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])")
@@ -39,6 +49,19 @@ def parts(text: str, size: int = PART_CHARS) -> Iterator[tuple[bool, str]]:
                 yield plain, " ".join(pieces)
 
 
+def _groups(items: Iterable, n_chars: Callable[[object], int]) -> Iterator[list]:
+    """The items in order, in lists that end once they hold ``GROUP_CHARS`` characters."""
+    group, size = [], 0
+    for item in items:
+        group.append(item)
+        size += n_chars(item)
+        if size >= GROUP_CHARS:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def _compiled(pattern: str) -> re.Pattern:
     """A tokenizer file's pattern for plain text, with its character classes written out."""
     for name, initial in ((r"\p{L}", "L"), (r"\p{N}", "N")):
@@ -50,8 +73,10 @@ class WordEncoder:
     """Encodes with a tokenizer that lower-cases, cuts words by a pattern and drops white space.
 
     Such a tokenizer gives a text the ids of its words one after the other.
-    Words of plain text are cut here, go straight to the tokenizer's model once
-    and are looked up from then on; other text goes through the whole tokenizer.
+    Plain text is cut at spaces, many texts at once, and each distinct piece is
+    cut into words only once.  A word goes straight to the tokenizer's model the
+    first time and is looked up from then on; other text goes through the whole
+    tokenizer.
     """
 
     def __init__(self, path: str):
@@ -59,33 +84,47 @@ class WordEncoder:
             content = json.load(file)
         self.words_in = _compiled(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = Tokenizer(self.tokenizer.model)
-        self.model.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
-        vocabulary, suffix = self.tokenizer.get_vocab(), content["model"]["end_of_word_suffix"]
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.model = self.tokenizer.model
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, new: list[str]) -> None:
-        """Encode all words in one go and cut the ids where a word ends."""
-        ids = np.array(_ids(self.model, " ".join(new)), self.kind)
-        ends = ((np.flatnonzero(self.ends_word[ids]) + 1) * self.kind.itemsize).tolist()
-        raw = ids.tobytes()
-        self.known.update(zip(new, map(raw.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+    def _learn(self, word: str) -> bytes:
+        letters = word if word.isascii() and word.isalnum() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        self.known[word] = ids = array(self.kind.char, [token.id for token in self.model.tokenize(letters)]).tobytes()
+        return ids
+
+    def _piece(self, piece: str) -> bytes:
+        """The ids of text without spaces, which mostly is one word."""
+        ids = self.known.get(piece)
+        if ids is None:
+            words = [piece] if piece.isalpha() else self.words_in(piece)
+            ids = b"".join([self.known.get(word) or self._learn(word) for word in words])
+        return ids
+
+    def _plain(self, texts: list[str]) -> Iterator[np.ndarray]:
+        if len(self.known) > MOST_KEPT:
+            self.known.clear()
+        spaced = [LAST_SIGN(r" \g<0>", text.lower().replace("\n", " ")) for text in texts]
+        split = pc.split_pattern(pa.array(spaced, pa.string()), " ")
+        pieces = split.flatten().dictionary_encode()
+        found = pa.array([self._piece(piece) for piece in pieces.dictionary.to_numpy(False)], pa.binary()).take(pieces.indices)
+        _, offsets, ids = found.buffers()
+        ends = np.frombuffer(offsets, np.int32)[split.offsets.to_numpy()] // self.kind.itemsize
+        return map(np.frombuffer(ids or b"", self.kind).__getitem__, map(slice, ends[:-1], ends[1:]))
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids of every text, in order."""
+        for some in _groups(texts, lambda text: len(text or "")):
+            found = [[np.zeros(0, self.kind)] for _ in some]
+            cut = ((ids, plain, part) for ids, text in zip(found, some) for plain, part in parts(text or ""))
+            for group in _groups(cut, lambda item: len(item[2])):
+                plain_ids = self._plain([part for _, plain, part in group if plain])
+                for ids, plain, part in group:
+                    ids.append(next(plain_ids) if plain else np.array(_ids(self.tokenizer, part), self.kind))
+            yield from map(np.concatenate, found)
 
     def encode(self, text: str | None) -> np.ndarray:
-        found = []
-        for plain, part in parts(text or ""):
-            if plain:
-                if len(self.known) > MOST_KEPT:
-                    self.known.clear()
-                words = self.words_in(part.lower())
-                self._learn([word for word in set(words) if word not in self.known])
-                found.extend(map(self.known.__getitem__, words))
-            else:
-                found.append(np.array(_ids(self.tokenizer, part), self.kind).tobytes())
-        return np.frombuffer(b"".join(found), self.kind)
+        return next(self.encode_all([text]))
 
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
