@@ -157,7 +157,8 @@ def write_store(documents: DataFrame, path: str, tokenizer_path: str, end_id: in
      .mapInArrow(_stage(tokenizer_path, end_id), STAGED)
      .write.option("compression", "zstd").parquet(f"{path}/staged"))
     staged = spark.read.schema(STAGED).parquet(f"{path}/staged")
-    counted = staged.select("ids").mapInArrow(_histogram(kind), "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counted = (staged.select("ids").mapInArrow(_histogram(kind), "id long, n long")
+               .groupBy("id").agg(F.sum("n").alias("n")))
     counts = np.zeros(max(vocabulary_size, end_id + 1), np.int64)
     for row in counted.collect():  # at most one row per vocabulary entry
         counts[row["id"]] = row["n"]

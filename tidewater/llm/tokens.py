@@ -102,13 +102,14 @@ class WordEncoder:
         return ids
 
     def _plain(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of every plain text."""
         if len(self.known) > MOST_KEPT:
             self.known.clear()
         spaced = [LAST_SIGN(r" \g<0>", text.lower().replace("\n", " ")) for text in texts]
         split = pc.split_pattern(pa.array(spaced, pa.string()), " ")
         pieces = split.flatten().dictionary_encode()
-        found = pa.array([self._piece(piece) for piece in pieces.dictionary.to_numpy(False)], pa.binary()).take(pieces.indices)
-        _, offsets, ids = found.buffers()
+        distinct = pa.array([self._piece(piece) for piece in pieces.dictionary.to_numpy(False)], pa.binary())
+        _, offsets, ids = distinct.take(pieces.indices).buffers()
         ends = np.frombuffer(offsets, np.int32)[split.offsets.to_numpy()] // self.kind.itemsize
         return map(np.frombuffer(ids or b"", self.kind).__getitem__, map(slice, ends[:-1], ends[1:]))
 
