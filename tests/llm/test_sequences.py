@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from itertools import product
 from zlib import crc32
 
 import numpy as np
@@ -151,3 +152,25 @@ def test_repeated_words_are_cut_and_encoded_once(monkeypatch):
     found = [ids.tolist() for ids in encoder.encode_all(texts)]
     assert found == [x.ids for x in encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
     assert sum(map(len, cut)) < 5000  # of 750,000 characters
+
+
+def test_byte_level_words_are_cut_and_encoded_once(monkeypatch):
+    encoder = tokens.ByteLevelEncoder(_tokenizer("byte_bpe_50k.json"))
+    cut = []
+    monkeypatch.setattr(encoder, "words_in", lambda text, words_in=encoder.words_in: cut.append(text) or words_in(text))
+    monkeypatch.setattr(tokens, "GROUP_CHARS", 5000)
+    monkeypatch.setattr(tokens, "PART_CHARS", 3000)
+    texts = ["The tide, the reef.\nIt's a wave... ", None, "", "a.,b Été,  ЖЖ reef, x", "reef " * 3000] * 50
+    found = [ids.tolist() for ids in encoder.encode_all(texts)]
+    assert found == [x.ids for x in encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    assert sum(map(len, cut)) < 5000  # of 750,000 characters
+
+
+def test_byte_level_ids_do_not_depend_on_white_space_around_words():
+    encoder = tokens.ByteLevelEncoder(_tokenizer("byte_bpe_50k.json"))
+    # Made-up texts: all runs of three of these, also the characters that the encoder uses as marks.
+    signs = [" ", "\n", "\t", "\xA0", "\u3000", "\x1c", "a", "Ж", ",", "'s", "<|endoftext|>", "<|", "\uE000", "\uE001"]
+    texts = [f"{before}{''.join(run)}{after}" for run in product(signs, repeat=3)
+             for before, after in (("", ""), ("tide ", " reef"), ("tide, ", "  reef"))]
+    expected = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert [ids.tolist() for ids in encoder.encode_all(texts)] == [found.ids for found in expected]

@@ -34,8 +34,9 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int = 2048
         encoder = byte_level_encoder(tokenizer_path)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.append(encoder.encode(text), np.uint32(end_id))
+            texts = (text.as_py() for text in batch.column("text"))
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode_all(texts)):
+                ids = np.append(ids, np.uint32(end_id))
                 cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                 rows.extend((doc_id, i, a, b - a, crc32(ids[a:b])) for i, (a, b) in enumerate(zip(cuts, cuts[1:])))
             yield pa.RecordBatch.from_pylist(

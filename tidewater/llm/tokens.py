@@ -14,10 +14,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 #: Words an encoder remembers before it starts afresh, about 200 bytes each.
 MOST_KEPT = 500_000
+#: Characters of the longest text that is not plain and is remembered like a word.
+LONGEST_KEPT = 50
 #: Matches text of Latin letters, digits and common signs without "<|", which begins special tokens.  Unicode
 #: normalization leaves these characters alone and their lower case is among them.
 PLAIN = re.compile(r"(?:[\0-;=-\u017F\u2010-\u2027]+|<(?!\|))*+").fullmatch
@@ -32,7 +33,14 @@ BYTE_LETTERS = "".join(chr(0x100 + UNPRINTED.index(byte) if byte in UNPRINTED el
 #: How byte-level BPE files cut a text before merging.
 BYTE_LEVEL_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+")
 BETWEEN_WORDS = re.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])")
-BYTE_LEVEL_PART_CHARS = 1 << 14
+#: Private characters that stand in a marked text for a space inside white space, which starts no word, and for the
+#: start of a word without a space before it.
+INNER_SPACE, NO_SPACE = "\uE000", "\uE001"
+WHITE = r"\t-\r \x85\xA0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
+#: Finds spaces between other white space.  A special token ends white space as the end of a text does.
+INNER_SPACES = re.compile(rf" (?<=[{WHITE}] )(?=[{WHITE}]|<\||\Z)").sub
+#: Finds a comma or full stop between a letter and a space, which is a word of its own.
+SIGN_BEFORE_SPACE = re.compile(r"[,.](?<=[a-z].)(?= [A-Za-z])").sub
 
 
 def parts(text: str, size: int = PART_CHARS) -> Iterator[tuple[bool, str]]:
@@ -69,7 +77,44 @@ def _compiled(pattern: str) -> re.Pattern:
     return re.compile(pattern.replace(r"\s", r"\t-\r \x85\xA0"))
 
 
-class WordEncoder:
+def _byte_letters(word: str) -> str:
+    """The word as byte-level files write it."""
+    if word.isascii() and word.isprintable():
+        return word.replace(" ", BYTE_LETTERS[32])
+    return word.encode().decode("latin-1").translate(BYTE_LETTERS)
+
+
+def _from_pieces(texts: list[str], ids_of: Callable[[pa.Array], list[bytes]], kind: np.dtype) -> Iterator[np.ndarray]:
+    """The ids of every text, put together from those of its pieces between spaces.
+
+    ``ids_of`` gets the distinct pieces of all texts and returns the ids of each.
+    """
+    split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+    pieces = split.flatten().dictionary_encode()
+    _, offsets, ids = pa.array(ids_of(pieces.dictionary), pa.binary()).take(pieces.indices).buffers()
+    ends = np.frombuffer(offsets, np.int32)[split.offsets.to_numpy()] // kind.itemsize
+    return map(np.frombuffer(ids or b"", kind).__getitem__, map(slice, ends[:-1], ends[1:]))
+
+
+class _Encoder:
+    """A tokenizer file and the ids of the words met so far."""
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, word: str) -> bytes:
+        found = self.model.tokenize(_byte_letters(word))
+        self.known[word] = ids = array(self.kind.char, [token.id for token in found]).tobytes()
+        return ids
+
+    def encode(self, text: str | None) -> np.ndarray:
+        return next(self.encode_all([text]))
+
+
+class WordEncoder(_Encoder):
     """Encodes with a tokenizer that lower-cases, cuts words by a pattern and drops white space.
 
     Such a tokenizer gives a text the ids of its words one after the other.
@@ -80,18 +125,10 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
+        super().__init__(path)
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         self.words_in = _compiled(content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, word: str) -> bytes:
-        letters = word if word.isascii() and word.isalnum() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
-        self.known[word] = ids = array(self.kind.char, [token.id for token in self.model.tokenize(letters)]).tobytes()
-        return ids
 
     def _piece(self, piece: str) -> bytes:
         """The ids of text without spaces, which mostly is one word."""
@@ -106,12 +143,7 @@ class WordEncoder:
         if len(self.known) > MOST_KEPT:
             self.known.clear()
         spaced = [LAST_SIGN(r" \g<0>", text.lower().replace("\n", " ")) for text in texts]
-        split = pc.split_pattern(pa.array(spaced, pa.string()), " ")
-        pieces = split.flatten().dictionary_encode()
-        distinct = pa.array([self._piece(piece) for piece in pieces.dictionary.to_numpy(False)], pa.binary())
-        _, offsets, ids = distinct.take(pieces.indices).buffers()
-        ends = np.frombuffer(offsets, np.int32)[split.offsets.to_numpy()] // self.kind.itemsize
-        return map(np.frombuffer(ids or b"", self.kind).__getitem__, map(slice, ends[:-1], ends[1:]))
+        return _from_pieces(spaced, lambda pieces: [self._piece(piece) for piece in pieces.to_numpy(False)], self.kind)
 
     def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of every text, in order."""
@@ -124,9 +156,6 @@ class WordEncoder:
                     ids.append(next(plain_ids) if plain else np.array(_ids(self.tokenizer, part), self.kind))
             yield from map(np.concatenate, found)
 
-    def encode(self, text: str | None) -> np.ndarray:
-        return next(self.encode_all([text]))
-
 
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
@@ -137,48 +166,70 @@ def word_encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-class ByteLevelEncoder:
+def _between_words(text: str) -> Iterator[str]:
+    """The text in order, cut between two Latin words into parts of about ``PART_CHARS`` characters."""
+    start = 0
+    while start < len(text):
+        cut = BETWEEN_WORDS.search(text, start + PART_CHARS)
+        end = cut.start() if cut else len(text)
+        yield text[start:end]
+        start = end
+
+
+def _marked(text: str) -> str:
+    """The text with marks, so that it can be split at every space into pieces that no word spans."""
+    return NO_SPACE + SIGN_BEFORE_SPACE(rf" {NO_SPACE}\g<0>", INNER_SPACES(INNER_SPACE, text))
+
+
+class ByteLevelEncoder(_Encoder):
     """Encodes with a byte-level BPE tokenizer file, each distinct word of plain text once.
 
-    A word keeps the space before it.  Texts are worked through in parts cut
-    between two Latin words, where no word can span; parts that are not plain go
-    through the whole tokenizer.
+    A word keeps the space before it, so texts can be cut before every space
+    that does not stand between other white space.  That is done for many texts
+    at once, and each distinct piece is cut into words only once.  A word goes
+    straight to the tokenizer's model the first time and is looked up from then
+    on; pieces that are not plain go through the whole tokenizer.
     """
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.model = Tokenizer(self.tokenizer.model)
-        self.model.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
-        vocabulary = self.tokenizer.get_vocab()
-        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))  # tokens have one letter per byte
+        super().__init__(path)
         self.words_in = _compiled(BYTE_LEVEL_PATTERN).findall
-        self.known: dict[str, bytes] = {}
 
-    def _learn(self, new: list[str]) -> None:
-        """Encode all words in one go and cut the ids where a word's bytes end."""
-        found, = self.model.encode_batch_fast([new], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(found.ids, "<u4")
-        word_ends = np.cumsum([len(word.encode()) for word in new])
-        ends = ((np.searchsorted(np.cumsum(self.n_bytes[ids]), word_ends) + 1) * 4).tolist()
-        raw = ids.tobytes()
-        self.known.update(zip(new, map(raw.__getitem__, map(slice, [0, *ends], ends)), strict=True))
+    def _piece(self, piece: str) -> bytes:
+        """The ids of text that spaces only begin, which mostly is one word."""
+        ids = self.known.get(piece)
+        if ids is None:
+            if PLAIN(piece):
+                words = [piece] if piece[1:].isalpha() and piece[0] == " " else self.words_in(piece)
+                ids = b"".join([self.known.get(word) or self._learn(word) for word in words])
+            else:
+                ids = array(self.kind.char, _ids(self.tokenizer, piece)).tobytes()
+                if len(piece) <= LONGEST_KEPT:
+                    self.known[piece] = ids
+        return ids
+
+    def _pieces(self, marked: pa.Array) -> list[bytes]:
+        pieces = pc.replace_substring(pc.binary_join_element_wise(" ", marked, ""), " " + NO_SPACE, "")
+        return [self._piece(piece) for piece in pc.replace_substring(pieces, INNER_SPACE, " ").to_numpy(False)]
 
-    def encode(self, text: str | None) -> np.ndarray:
-        text, found, start = text or "", [], 0
-        while start < len(text):
-            cut = BETWEEN_WORDS.search(text, start + BYTE_LEVEL_PART_CHARS)
-            end = cut.start() if cut else len(text)
-            part, start = text[start:end], end
-            if not PLAIN(part):
-                found.append(np.array(_ids(self.tokenizer, part), "<u4").tobytes())
-                continue
-            if len(self.known) > MOST_KEPT:
-                self.known.clear()
-            words = self.words_in(part)
-            self._learn([word for word in set(words) if word not in self.known])
-            found.extend(map(self.known.__getitem__, words))
-        return np.frombuffer(b"".join(found), "<u4")
+    def _parts(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of every text."""
+        if len(self.known) > MOST_KEPT:
+            self.known.clear()
+        own_marks = [INNER_SPACE in text or NO_SPACE in text for text in texts]
+        marked = ["" if own else _marked(text) for own, text in zip(own_marks, texts)]
+        for own, text, ids in zip(own_marks, texts, _from_pieces(marked, self._pieces, self.kind)):
+            yield np.array(_ids(self.tokenizer, text), self.kind) if own else ids
+
+    def encode_all(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+        """The ids of every text, in order."""
+        for some in _groups(texts, lambda text: len(text or "")):
+            found = [[np.zeros(0, self.kind)] for _ in some]
+            cut = ((ids, part) for ids, text in zip(found, some) for part in _between_words(text or ""))
+            for group in _groups(cut, lambda item: len(item[1])):
+                for (ids, _), part_ids in zip(group, self._parts([part for _, part in group])):
+                    ids.append(part_ids)
+            yield from map(np.concatenate, found)
 
 
 @cache
