@@ -15,7 +15,14 @@ from tidewater.plans import streams
 from tidewater.sources import stored
 from tidewater.sources.tables import load_booking_tables, read_lookups, table_path
 from tidewater.streaming.loads import STREAM_LOAD_PREFIX, ingest_stream
-from tidewater.streaming.sources import fact_stream, run_to_end
+from tidewater.streaming.sources import (
+    ROCKSDB_PROVIDER,
+    STATE_PREALLOCATION_CONF,
+    STATE_PROVIDER_CONF,
+    fact_stream,
+    run_to_end,
+    use_disk_backed_state,
+)
 from tidewater.streaming.wide import append_to_table, wide_stream
 
 SQL_CASES = [
@@ -122,6 +129,15 @@ def test_stream_wide_table_with_partners_out_of_order(spark, odd_dir, scratch):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+def test_state_files_reserve_no_disk_unless_the_session_wants_it(spark):
+    plain, own = spark.newSession(), spark.newSession()
+    own.conf.set(STATE_PREALLOCATION_CONF, "true")
+    for session, reserved in ((plain, "false"), (own, "true")):
+        use_disk_backed_state(session)
+        assert session.conf.get(STATE_PROVIDER_CONF) == ROCKSDB_PROVIDER
+        assert session.conf.get(STATE_PREALLOCATION_CONF) == reserved
+
+
 def test_incremental_report_with_stops_and_replay_equals_batch(spark, scratch):
     import random
 

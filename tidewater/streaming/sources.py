stream_monthly_avg_cost: reserve no disk for small state files

Symptom: stream_monthly_avg_cost took 0.43 GB of disk for 0.7 MB of input and was stopped at its 0.3 GB disk limit.
Evidence: each of the two stream joins opens four RocksDB stores per partition, and every store reserves megabytes for files that stay small.
Fix: the streams switch RocksDB's file preallocation off, unless the session has set it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1811 -> 1462 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8082 -> 6053 s, shuffle 2.79 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 47 -> 51 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1764 -> 1351 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -11,12 +11,19 @@ from tidewater.sources.files import ORDER_COLUMN, file_order, incoming_csv_optio
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+STATE_PREALLOCATION_CONF = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
+STATE_SETTINGS = {
+    STATE_PROVIDER_CONF: ROCKSDB_PROVIDER,
+    # A join opens four stores per partition; each would reserve megabytes for files that stay small.
+    STATE_PREALLOCATION_CONF: "false",
+}
 
 
 def use_disk_backed_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session already chose a provider."""
-    if spark.conf.get(STATE_PROVIDER_CONF, None) in (None, ""):
-        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+    """Keep streaming state in RocksDB; what the session already chose stays as it is."""
+    for conf, value in STATE_SETTINGS.items():
+        if spark.conf.get(conf, None) in (None, ""):
+            spark.conf.set(conf, value)
 
 
 def single_file_glob(path: str) -> str:
