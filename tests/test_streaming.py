@@ -19,6 +19,7 @@ from tidewater.streaming.sources import (
     ROCKSDB_PROVIDER,
     STATE_PREALLOCATION_CONF,
     STATE_PROVIDER_CONF,
+    STATE_ROW_COUNT_CONF,
     fact_stream,
     run_to_end,
     use_disk_backed_state,
@@ -138,6 +139,31 @@ def test_state_files_reserve_no_disk_unless_the_session_wants_it(spark):
         assert session.conf.get(STATE_PREALLOCATION_CONF) == reserved
 
 
+def test_joins_write_state_without_counting_it_also_after_a_restart(spark, scratch):
+    base = os.path.join(scratch, "uncounted")
+    facts = {  # ids that repeat, are NULL or meet no partner
+        "left": [[("a", 1), ("a", 1), (None, 2)], [("b", 3), ("c", 4)]],
+        "right": [[("b", 5), (None, 6)], [("a", 7), ("a", 8), ("d", 9)]],
+    }
+    for step, counted in enumerate((True, False)):  # the first run counts, as the session asks for it
+        session = spark.newSession()
+        if counted:
+            session.conf.set(STATE_ROW_COUNT_CONF, "true")
+        use_disk_backed_state(session)
+        sides = []
+        for side, parts in facts.items():
+            schema = f"id string, {side} int"
+            session.createDataFrame(parts[step], schema).coalesce(1).write.mode("append").parquet(f"{base}/{side}")
+            sides.append(session.readStream.schema(schema).parquet(f"{base}/{side}"))
+        query = append_to_table(sides[0].join(sides[1], "id"), f"{base}/joined", f"{base}/ckpt")
+        run_to_end(query)
+        state = query.lastProgress["stateOperators"][0]
+        assert state["numRowsUpdated"] > 0
+        assert (state["numRowsTotal"] > 0) == counted
+    joined = spark.read.parquet(f"{base}/joined").select("id", "left", "right")
+    assert _rows(joined) == [("a", 1, 7), ("a", 1, 7), ("a", 1, 8), ("a", 1, 8), ("b", 3, 5)]
+
+
 def test_incremental_report_with_stops_and_replay_equals_batch(spark, scratch):
     import random
 

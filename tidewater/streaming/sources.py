@@ -12,10 +12,13 @@ from tidewater.sources.files import ORDER_COLUMN, file_order, incoming_csv_optio
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 STATE_PREALLOCATION_CONF = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
+STATE_ROW_COUNT_CONF = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
 STATE_SETTINGS = {
     STATE_PROVIDER_CONF: ROCKSDB_PROVIDER,
     # A join opens four stores per partition; each would reserve megabytes for files that stay small.
     STATE_PREALLOCATION_CONF: "false",
+    # Counting rows looks every key up before it is written, only for ``numRowsTotal`` in the progress.
+    STATE_ROW_COUNT_CONF: "false",
 }
 
 
